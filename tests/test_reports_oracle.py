@@ -1,0 +1,24 @@
+"""Each report equals its SQL statement run by DuckDB, on regular and on odd tables."""
+
+import pytest
+
+from ledgerline.plans import reports
+from ledgerline.plans.oracle import oracle_sql
+from oracle_support import assert_same
+
+REPORTS = [
+    "delivery_days_by_state", "delivery_days_by_state_month", "contact_directory", "primary_contact_phones",
+    "customers_ordering_before_cutoff", "purchased_outers_by_item", "long_search_details", "items_outside_states",
+    "overpurchased_items", "light_buyers", "updated_cities", "daily_order_details", "group_stock_balance",
+    "city_delivered_items", "top_item_per_city", "repeat_delivery_orders", "items_by_origin", "sales_by_origin",
+    "invoice_order_totals", "heavy_group_buyers", "surplus_items_union", "surplus_items_full_join",
+    "unit_surplus_by_item", "stock_balance_by_group", "discount_loss",
+]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_report_matches_sql(spark, request, name, folder):
+    path = request.getfixturevalue(folder)
+    df = getattr(reports, name)(spark, path)
+    assert_same(df, path, oracle_sql(name))
