@@ -51,9 +51,9 @@ def order_lines_merge(spark: SparkSession, source, target: str | None = None) ->
 
     Increments are the extract's rows grouped by calendar day of
     ``last_edited_when``.  They are kept as an upsert log under
-    ``<target>/increments``, one ``increment_day=`` partition per increment;
-    an increment whose partition exists is not applied again, and all new
-    increments are written in a single job.  The current table is the log
+    ``<target>/increments`` (partitioned by month, each row tagged with its
+    increment day); an increment already in the log is not applied again,
+    and all new increments are written in a single job.  The current table is the log
     reduced to the latest edit per ``order_line_id`` -- the result of
     applying the increments in day order, and equally of applying them in
     any order or more than once -- and is published as a new version of
@@ -63,15 +63,19 @@ def order_lines_merge(spark: SparkSession, source, target: str | None = None) ->
     lines = cat.table("order_lines").select(*ORDER_LINE_COLUMNS)
     target = target or sink.work_location(spark, "order_lines_merge")
     log = f"{target}/increments"
-    prefix = "increment_day="
-    applied = [n[len(prefix):] for n in sink.child_dirs(spark, log) if n.startswith(prefix)]
-    increments = lines.withColumn("increment_day", F.to_date("last_edited_when"))
+    log_schema = T.StructType(
+        lines.schema.fields + [T.StructField("increment_day", T.DateType()), T.StructField("increment_month", T.DateType())]
+    )
+    sink.ensure_table(spark, log)
+    applied = [r[0] for r in sink.read_table(spark, log, log_schema).select("increment_day").distinct().collect()]
+    increments = lines.withColumn("increment_day", F.to_date("last_edited_when")).withColumn(
+        "increment_month", F.trunc("increment_day", "month")
+    )
     if applied:
-        increments = increments.filter(~F.col("increment_day").isin([F.lit(d).cast("date") for d in applied]))
-    increments = increments.repartitionByRange("increment_day", "order_line_id")
-    sink.append(increments, log, partition_by=["increment_day"])
-    log_schema = T.StructType(lines.schema.fields + [T.StructField("increment_day", T.DateType())])
-    logged = sink.read_table(spark, log, log_schema).drop("increment_day")
+        increments = increments.filter(~F.col("increment_day").isin(applied))
+    increments = increments.repartitionByRange("increment_month", "order_line_id")
+    sink.append(increments, log, partition_by=["increment_month"])
+    logged = sink.read_table(spark, log, log_schema).drop("increment_day", "increment_month")
     current = latest_per_key(logged, ["order_line_id"], "last_edited_when")
     sink.publish_snapshot(current, f"{target}/current")
     return sink.read_snapshot(spark, f"{target}/current", lines.schema)

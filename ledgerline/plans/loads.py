@@ -1,10 +1,11 @@
 """Repeatable, date-based loads of an orders target and a stock item snapshot.
 
-The orders target is a Parquet table partitioned by ``load_date``.  Loading
-a date appends that date's partition in one Spark job: either the job
-commits and the partition appears, or nothing changes.  A date whose
-partition exists is skipped, so reruns and repeated dates are harmless and
-an interrupted backfill resumes where it stopped.
+The orders target is a Parquet table partitioned by month (``load_month``).
+Loading a date appends that date's rows in one Spark job: either the job
+commits and the rows appear, or nothing changes.  A date already present in
+the target (found with a read pruned to its month partition and to the date
+column) is skipped, so reruns and repeated dates are harmless and an
+interrupted backfill resumes where it stopped.
 
 Replacing tables (the window reload, the stock item snapshot) writes a new
 version next to the old one and switches readers to it only after the write
@@ -24,7 +25,7 @@ from ledgerline.sinks import tables as sink
 from ledgerline.sources.catalog import catalog
 
 ORDERS_SCHEMA = "order_id bigint, order_date timestamp_ntz, order_total int, customer_id bigint"
-_PARTITION = "load_date"
+_PARTITION = "load_month"
 DEFAULT_LOAD_DATES = ("2014-07-01", "2015-03-02", "2014-07-01")
 
 
@@ -44,22 +45,31 @@ def orders_rows(cat, condition) -> DataFrame:
         F.col("order_date").cast("timestamp_ntz").alias("order_date"),
         "order_total",
         "customer_id",
-        F.col("order_date").alias(_PARTITION),
+        F.trunc("order_date", "month").alias(_PARTITION),
     )
-    # Range-partition by date so each date's partition folder gets few files,
-    # while a very busy date is still split over several tasks.
+    # Range-partition by month and order so each month folder gets few files,
+    # while a very busy month is still split over several tasks.
     return rows.repartitionByRange(_PARTITION, "order_id")
 
 
 def read_orders(spark: SparkSession, target: str) -> DataFrame:
     """The orders target as stored (empty, with its schema, before the first load)."""
-    return sink.read_table(spark, target, f"{ORDERS_SCHEMA}, {_PARTITION} date").drop(_PARTITION)
+    return _read_partitioned(spark, target).drop(_PARTITION)
 
 
-def loaded_dates(spark: SparkSession, target: str) -> set[dt.date]:
-    """Dates whose partition has been committed to the orders target."""
-    prefix = f"{_PARTITION}="
-    return {dt.date.fromisoformat(n[len(prefix):]) for n in sink.child_dirs(spark, target) if n.startswith(prefix)}
+def _read_partitioned(spark: SparkSession, target: str) -> DataFrame:
+    return sink.read_table(spark, target, f"{ORDERS_SCHEMA}, {_PARTITION} date")
+
+
+def loaded_dates(spark: SparkSession, target: str, months=None) -> set[dt.date]:
+    """Order dates present in the orders target (optionally only within ``months``).
+
+    Reads only the order date column, and only the month partitions asked for.
+    """
+    rows = _read_partitioned(spark, target)
+    if months is not None:
+        rows = rows.filter(F.col(_PARTITION).isin(sorted(months)))
+    return {r[0].date() for r in rows.select("order_date").distinct().collect()}
 
 
 def load_order_date(spark: SparkSession, source, target: str, day) -> bool:
@@ -70,7 +80,7 @@ def load_order_date(spark: SparkSession, source, target: str, day) -> bool:
     cat = catalog(spark, source)
     d = dates.as_date(day)
     sink.ensure_table(spark, target)
-    if d in loaded_dates(spark, target):
+    if d in loaded_dates(spark, target, months=[d.replace(day=1)]):
         return False
     rows = orders_rows(cat, F.col("order_date") == F.lit(d))
     sink.append(rows, target, partition_by=[_PARTITION])
