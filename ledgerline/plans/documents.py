@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import json as js
 from ledgerline.plans.model import current_lines_of_orders
 from ledgerline.sinks import tables as sink
-from ledgerline.sources.catalog import catalog
+from ledgerline.sources.catalog import catalog, spread_for_cpu
 
 # ISO-8601 local date-time, optional fraction and offset (delivery log timestamps).
 ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
@@ -34,10 +34,15 @@ def _events(invoices: DataFrame) -> DataFrame:
 def delivery_events_shred(spark: SparkSession, source) -> DataFrame:
     """One typed row per delivery event of each invoice's returned delivery log.
 
-    A narrow map-only plan: no shuffle, each log is parsed once.
+    A narrow plan: each log is parsed once, on all cores.
     """
     cat = catalog(spark, source)
-    ev = _events(cat.table("invoices").select("invoice_id", "returned_delivery_data"))
+    return shred_events(spread_for_cpu(cat.table("invoices").select("invoice_id", "returned_delivery_data")))
+
+
+def shred_events(invoices: DataFrame) -> DataFrame:
+    """The delivery event rows of the given invoices (invoice_id, returned_delivery_data)."""
+    ev = _events(invoices)
     e = F.col("e")
     return ev.select(
         "invoice_id",
@@ -98,7 +103,7 @@ def _log_check_reason(doc: F.Column) -> F.Column:
 def delivery_log_reasons(spark: SparkSession, source) -> DataFrame:
     """Invoices with the first failing check of their delivery log (NULL reason when it passes or is NULL)."""
     cat = catalog(spark, source)
-    return cat.table("invoices").withColumn(
+    return spread_for_cpu(cat.table("invoices")).withColumn(
         "reason", F.when(F.col("returned_delivery_data").isNotNull(), _log_check_reason(js.parse("returned_delivery_data")))
     )
 
@@ -180,7 +185,7 @@ def delivery_documents(spark: SparkSession, source, customer_id: int = 1, dates=
         inv = inv.filter(day.isin([F.lit(str(d)).cast("date") for d in dates]))
     inv = inv.withColumn("date", day)
 
-    shred = delivery_events_shred(spark, cat.with_table("invoices", inv))
+    shred = shred_events(inv.select("invoice_id", "returned_delivery_data"))
     ev_struct = F.struct(*[_json_value(c).alias(k) for c, k in EVENT_KEYS])
     events = shred.groupBy("invoice_id").agg(
         F.sort_array(F.collect_list(F.struct("event_index", ev_struct.alias("ev")))).alias("evs"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import dates, text
 from ledgerline.functions import json as js
 from ledgerline.plans.model import current_lines_of_orders, current_order_lines, line_amount
-from ledgerline.sources.catalog import catalog
+from ledgerline.sources.catalog import catalog, spread_for_cpu
 
 
 def _delivered_invoice_days(cat) -> DataFrame:
@@ -374,7 +374,7 @@ def top_item_per_city(spark: SparkSession, source, country: str = "Caldoria", ye
 def repeat_delivery_orders(spark: SparkSession, source) -> DataFrame:
     """Invoices whose delivery log holds a third event, i.e. more than one delivery attempt."""
     cat = catalog(spark, source)
-    inv = cat.table("invoices").select("invoice_id", "order_id", "returned_delivery_data")
+    inv = spread_for_cpu(cat.table("invoices").select("invoice_id", "order_id", "returned_delivery_data"))
     doc = js.parse("returned_delivery_data")
     return inv.filter(F.coalesce(js.is_object(doc, "$.Events[2]"), F.lit(False))).select("invoice_id", "order_id")
 
@@ -574,3 +574,29 @@ def discount_loss(spark: SparkSession, source, deals=None) -> DataFrame:
         .filter(F.col("revenue") != 0)
         .select("stock_item_id", (F.col("loss").cast("double") / F.col("revenue").cast("double") * 100).alias("loss_percentage"))
     )
+
+
+def register_invoice_order_total(spark: SparkSession, source, view: str = "current_order_totals") -> str:
+    """Register SQL function ``invoice_order_total(order_id)``: the money total of an order's current lines.
+
+    The function reads a temporary view of per-order totals; Spark inlines
+    it into the calling query as an aggregate plus a left join, so it stays a
+    set-based plan rather than a per-row lookup.  Returns the function name.
+    """
+    cat = catalog(spark, source)
+    current_order_lines(cat, "order_id", "quantity", "unit_price").groupBy("order_id").agg(
+        F.sum(line_amount()).cast("decimal(18,2)").alias("order_total")
+    ).createOrReplaceTempView(view)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION invoice_order_total(id BIGINT) RETURNS DECIMAL(18,2) "
+        f"RETURN (SELECT t.order_total FROM {view} t WHERE t.order_id = id)"
+    )
+    return "invoice_order_total"
+
+
+def invoice_order_totals_sql(spark: SparkSession, source) -> DataFrame:
+    """:func:`invoice_order_totals` written in Spark SQL with the registered scalar function."""
+    cat = catalog(spark, source)
+    register_invoice_order_total(spark, cat)
+    cat.table("invoices").createOrReplaceTempView("invoices_for_totals")
+    return spark.sql("SELECT *, invoice_order_total(order_id) AS order_total FROM invoices_for_totals")

@@ -90,3 +90,14 @@ class Catalog:
 def catalog(spark: SparkSession, source) -> Catalog:
     """Wrap ``source`` (a folder path, a mapping of DataFrames or a Catalog)."""
     return source if isinstance(source, Catalog) else Catalog(spark, source)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan yields fewer partitions than cores.
+
+    Parsing JSON text is CPU-bound; a small table stored as one row group
+    would otherwise be parsed by a single task.  Large inputs already have
+    more partitions than cores and are returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

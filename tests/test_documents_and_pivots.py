@@ -192,3 +192,11 @@ def test_driver_daily_workload_matches_python(spark, sf001):
         assert r["rejected"] == int((g.status == "Rejected").sum())
         assert r["invoices"] == g.invoice_id.nunique()
     assert len(got) == ev.groupby(["driver_id", "day"]).ngroups
+
+
+def test_sql_function_equals_dataframe_job(spark, odd):
+    from ledgerline.plans import reports
+
+    a = sorted(tuple(r) for r in reports.invoice_order_totals(spark, odd).collect())
+    b = sorted(tuple(r) for r in reports.invoice_order_totals_sql(spark, odd).collect())
+    assert a == b
