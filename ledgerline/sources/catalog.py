@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.bounded import DEFAULT_MAX_BROADCAST_ROWS
 
+# Stored size above which a table is never broadcast, whatever its row count.
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
 _SMALL_CACHE: dict = {}
 
 TABLES = (
@@ -58,16 +61,24 @@ class Catalog:
             self._frames[name] = self.spark.read.parquet(f"{self._root}/{name}.parquet")
         return self._frames[name]
 
-    def is_small(self, name: str, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-        """Whether table ``name`` holds at most ``max_rows`` rows.
+    def is_small(self, name: str, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                 max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
+        """Whether table ``name`` holds at most ``max_rows`` rows (and, on disk, ``max_bytes``).
 
-        Counted once (a job that stops reading past the bound) and remembered
-        for file-backed tables, whose inputs do not change within a process.
+        For a file-backed table the stored size is looked up first (a file
+        listing, no scan); only a table small on disk has its rows counted.
+        The answer is remembered for file-backed tables, whose inputs do not
+        change within a process.
         """
-        key = (self._root, name, max_rows) if self._root is not None else None
+        key = (self._root, name, max_rows, max_bytes) if self._root is not None else None
         if key is not None and key in _SMALL_CACHE:
             return _SMALL_CACHE[key]
-        result = self.table(name).limit(max_rows + 1).count() <= max_rows
+        if self._root is not None and name not in self._frames:
+            self.table(name)
+        if key is not None and _stored_bytes(self.spark, f"{self._root}/{name}.parquet") > max_bytes:
+            result = False
+        else:
+            result = self.table(name).limit(max_rows + 1).count() <= max_rows
         if key is not None:
             _SMALL_CACHE[key] = result
         return result
@@ -87,6 +98,13 @@ class Catalog:
         return other
 
 
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
 def catalog(spark: SparkSession, source) -> Catalog:
     """Wrap ``source`` (a folder path, a mapping of DataFrames or a Catalog)."""
     return source if isinstance(source, Catalog) else Catalog(spark, source)

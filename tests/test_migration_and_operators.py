@@ -170,3 +170,17 @@ def test_current_lines_of_orders_matches_full_reduction(spark, odd):
     fast = sorted(tuple(r) for r in current_lines_of_orders(cat, some, "quantity").collect())
     full = current_order_lines(cat, "order_id", "quantity").join(some, "order_id", "left_semi")
     assert fast == sorted(tuple(r) for r in full.select("order_line_id", "order_id", "quantity").collect())
+
+
+def test_dimension_broadcast_only_when_small(spark, sf001):
+    from ledgerline.sources.catalog import Catalog
+
+    cat = Catalog(spark, sf001)
+    assert cat.is_small("cities")
+    assert not cat.is_small("order_lines", max_rows=1000)
+    assert not cat.is_small("order_lines", max_bytes=1000)
+    small = cat.dim(cat.table("cities").select("city_id"), "cities")
+    big = cat.dim(cat.table("order_lines").select("order_id"), "order_lines", max_rows=10)
+    joined = cat.table("customer_accounts").join(small, F.col("delivery_city_id") == F.col("city_id"))
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "ResolvedHint (strategy=broadcast)" not in big._jdf.queryExecution().analyzed().toString()
