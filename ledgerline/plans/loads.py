@@ -33,7 +33,7 @@ def orders_rows(cat, condition) -> DataFrame:
     """Target rows for the sales orders matching ``condition``.
 
     ``order_total`` is the number of sales orders sharing the order date (the
-    figure the original load stores).  It is counted per date with a partial
+    figure this target has always carried).  It is counted per date with a partial
     aggregate and joined back, never with a window over one date's rows, so
     a very busy day does not land in a single task.  The per-date counts have
     one row per selected calendar day.

@@ -67,9 +67,10 @@ def migrate_people(
     above ``key_offset`` in order of (business_entity_id, email, phone,
     password), a total order, so keys do not depend on how the data is
     split.  ``hashed_password`` is the first 30 bytes of ``password_column``
-    (the salt, as the original migration stores it).  ``as_of`` stamps
+    (by default the salt column).  ``as_of`` stamps
     ``valid_from``; ``full_name_rule='spaced'`` joins names with single
-    spaces instead of the original rule.
+    spaces instead of the default rule (first name, a space, the middle name
+    or a space, then the last name).
     """
     joined = (
         person.select("business_entity_id", "first_name", "middle_name", "last_name")

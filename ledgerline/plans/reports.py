@@ -545,7 +545,7 @@ def stock_balance_by_group(spark: SparkSession, source) -> DataFrame:
 def discount_loss(spark: SparkSession, source, deals=None) -> DataFrame:
     """Per item, revenue given away in special-deal periods as a percentage of all-time revenue.
 
-    Computed as the reference workload defines it: every (line, deal) pair
+    By the report's definition: every (line, deal) pair
     whose order date lies in the deal contributes pct x qty x price / 10, and
     overlapping deals count twice.  The date-interval join runs as a month
     equi-join plus an exact bounds check, not a nested loop.

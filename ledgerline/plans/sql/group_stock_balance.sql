@@ -1,4 +1,4 @@
--- Purchase lines paired with sale lines per item, as the original exercise joins them, then summed per group.
+-- Purchase lines paired with sale lines per item, as the report's definition pairs them, then summed per group.
 WITH cl AS (SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY order_line_id ORDER BY last_edited_when DESC) = 1),
 pl AS (SELECT l.stock_item_id, l.ordered_outers FROM purchase_order_lines l JOIN purchase_orders o USING (purchase_order_id)),
 sl AS (SELECT l.stock_item_id, l.quantity FROM cl l JOIN sales_orders o USING (order_id)),
