@@ -18,6 +18,7 @@ from ledgerline.plans.documents import delivery_events_shred
 from ledgerline.plans.model import current_order_lines, line_amount
 from ledgerline.operators.versions import latest_per_key
 from ledgerline.sinks import tables as sink
+from ledgerline.sinks.tables import checkpoint_root
 from ledgerline.sources.catalog import catalog
 
 ORDER_LINE_COLUMNS = (
@@ -254,6 +255,7 @@ def backorder_chains(spark: SparkSession, source, max_steps: int = 100_000) -> D
     an error, never a silent cut.
     """
     cat = catalog(spark, source)
+    checkpoint_root(spark)
     orders = cat.table("sales_orders").select("order_id", "backorder_order_id")
     ids = orders.select(F.col("order_id").alias("nxt")).distinct()
     nxt = orders.filter(F.col("backorder_order_id").isNotNull()).select(

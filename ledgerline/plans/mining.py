@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import dates
 from ledgerline.operators.keys import assign_consecutive_keys
 from ledgerline.plans.model import current_order_lines, line_amount
+from ledgerline.sinks.tables import checkpoint_root
 from ledgerline.sources.catalog import catalog
 
 
@@ -53,7 +54,8 @@ def item_co_purchase_pairs(spark: SparkSession, source, min_orders: int = 50) ->
 
 
 def _itemset_levels(cat, min_support: float):
-    """(L1, L2, L3, number of baskets, minimum count) for itemsets of one, two and three items."""
+    """(L1, L2, L3, number of baskets) for itemsets of one, two and three items."""
+    checkpoint_root(cat.spark)
     b = baskets(cat).checkpoint()
     n = b.select("order_id").distinct().count()
     need = max(1, math.ceil(min_support * n - 1e-9))
@@ -81,6 +83,7 @@ def _itemset_levels(cat, min_support: float):
 def basket_frequent_itemsets(spark: SparkSession, source, min_support: float = 0.002) -> DataFrame:
     """Itemsets of one to three items found in at least ``min_support`` of all orders."""
     cat = catalog(spark, source)
+    checkpoint_root(spark)
     l1, l2, l3, n = _itemset_levels(cat, min_support)
     sets = (
         l1.select(F.array("stock_item_id").alias("items"), "orders")
@@ -121,6 +124,7 @@ def customer_rfm_segments(spark: SparkSession, source, as_of="2016-05-31") -> Da
     Positions come from a distributed range numbering, not a global window.
     """
     cat = catalog(spark, source)
+    checkpoint_root(spark)
     orders = cat.table("sales_orders").select("order_id", "customer_id", "order_date")
     money = (
         current_order_lines(cat, "order_id", "quantity", "unit_price")
@@ -164,6 +168,7 @@ def contact_company_components(spark: SparkSession, source, max_rounds: int = 10
     with no persons.
     """
     cat = catalog(spark, source)
+    checkpoint_root(spark)
 
     def edges_of(table: str, kind: str, key: str) -> DataFrame:
         return cat.table(table).select(

@@ -42,16 +42,30 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def work_location(spark: SparkSession, job: str) -> str:
-    """A fresh folder for ``job``'s targets under the session's checkpoint folder.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, also used by ``DataFrame.checkpoint()``.
 
-    The checkpoint folder is the shared location a cluster names in
-    ``spark.checkpoint.dir``; it is read from the session and never invented.
+    On a cluster this is the shared location named in ``spark.checkpoint.dir``
+    and it must be set.  Only a local-mode session without one gets a fresh
+    temporary folder, since its driver and executors share one machine.
     """
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) or pass explicit target paths")
-    return f"{base.rstrip('/')}/ledgerline/{job}/{uuid.uuid4().hex}"
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if base:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(base)
+        return base
+    if sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-checkpoints-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass explicit target paths")
+
+
+def work_location(spark: SparkSession, job: str) -> str:
+    """A fresh folder for ``job``'s targets under the session's checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/ledgerline/{job}/{uuid.uuid4().hex}"
 
 
 def ensure_table(spark: SparkSession, path: str) -> None:
