@@ -36,18 +36,40 @@ def assign_consecutive_keys(
     n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     ids = F.monotonically_increasing_id()
-    local = ordered.withColumn("__mid", ids).select(
+    local = ordered.withColumn("__ck_mid", ids).select(
         "*",
-        F.shiftright(F.col("__mid"), _PARTITION_SHIFT).alias("__part"),
-    ).withColumn("__pos", F.col("__mid") - F.shiftleft(F.col("__part"), _PARTITION_SHIFT))
-    counts = local.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+        F.shiftright(F.col("__ck_mid"), _PARTITION_SHIFT).alias("__ck_part"),
+    ).withColumn("__ck_pos", F.col("__ck_mid") - F.shiftleft(F.col("__ck_part"), _PARTITION_SHIFT))
+    counts = local.groupBy("__ck_part").agg(F.count(F.lit(1)).alias("__ck_n"))
     starts = counts.select(
-        "__part",
-        (F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))).alias("__start"),
-    ).fillna(0, subset=["__start"])
+        "__ck_part",
+        (F.sum("__ck_n").over(Window.orderBy("__ck_part").rowsBetween(Window.unboundedPreceding, -1))).alias("__ck_start"),
+    ).fillna(0, subset=["__ck_start"])
     off = F.lit(offset) if not hasattr(offset, "_jc") else offset
     return (
-        local.join(F.broadcast(starts), "__part")
-        .withColumn(key, (off + F.col("__start") + F.col("__pos") + 1).cast("bigint"))
-        .drop("__mid", "__part", "__pos", "__start")
+        local.join(F.broadcast(starts), "__ck_part")
+        .withColumn(key, (off + F.col("__ck_start") + F.col("__ck_pos") + 1).cast("bigint"))
+        .drop("__ck_mid", "__ck_part", "__ck_pos", "__ck_start")
+    )
+
+
+def rank_within(df: DataFrame, group: str, value: str, tiebreak: str, name: str = "rank", descending: bool = True) -> DataFrame:
+    """``rank()`` of ``value`` within ``group`` (ties share a rank, gaps follow), without a per-group window.
+
+    Rows are numbered globally in (group, value, tiebreak) order by
+    :func:`assign_consecutive_keys`, whose range partitioning splits a large
+    group over many tasks.  A row's rank is then the position of the first
+    row with its (group, value) minus the position of its group's first row,
+    plus one; both minima are grouped aggregates.
+    """
+    order_value = (-F.col(value)) if descending else F.col(value)
+    keyed = df.withColumn("__v", order_value)
+    numbered = assign_consecutive_keys(keyed, [group, "__v", tiebreak], 0, key="__seq")
+    group_first = numbered.groupBy(group).agg(F.min("__seq").alias("__g"))
+    tie_first = numbered.groupBy(group, "__v").agg(F.min("__seq").alias("__t"))
+    return (
+        numbered.join(group_first, group)
+        .join(tie_first, [group, "__v"])
+        .withColumn(name, (F.col("__t") - F.col("__g") + 1).cast("int"))
+        .drop("__v", "__seq", "__g", "__t")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from ledgerline.functions import dates
 from ledgerline.plans.documents import delivery_events_shred
 from ledgerline.plans.model import current_order_lines, line_amount
+from ledgerline.operators.keys import rank_within
 from ledgerline.operators.versions import latest_per_key
 from ledgerline.sinks import tables as sink
 from ledgerline.sinks.tables import checkpoint_root
@@ -108,7 +109,11 @@ def _revenue_per_order(cat) -> DataFrame:
 
 
 def customer_revenue_rank_by_state(spark: SparkSession, source) -> DataFrame:
-    """Customers ranked by all-time revenue within the state of their delivery city (ties share a rank)."""
+    """Customers ranked by all-time revenue within the state of their delivery city (ties share a rank).
+
+    The rank comes from a range-partitioned numbering rather than a window
+    per state, so a state holding most customers is still split over tasks.
+    """
     cat = catalog(spark, source)
     per_customer = (
         _revenue_per_order(cat)
@@ -119,14 +124,11 @@ def customer_revenue_rank_by_state(spark: SparkSession, source) -> DataFrame:
     )
     cust = cat.table("customer_accounts").select("customer_id", "delivery_city_id")
     cities = cat.dim(cat.table("cities").select(F.col("city_id").alias("delivery_city_id"), "state_province_code"), "cities")
-    ranked = per_customer.join(cust, "customer_id").join(cities, "delivery_city_id")
-    w = Window.partitionBy("state_province_code").orderBy(F.col("revenue").desc())
-    return ranked.select(
-        "state_province_code",
-        "customer_id",
-        F.col("revenue").cast("decimal(38,2)").alias("revenue"),
-        F.rank().over(w).cast("int").alias("revenue_rank"),
+    in_state = per_customer.join(cust, "customer_id").join(cities, "delivery_city_id").select(
+        "state_province_code", "customer_id", F.col("revenue").cast("decimal(38,2)").alias("revenue")
     )
+    ranked = rank_within(in_state, "state_province_code", "revenue", "customer_id", name="revenue_rank")
+    return ranked.select("state_province_code", "customer_id", "revenue", "revenue_rank")
 
 
 def salesperson_monthly_revenue(spark: SparkSession, source) -> DataFrame:

@@ -184,3 +184,17 @@ def test_dimension_broadcast_only_when_small(spark, sf001):
     joined = cat.table("customer_accounts").join(small, F.col("delivery_city_id") == F.col("city_id"))
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
     assert "ResolvedHint (strategy=broadcast)" not in big._jdf.queryExecution().analyzed().toString()
+
+
+def test_rank_within_matches_window_rank(spark):
+    from pyspark.sql import Window
+
+    from ledgerline.operators.keys import rank_within
+
+    rnd = random.Random(11)
+    # One group holds most rows, with many ties.
+    rows = [(("big" if rnd.random() < 0.7 else f"g{rnd.randint(1, 5)}"), rnd.randint(0, 20), i) for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, v int, id int").repartition(6)
+    got = {r["id"]: r["rk"] for r in rank_within(df, "g", "v", "id", name="rk").collect()}
+    want = {r["id"]: r["rk"] for r in df.withColumn("rk", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc()))).collect()}
+    assert got == want
