@@ -14,7 +14,6 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Runtime bloom filters prune the large side of selective joins.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
 }
