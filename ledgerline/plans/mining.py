@@ -24,8 +24,13 @@ from ledgerline.sources.catalog import catalog
 
 
 def baskets(cat) -> DataFrame:
-    """Distinct (order_id, stock_item_id) over current order lines."""
-    return current_order_lines(cat, "order_id", "stock_item_id").select("order_id", "stock_item_id").distinct()
+    """Distinct (order_id, stock_item_id) over current order lines, hash-partitioned by order.
+
+    Partitioning by the order once serves both the de-duplication and the
+    pairing self-join on the order id, so neither shuffles again.
+    """
+    lines = current_order_lines(cat, "order_id", "stock_item_id").select("order_id", "stock_item_id")
+    return lines.repartition("order_id").distinct()
 
 
 def _pairs_in_baskets(b: DataFrame) -> DataFrame:
@@ -39,10 +44,13 @@ def item_co_purchase_pairs(spark: SparkSession, source, min_orders: int = 50) ->
     """Unordered item pairs bought together in at least ``min_orders`` orders.
 
     Items in fewer than ``min_orders`` orders cannot be in such a pair, so
-    baskets are first reduced to the items that reach the threshold.
+    baskets are first reduced to the items that reach the threshold.  The
+    baskets are materialised once (checkpoint) because both the item counts
+    and the pairing read them.
     """
     cat = catalog(spark, source)
-    b = baskets(cat)
+    checkpoint_root(spark)
+    b = baskets(cat).checkpoint()
     frequent = b.groupBy("stock_item_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_orders)
     kept = b.join(frequent.select("stock_item_id"), "stock_item_id", "left_semi")
     return (
