@@ -313,7 +313,12 @@ def group_stock_balance(spark: SparkSession, source) -> DataFrame:
 
 
 def _city_item_deliveries(cat, country: str, year: int):
-    """(city rows of the country, per (city_id, stock_item_id) delivery counts)."""
+    """(city rows of the country, per (city_id, stock_item_id) delivery counts).
+
+    Lines are counted per (order, item) first, then meet that year's orders
+    of the country's customers (which carry the city) and the number of
+    invoices per order; each (invoice, line) pair is one delivery.
+    """
     cities = cat.dim(
         cat.table("cities").filter(F.col("country_name") == F.lit(country)).select(
             "city_id", "city_name", "state_province_name"
@@ -325,15 +330,16 @@ def _city_item_deliveries(cat, country: str, year: int):
     )
     orders = cat.table("sales_orders").filter(dates.in_year("order_date", year)).select("order_id", "customer_id").join(
         cust, "customer_id"
-    )
+    ).select("order_id", "city_id")
     invoices_per_order = (
         cat.table("invoices").filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("invoices"))
     )
-    lines = current_order_lines(cat, "order_id", "stock_item_id").join(orders.select("order_id"), "order_id", "left_semi")
-    per_order_item = lines.groupBy("order_id", "stock_item_id").agg(F.count(F.lit(1)).alias("lines"))
+    per_order_item = current_order_lines(cat, "order_id", "stock_item_id").groupBy("order_id", "stock_item_id").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
     counts = (
-        per_order_item.join(invoices_per_order, "order_id")
-        .join(orders.select("order_id", "city_id"), "order_id")
+        per_order_item.join(orders, "order_id")
+        .join(invoices_per_order, "order_id")
         .groupBy("city_id", "stock_item_id")
         .agg(F.sum(F.col("lines") * F.col("invoices")).alias("deliveries"))
     )
@@ -459,17 +465,21 @@ def surplus_items_union(spark: SparkSession, source, year: int = 2016) -> DataFr
     """Items purchased more than sold in ``year``, as a full join unioned with a left join.
 
     Kept as the two-query formulation on purpose: rows without a purchase
-    side carry a NULL id in the full-join half, exactly as written.
+    side carry a NULL id in the full-join half.  The left-join half (every
+    sold item with its purchases) is exactly the full-join rows that have a
+    sales side, keyed by the sales item, so both halves come from one full
+    join and the two sides are aggregated once.
     """
     cat = catalog(spark, source)
     p, s = _surplus_sides(cat, year)
     full = p.alias("p").join(s.alias("s"), F.col("p.stock_item_id") == F.col("s.stock_item_id"), "full").select(
-        F.col("p.stock_item_id").alias("stock_item_id"), F.col("p.p").alias("p"), F.col("s.s").alias("s")
+        F.col("p.stock_item_id").alias("p_item"), F.col("s.stock_item_id").alias("s_item"), F.col("p.p").alias("p"), F.col("s.s").alias("s")
     )
-    left = s.alias("s").join(p.alias("p"), F.col("s.stock_item_id") == F.col("p.stock_item_id"), "left").select(
-        F.col("s.stock_item_id").alias("stock_item_id"), F.col("p.p").alias("p"), F.col("s.s").alias("s")
+    halves = F.array(
+        F.struct(F.col("p_item").alias("stock_item_id"), "p", "s"),
+        F.when(F.col("s_item").isNotNull(), F.struct(F.col("s_item").alias("stock_item_id"), "p", "s")),
     )
-    both = full.unionByName(left).distinct()
+    both = full.select(F.explode(F.filter(halves, lambda r: r.isNotNull())).alias("r")).select("r.*").distinct()
     return both.filter(F.coalesce("p", F.lit(0)) > F.coalesce("s", F.lit(0))).select(
         "stock_item_id",
         F.coalesce("p", F.lit(0)).cast("bigint").alias("imports_amount"),
