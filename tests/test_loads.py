@@ -10,7 +10,7 @@ from ledgerline.sinks import tables as sink
 
 
 def _bag(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
 def test_repeated_date_changes_nothing(spark, sf001, workdir):
@@ -91,3 +91,15 @@ def test_merge_out_of_order_increments(spark, odd):
     backward = analytics.merge_increment(analytics.merge_increment(empty, late), early)
     again = analytics.merge_increment(backward, late)
     assert _bag(forward) == _bag(backward) == _bag(again)
+
+
+def test_reports_read_a_maintained_current_lines_table(spark, odd, workdir):
+    from ledgerline.plans import reports
+    from ledgerline.sources.catalog import Catalog
+
+    current = analytics.order_lines_latest_version(spark, odd, target=str(Path(workdir) / "cur"))
+    base = Catalog(spark, odd)
+    with_current = base.with_table("order_lines_current", current)
+    assert with_current.has("order_lines_current") and not base.has("order_lines_current")
+    for job in (reports.invoice_order_totals, reports.sales_by_origin, reports.group_stock_balance):
+        assert _bag(job(spark, with_current)) == _bag(job(spark, base))
