@@ -23,12 +23,6 @@ from ledgerline.sources.catalog import catalog
 
 DEFAULT_AS_OF = "2016-06-01 00:00:00"
 
-PURCHASE_ORDER_COLUMNS = (
-    "purchase_order_id", "supplier_id", "order_date", "delivery_method_id", "contact_person_id", "expected_delivery_date",
-    "supplier_reference", "is_order_finalized", "comments", "internal_comments", "last_edited_by", "last_edited_when",
-)
-
-
 def _as_of(value) -> F.Column:
     if isinstance(value, dt.datetime):
         return F.lit(value).cast("timestamp_ntz")
@@ -112,14 +106,6 @@ def ingest_purchase_orders(spark: SparkSession, source, as_of=DEFAULT_AS_OF, tar
     return sink.read_table(spark, target, rows.schema).filter(F.col("purchase_order_id") > F.lit(top))
 
 
-STOCK_ITEM_COLUMNS = (
-    "stock_item_id", "stock_item_name", "supplier_id", "color_id", "unit_package_id", "outer_package_id", "brand", "size",
-    "lead_time_days", "quantity_per_outer", "is_chiller_stock", "barcode", "tax_rate", "unit_price",
-    "recommended_retail_price", "typical_weight_per_unit", "marketing_comments", "internal_comments", "photo",
-    "custom_fields", "tags", "search_details", "last_edited_by", "valid_from", "valid_to",
-)
-
-
 def ingest_stock_items(spark: SparkSession, source, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     """A new stock item from element 0 of each feed document with a non-empty PurchaseOrders array.
 

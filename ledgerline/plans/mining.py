@@ -6,7 +6,9 @@ the frequent items of the level below.  The frequent-item and frequent-pair
 tables are bounded by the support threshold (at most 1 / min_support
 itemsets per level can reach it), which is what makes broadcasting them safe.
 Pairs are formed inside an order by a self-join on the order id; adaptive
-execution splits an oversized order's partition across tasks.
+execution splits an oversized order's partition across tasks.  Contact
+components use the logarithmic-round algorithm in
+:mod:`ledgerline.operators.components`.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import dates
+from ledgerline.operators.components import connected_components
 from ledgerline.operators.keys import assign_consecutive_keys
 from ledgerline.plans.model import current_order_lines, line_amount
 from ledgerline.sinks.tables import checkpoint_root
@@ -164,52 +167,44 @@ def customer_rfm_segments(spark: SparkSession, source, as_of="2016-05-31") -> Da
     )
 
 
-def contact_company_components(spark: SparkSession, source, max_rounds: int = 10_000) -> DataFrame:
+def contact_company_components(spark: SparkSession, source, max_rounds: int = 200) -> DataFrame:
     """Customers and suppliers grouped into components linked by shared contact persons.
 
-    Minimum-label propagation over the company-person graph: every round
-    each company takes the smallest label of its persons and each person the
-    smallest label of its companies.  Rounds run until no label changes
-    (each round is checkpointed so the plan stays short); exceeding
-    ``max_rounds`` is an error.  The component id is the smallest person id
-    in the component; a company without contacts forms its own component
-    with no persons.
+    Two contacts of one company are linked; components of that person graph
+    come from :func:`ledgerline.operators.components.connected_components`
+    (logarithmic rounds, checkpointed).  A company joins its contacts'
+    component; its ``component_id`` is the smallest person id there, and a
+    company without contacts forms its own component with no persons.
     """
     cat = catalog(spark, source)
     checkpoint_root(spark)
 
-    def edges_of(table: str, kind: str, key: str) -> DataFrame:
+    def links_of(table: str, kind: str, key: str) -> DataFrame:
         return cat.table(table).select(
             F.lit(kind).alias("kind"),
             F.col(key).alias("company_id"),
-            F.explode(F.array("primary_contact_person_id", "alternate_contact_person_id")).alias("person_id"),
+            F.col("primary_contact_person_id").alias("p1"),
+            F.col("alternate_contact_person_id").alias("p2"),
         )
 
-    all_links = edges_of("customer_accounts", "customer", "customer_id").unionByName(
-        edges_of("supplier_accounts", "supplier", "supplier_id")
+    links = links_of("customer_accounts", "customer", "customer_id").unionByName(
+        links_of("supplier_accounts", "supplier", "supplier_id")
     )
-    companies = all_links.select("kind", "company_id").distinct()
-    edges = all_links.filter(F.col("person_id").isNotNull()).distinct().checkpoint()
-    person_label = edges.select("person_id", F.col("person_id").alias("label")).distinct()
-    for _ in range(max_rounds):
-        company_label = edges.join(person_label, "person_id").groupBy("kind", "company_id").agg(F.min("label").alias("label"))
-        new_person = (
-            edges.join(company_label, ["kind", "company_id"]).groupBy("person_id").agg(F.min("label").alias("label")).checkpoint()
-        )
-        changed = new_person.join(person_label.withColumnRenamed("label", "old"), "person_id").filter(
-            F.col("label") != F.col("old")
-        )
-        person_label = new_person
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    company_label = edges.join(person_label, "person_id").groupBy("kind", "company_id").agg(F.min("label").alias("component_id"))
-    persons = person_label.groupBy(F.col("label").alias("component_id")).agg(F.count(F.lit(1)).alias("persons"))
+    contacts = links.select("kind", "company_id", F.explode(F.array("p1", "p2")).alias("person_id")).filter(
+        F.col("person_id").isNotNull()
+    )
+    persons = contacts.select(F.col("person_id").alias("u"), F.col("person_id").alias("v"))
+    pairs = links.filter(F.col("p1").isNotNull() & F.col("p2").isNotNull()).select(F.col("p1").alias("u"), F.col("p2").alias("v"))
+    labels = connected_components(pairs.unionByName(persons), max_rounds).select(
+        F.col("node").alias("person_id"), F.col("component").alias("component_id")
+    )
+    company_label = contacts.join(labels, "person_id").groupBy("kind", "company_id").agg(F.min("component_id").alias("component_id"))
+    person_count = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("persons"))
+    companies = links.select("kind", "company_id").distinct()
     labelled = companies.join(company_label, ["kind", "company_id"], "left")
     sizes = labelled.filter(F.col("component_id").isNotNull()).groupBy("component_id").agg(F.count(F.lit(1)).alias("companies"))
     return (
-        labelled.join(persons, "component_id", "left")
+        labelled.join(person_count, "component_id", "left")
         .join(sizes, "component_id", "left")
         .select(
             "kind",

@@ -9,13 +9,6 @@ from ledgerline.operators.bounded import broadcast_if_bounded
 from ledgerline.operators.versions import latest_per_key
 from ledgerline.sources.catalog import Catalog
 
-# SQL of the same rule, for DuckDB tests: the latest version of each order line.
-CURRENT_ORDER_LINES_SQL = """
-SELECT * FROM order_lines
-QUALIFY row_number() OVER (PARTITION BY order_line_id ORDER BY last_edited_when DESC) = 1
-"""
-
-
 CURRENT_LINES_TABLE = "order_lines_current"
 
 

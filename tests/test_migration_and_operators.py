@@ -198,3 +198,27 @@ def test_rank_within_matches_window_rank(spark):
     got = {r["id"]: r["rk"] for r in rank_within(df, "g", "v", "id", name="rk").collect()}
     want = {r["id"]: r["rk"] for r in df.withColumn("rk", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc()))).collect()}
     assert got == want
+
+
+def test_connected_components_long_chain_and_brute_force(spark):
+    from ledgerline.operators.components import connected_components
+
+    rnd = random.Random(4)
+    # A long path (diameter 300), a few random clusters and a self loop.
+    edges = [(i, i + 1) for i in range(1000, 1300)]
+    edges += [(rnd.randint(0, 200), rnd.randint(0, 200)) for _ in range(150)]
+    edges += [(5000, 5000)]
+    df = spark.createDataFrame(edges, "u bigint, v bigint")
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    assert got == {n: find(n) for n in parent}
