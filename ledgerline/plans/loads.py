@@ -72,31 +72,40 @@ def loaded_dates(spark: SparkSession, target: str, months=None) -> set[dt.date]:
     return {r[0].date() for r in rows.select("order_date").distinct().collect()}
 
 
-def load_order_date(spark: SparkSession, source, target: str, day) -> bool:
+class DateAlreadyLoaded(ValueError):
+    """Raised by a load asked to fail, rather than skip, when its date is already present."""
+
+
+def load_order_date(spark: SparkSession, source, target: str, day, on_existing: str = "skip") -> bool:
     """Append one day's orders to ``target`` unless that day is already loaded.
 
     Returns whether rows were appended.  A day without orders adds nothing.
+    With ``on_existing='error'`` an already loaded day raises
+    :class:`DateAlreadyLoaded` instead of being skipped.
     """
     cat = catalog(spark, source)
     d = dates.as_date(day)
     sink.ensure_table(spark, target)
     if d in loaded_dates(spark, target, months=[d.replace(day=1)]):
+        if on_existing == "error":
+            raise DateAlreadyLoaded(f"orders of {d} are already in {target}")
         return False
     rows = orders_rows(cat, F.col("order_date") == F.lit(d))
     sink.append(rows, target, partition_by=[_PARTITION])
     return True
 
 
-def daily_order_load(spark: SparkSession, source, dates_to_load=DEFAULT_LOAD_DATES, target: str | None = None) -> DataFrame:
+def daily_order_load(spark: SparkSession, source, dates_to_load=DEFAULT_LOAD_DATES, target: str | None = None,
+                     on_existing: str = "skip") -> DataFrame:
     """Load each date of ``dates_to_load`` in turn into the orders target; return the target.
 
     Repeating a date changes nothing: the result equals loading each distinct
-    date once.
+    date once (or, with ``on_existing='error'``, the repeat raises).
     """
     target = target or sink.work_location(spark, "daily_order_load")
     sink.ensure_table(spark, target)
     for day in dates_to_load:
-        load_order_date(spark, source, target, day)
+        load_order_date(spark, source, target, day, on_existing)
     return read_orders(spark, target)
 
 

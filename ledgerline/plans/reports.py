@@ -552,12 +552,13 @@ def stock_balance_by_group(spark: SparkSession, source) -> DataFrame:
     )
 
 
-def discount_loss(spark: SparkSession, source, deals=None) -> DataFrame:
+def discount_loss(spark: SparkSession, source, deals=None, divisor: int = 10) -> DataFrame:
     """Per item, revenue given away in special-deal periods as a percentage of all-time revenue.
 
     By the report's definition: every (line, deal) pair
     whose order date lies in the deal contributes pct x qty x price / 10, and
-    overlapping deals count twice.  The date-interval join runs as a month
+    overlapping deals count twice.  ``divisor=100`` turns the percentage into
+    a true fraction of the amount.  The date-interval join runs as a month
     equi-join plus an exact bounds check, not a nested loop.
     """
     from ledgerline.operators.intervals import interval_join
@@ -577,7 +578,7 @@ def discount_loss(spark: SparkSession, source, deals=None) -> DataFrame:
     loss = (
         interval_join(dated, "order_date", F.broadcast(deal_df), "start_date", "end_date")
         .groupBy("stock_item_id")
-        .agg(F.sum(F.col("pct") * F.col("amount") / 10).alias("loss"))
+        .agg(F.sum(F.col("pct") * F.col("amount") / F.lit(divisor)).alias("loss"))
     )
     return (
         loss.join(revenue, "stock_item_id")

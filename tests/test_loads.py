@@ -103,3 +103,19 @@ def test_reports_read_a_maintained_current_lines_table(spark, odd, workdir):
     assert with_current.has("order_lines_current") and not base.has("order_lines_current")
     for job in (reports.invoice_order_totals, reports.sales_by_origin, reports.group_stock_balance):
         assert _bag(job(spark, with_current)) == _bag(job(spark, base))
+
+
+def test_repeated_date_can_be_an_error(spark, sf001, workdir):
+    target = str(Path(workdir) / "e")
+    loads.daily_order_load(spark, sf001, ["2014-07-01"], target=target)
+    with pytest.raises(loads.DateAlreadyLoaded):
+        loads.daily_order_load(spark, sf001, ["2014-07-01"], target=target, on_existing="error")
+
+
+def test_discount_divisor(spark, sf001):
+    from ledgerline.plans import reports
+
+    tenth = {r[0]: r[1] for r in reports.discount_loss(spark, sf001).collect()}
+    hundredth = {r[0]: r[1] for r in reports.discount_loss(spark, sf001, divisor=100).collect()}
+    assert tenth.keys() == hundredth.keys()
+    assert all(abs(tenth[k] - 10 * hundredth[k]) < 1e-9 * max(1.0, abs(tenth[k])) for k in tenth if tenth[k] is not None)
