@@ -116,6 +116,7 @@ def sample_orders_by_month(spark: SparkSession, source, fraction: float = 0.01,
     orders = cat.table("sales_orders").select("order_id", "customer_id", dates.month_start("order_date").alias("month"))
     keyed = orders.withColumn("u", (F.xxhash64(F.lit(seed), "order_id") % F.lit(1 << 52)).cast("double") / float(1 << 52))
     keyed = keyed.withColumn("u", F.abs("u"))
+    # One row per calendar month: small enough to broadcast at any scale.
     sizes = keyed.groupBy("month").agg(F.count(F.lit(1)).alias("n")).withColumn(
         "take", F.ceil(F.col("n") * F.lit(fraction)).cast("bigint")
     )

@@ -3,8 +3,8 @@
 Itemsets are counted level by level (Apriori): an itemset can only be
 frequent if all its subsets are, so each level joins only baskets reduced to
 the frequent items of the level below.  The frequent-item and frequent-pair
-tables are bounded by the support threshold (at most 1 / min_support
-itemsets per level can reach it), which is what makes broadcasting them safe.
+tables shrink with the support threshold; they carry no broadcast hint, so
+adaptive execution broadcasts them only once their measured size is small.
 Pairs are formed inside an order by a self-join on the order id; adaptive
 execution splits an oversized order's partition across tasks.  Contact
 components use the logarithmic-round algorithm in
@@ -71,10 +71,10 @@ def _itemset_levels(cat, min_support: float):
     n = b.select("order_id").distinct().count()
     need = max(1, math.ceil(min_support * n - 1e-9))
     l1 = b.groupBy("stock_item_id").agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= need)
-    kept = b.join(F.broadcast(l1.select("stock_item_id")), "stock_item_id", "left_semi")
+    kept = b.join(l1.select("stock_item_id"), "stock_item_id", "left_semi")
     pairs = _pairs_in_baskets(kept)
     l2 = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= need)
-    frequent_pairs = pairs.join(F.broadcast(l2.select("a", "b")), ["a", "b"], "left_semi")
+    frequent_pairs = pairs.join(l2.select("a", "b"), ["a", "b"], "left_semi")
     x = frequent_pairs.alias("x")
     y = frequent_pairs.alias("y")
     triples = (
@@ -83,7 +83,7 @@ def _itemset_levels(cat, min_support: float):
     )
     closing = l2.select(F.col("a").alias("b"), F.col("b").alias("c"))
     l3 = (
-        triples.join(F.broadcast(closing), ["b", "c"], "left_semi")
+        triples.join(closing, ["b", "c"], "left_semi")
         .groupBy("a", "b", "c")
         .agg(F.count(F.lit(1)).alias("orders"))
         .filter(F.col("orders") >= need)
@@ -110,7 +110,7 @@ def item_association_rules(spark: SparkSession, source, min_support: float = 0.0
     """Rules a -> b from frequent pairs, with confidence and lift, kept at ``min_confidence`` or more."""
     cat = catalog(spark, source)
     l1, l2, _, n = _itemset_levels(cat, min_support)
-    single = F.broadcast(l1.select("stock_item_id", F.col("orders").alias("n_item")))
+    single = l1.select("stock_item_id", F.col("orders").alias("n_item"))
     both_ways = l2.select(F.col("a").alias("antecedent"), F.col("b").alias("consequent"), "orders").unionByName(
         l2.select(F.col("b").alias("antecedent"), F.col("a").alias("consequent"), "orders")
     )
