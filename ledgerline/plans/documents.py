@@ -236,7 +236,9 @@ def delivery_documents_load(spark: SparkSession, source, target: str | None = No
     docs = delivery_documents(spark, source, customer_id, dates, received_by_key)
     sink.ensure_table(spark, target)
     existing = sink.read_table(spark, target, DOCUMENTS_SCHEMA)
-    new = docs.join(existing.select("id"), "id", "left_anti")
+    sink.checkpoint_root(spark)
+    # Built once: the constraint check and the append both read these rows.
+    new = docs.join(existing.select("id"), "id", "left_anti").checkpoint()
     sink.check_constraints(new, key=["id"], not_null=["id", "date", "value"])
     sink.append(new, target)
     return sink.read_table(spark, target, DOCUMENTS_SCHEMA)
