@@ -283,3 +283,38 @@ def backorder_chains(spark: SparkSession, source, max_steps: int = 100_000) -> D
     for f in finished[1:]:
         out = out.unionByName(f)
     return out.select("order_id", "final_order_id", F.col("steps").cast("int"))
+
+
+def stock_on_hand_by_month(spark: SparkSession, source) -> DataFrame:
+    """Units received, units picked and the running on-hand balance per stock item and month.
+
+    Received units are ``received_outers`` x the item's units per outer, in
+    the month of the line's last receipt; picked units are current order
+    lines' ``picked_quantity`` in the month picking completed.  Both sides
+    are summed per (item, month) before they meet, and the running balance is
+    a window over one item's months only.
+    """
+    cat = catalog(spark, source)
+    items = cat.dim(cat.table("stock_items").select("stock_item_id", "quantity_per_outer"), "stock_items")
+    received = (
+        cat.table("purchase_order_lines")
+        .filter(F.col("last_receipt_date").isNotNull())
+        .groupBy("stock_item_id", dates.month_start("last_receipt_date").alias("month"))
+        .agg(F.sum("received_outers").alias("outers"))
+        .join(items, "stock_item_id")
+        .select("stock_item_id", "month", (F.col("outers") * F.col("quantity_per_outer")).cast("bigint").alias("received_units"))
+    )
+    picked = (
+        current_order_lines(cat, "stock_item_id", "picked_quantity", "picking_completed_when")
+        .filter(F.col("picking_completed_when").isNotNull())
+        .groupBy("stock_item_id", dates.month_start("picking_completed_when").alias("month"))
+        .agg(F.sum("picked_quantity").cast("bigint").alias("picked_units"))
+    )
+    monthly = received.join(picked, ["stock_item_id", "month"], "full").select(
+        "stock_item_id",
+        "month",
+        F.coalesce("received_units", F.lit(0)).cast("bigint").alias("received_units"),
+        F.coalesce("picked_units", F.lit(0)).cast("bigint").alias("picked_units"),
+    )
+    w = Window.partitionBy("stock_item_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.withColumn("on_hand_units", F.sum(F.col("received_units") - F.col("picked_units")).over(w).cast("bigint"))
