@@ -318,3 +318,25 @@ def stock_on_hand_by_month(spark: SparkSession, source) -> DataFrame:
     )
     w = Window.partitionBy("stock_item_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return monthly.withColumn("on_hand_units", F.sum(F.col("received_units") - F.col("picked_units")).over(w).cast("bigint"))
+
+
+def open_order_credit_exposure(spark: SparkSession, source) -> DataFrame:
+    """Per customer with orders no invoice refers to: their number and value against the credit limit.
+
+    Order values are summed from current lines per order before meeting the
+    uninvoiced orders and then the customer; ``over_limit`` is true when a
+    credit limit exists and the open value exceeds it (NULL without a limit).
+    """
+    cat = catalog(spark, source)
+    invoiced = cat.table("invoices").filter(F.col("order_id").isNotNull()).select("order_id")
+    open_orders = cat.table("sales_orders").select("order_id", "customer_id").join(invoiced, "order_id", "left_anti")
+    per_customer = (
+        open_orders.join(_revenue_per_order(cat), "order_id", "left")
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("open_orders"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("open_value"))
+    )
+    cust = cat.table("customer_accounts").select("customer_id", "customer_name", "credit_limit", "is_on_credit_hold")
+    return per_customer.join(cust, "customer_id").select(
+        "customer_id", "customer_name", "open_orders", "open_value", "credit_limit", "is_on_credit_hold",
+        F.when(F.col("credit_limit").isNotNull(), F.col("open_value") > F.col("credit_limit")).alias("over_limit"),
+    )

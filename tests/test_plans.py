@@ -23,7 +23,7 @@ BATCH_JOBS = [
 ] + [(analytics, n) for n in (
     "monthly_revenue_by_group", "customer_revenue_rank_by_state", "salesperson_monthly_revenue", "supplier_receipt_delays",
     "driver_daily_workload", "credit_note_summary", "order_fill_rate", "customer_order_summary", "uninvoiced_orders",
-    "on_time_delivery_by_method", "stock_on_hand_by_month",
+    "on_time_delivery_by_method", "stock_on_hand_by_month", "open_order_credit_exposure",
 )] + [(mining, n) for n in ("item_co_purchase_pairs", "basket_frequent_itemsets", "item_association_rules", "customer_rfm_segments")] + [
     (approximate, n) for n in (
         "approx_distinct_buyers_by_item_month", "approx_quantity_quantiles_by_group", "approx_median_delivery_days_by_state",
