@@ -88,7 +88,8 @@ def _log_check_reason(doc: F.Column) -> F.Column:
             js.kind(e, "$.EventTime") == "VOID"
         )
         bad_time = time_text.isNull() | ~time_text.rlike(ISO_TIMESTAMP) | time_text.try_cast("timestamp").isNull()
-        driver_ok = driver_kind.isNull() | driver_kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | (
+        # A JSON null counts as absent, as for Event and EventTime.
+        driver_ok = driver_kind.isNull() | (driver_kind == "VOID") | driver_kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | (
             (driver_kind == "STRING") & F.coalesce(driver_text.rlike("^[0-9]+$"), F.lit(False))
         )
         return missing | bad_time | ~driver_ok

@@ -200,3 +200,21 @@ def test_sql_function_equals_dataframe_job(spark, odd):
     a = sorted(tuple(r) for r in reports.invoice_order_totals(spark, odd).collect())
     b = sorted(tuple(r) for r in reports.invoice_order_totals_sql(spark, odd).collect())
     assert a == b
+
+
+def test_log_checks_on_made_up_logs(spark):
+    # Made-up delivery logs for the test, one per rule.
+    logs = [
+        (1, '{"Events":[{"Event":"R","EventTime":"2015-01-01T07:00:00","DriverID":null}]}'),
+        (2, '{"Events":[{"Event":"R","EventTime":"2015-01-01T07:00:00","DriverID":"12"}]}'),
+        (3, '{"Events":[{"Event":"R","EventTime":"2015-01-01T07:00:00","DriverID":"1x"}]}'),
+        (4, '{"Events":[{"Event":"R","EventTime":"01/02/2015"}]}'),
+        (5, '{"Events":[]}'),
+        (6, '{"Events":[{"Event":"R"'),
+        (7, None),
+        (8, '{"Events":[{"EventTime":"2015-01-01T07:00:00"}]}'),
+        (9, '{"Events":[{"Event":"R","EventTime":"2015-01-01T07:00:00","DriverID":4.5}]}'),
+    ]
+    inv = spark.createDataFrame(logs, "invoice_id bigint, returned_delivery_data string")
+    got = {r["invoice_id"]: r["reason"] for r in documents.delivery_log_reasons(spark, {"invoices": inv}).collect()}
+    assert got == {1: None, 2: None, 3: "bad_event", 4: "bad_event", 5: "no_events", 6: "malformed", 7: None, 8: "bad_event", 9: "bad_event"}
