@@ -9,8 +9,8 @@ the last committed batch, neither losing nor repeating rows.
 
 Each job function runs the stream until the input available now is
 consumed (``trigger(availableNow=True)``) and returns the result table read
-back from the target.  ``start_*`` variants return the running query for
-continuous operation.
+back from the target.  ``start_*`` variants with ``trigger_now=False`` return
+the running query, which checks for new files every ``interval``.
 """
 
 from __future__ import annotations
@@ -75,16 +75,16 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _writer(df: DataFrame, target: str, fn, trigger_now: bool):
+def _writer(df: DataFrame, target: str, fn, trigger_now: bool, interval: str = "1 minute"):
     w = df.writeStream.foreachBatch(fn).option("checkpointLocation", f"{target}/_checkpoint")
-    return w.trigger(availableNow=True) if trigger_now else w.trigger(processingTime="1 minute")
+    return w.trigger(availableNow=True) if trigger_now else w.trigger(processingTime=interval)
 
 
 # --- current order lines ---------------------------------------------------------------------------
 
 
 def start_order_lines_upsert(spark: SparkSession, source_folder: str, target: str, trigger_now: bool = True,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None, interval: str = "1 minute") -> StreamingQuery:
     """Upsert the order line stream into a current-lines table keyed by order_line_id.
 
     A streaming aggregation keeps, in the state store, the latest version of
@@ -101,7 +101,7 @@ def start_order_lines_upsert(spark: SparkSession, source_folder: str, target: st
     def write(df: DataFrame, batch_id: int) -> None:
         batches.write_batch_once(df, batch_id, f"{target}/updates")
 
-    return _writer(latest, target, write, trigger_now).outputMode("update").start()
+    return _writer(latest, target, write, trigger_now, interval).outputMode("update").start()
 
 
 def read_current_lines(spark: SparkSession, target: str) -> DataFrame:
@@ -147,7 +147,7 @@ def _latest_lines(lines: DataFrame) -> DataFrame:
 
 
 def start_item_daily_revenue(spark: SparkSession, source_folder: str, target: str, trigger_now: bool = True,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None, interval: str = "1 minute") -> StreamingQuery:
     """Maintain units and revenue per (stock item, order date) from the order line stream.
 
     The state store keeps each line's latest version; in update mode a
@@ -180,7 +180,7 @@ def start_item_daily_revenue(spark: SparkSession, source_folder: str, target: st
         batches.write_batch_once(per_key, batch_id, f"{target}/deltas")
         batches.write_batch_once(new.repartition(F.col("bucket")), batch_id, log_path, partition_by=["bucket"])
 
-    return _writer(latest, target, write, trigger_now).outputMode("update").start()
+    return _writer(latest, target, write, trigger_now, interval).outputMode("update").start()
 
 
 def read_item_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
@@ -216,7 +216,7 @@ _HOURLY_SCHEMA = T.StructType([
 
 
 def start_hourly_line_counts(spark: SparkSession, source_folder: str, target: str, trigger_now: bool = True,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None, interval: str = "1 minute") -> StreamingQuery:
     """Count distinct line edits per hour of edit time.
 
     Repeated deliveries of a row (same order_line_id and last_edited_when)
@@ -235,7 +235,7 @@ def start_hourly_line_counts(spark: SparkSession, source_folder: str, target: st
         )
         batches.write_batch_once(per_hour, batch_id, f"{target}/events")
 
-    return _writer(events, target, write, trigger_now).outputMode("append").start()
+    return _writer(events, target, write, trigger_now, interval).outputMode("append").start()
 
 
 def read_hourly_line_counts(spark: SparkSession, target: str) -> DataFrame:
@@ -266,7 +266,7 @@ _DAILY_SCHEMA = T.StructType([
 
 
 def start_daily_delivery_counts(spark: SparkSession, source_folder: str, target: str, trigger_now: bool = True,
-                                max_files_per_trigger: int | None = None) -> StreamingQuery:
+                                max_files_per_trigger: int | None = None, interval: str = "1 minute") -> StreamingQuery:
     """Running per-day invoice, credit note, delivery and rejected-attempt counts.
 
     A streaming aggregation per invoice date (state: one row per date) in
@@ -285,7 +285,7 @@ def start_daily_delivery_counts(spark: SparkSession, source_folder: str, target:
     def write(df: DataFrame, batch_id: int) -> None:
         batches.write_batch_once(df, batch_id, f"{target}/totals")
 
-    return _writer(counts, target, write, trigger_now).outputMode("update").start()
+    return _writer(counts, target, write, trigger_now, interval).outputMode("update").start()
 
 
 def read_daily_delivery_counts(spark: SparkSession, target: str) -> DataFrame:
@@ -316,7 +316,7 @@ _INGESTED_SCHEMA = T.StructType([
 
 
 def start_feed_ingest(spark: SparkSession, source_folder: str, target: str, trigger_now: bool = True,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, interval: str = "1 minute") -> StreamingQuery:
     """Ingest supplier feed documents as they arrive, once per document element.
 
     A repeated ``feed_id`` is dropped by streaming de-duplication (state
@@ -342,7 +342,7 @@ def start_feed_ingest(spark: SparkSession, source_folder: str, target: str, trig
         batches.write_batch_once(rows, batch_id, f"{target}/ingested")
         batches.write_batch_once(bad, batch_id, f"{target}/quarantine")
 
-    return _writer(unique, target, write, trigger_now).outputMode("append").start()
+    return _writer(unique, target, write, trigger_now, interval).outputMode("append").start()
 
 
 def read_ingested_feed(spark: SparkSession, target: str) -> DataFrame:

@@ -142,3 +142,18 @@ def test_feed_ingest_exactly_once(spark, odd, workdir):
     want = element_fields(feed_elements(unique_documents(cat)), cat).select(*got.columns)
     assert _bag(got) == _bag(want)
     assert got.select("feed_id", "element_index").distinct().count() == got.count()
+
+
+def test_running_query_picks_up_new_files(spark, odd, workdir, lines_stream):
+    dst, files = lines_stream
+    target = str(Path(workdir) / "t")
+    _arrive(files[:2], dst, "order_lines")
+    query = jobs.start_order_lines_upsert(spark, str(dst), target, trigger_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        _arrive(files[2:], dst, "order_lines")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = order_lines_latest_version(spark, odd, target=str(Path(workdir) / "w"))
+    assert _bag(jobs.read_current_lines(spark, target)) == _bag(want)
