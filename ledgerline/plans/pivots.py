@@ -139,15 +139,18 @@ def xml_element_name(name: str) -> str:
 
 
 def pivot_xml_export(spark: SparkSession, source, years=DEFAULT_YEARS, path: str | None = None) -> DataFrame:
-    """The year-by-group pivot as one XML document under ``<StockGroupQuantity>``, NULL as 0."""
+    """The year-by-group pivot as one XML document under ``<StockGroupQuantity>``, NULL as 0.
+
+    Each pivot row becomes a ``<ReportYear Year="...">`` element through
+    Spark's ``to_xml`` (the ``Year`` attribute is the ``_``-prefixed field),
+    with one child per group column named by :func:`xml_element_name`; the
+    per-year elements are then joined in year order under the root.
+    """
     pivot = year_by_group_pivot(spark, source, years, view_name=None)
     names = pivot.columns[1:]
-    parts = [F.lit('<ReportYear Year="'), F.col("year").cast("string"), F.lit('"><StockGroups>')]
-    for n in names:
-        tag = xml_element_name(n)
-        parts += [F.lit(f"<{tag}>"), F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("string"), F.lit(f"</{tag}>")]
-    parts.append(F.lit("</StockGroups></ReportYear>"))
-    per_year = pivot.select("year", F.concat(*parts).alias("xml"))
+    groups = F.struct(*[F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("bigint").alias(xml_element_name(n)) for n in names])
+    element = F.to_xml(F.struct(F.col("year").alias("_Year"), groups.alias("StockGroups")), {"rowTag": "ReportYear", "indent": ""})
+    per_year = pivot.select("year", F.regexp_replace(element, r"\s+$", "").alias("xml"))
     doc = per_year.agg(
         F.concat(
             F.lit("<StockGroupQuantity>"),
