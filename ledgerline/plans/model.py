@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.bounded import broadcast_if_bounded
 from ledgerline.operators.versions import latest_per_key
 from ledgerline.sources.catalog import Catalog
 
@@ -49,11 +48,6 @@ def current_lines_of_orders(cat: Catalog, orders: DataFrame, *columns: str) -> D
     return latest.join(order_ids, "order_id", "left_semi").select(*keep)
 
 
-def small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast a dimension side after checking its row count."""
-    return broadcast_if_bounded(df, max_rows)
-
-
 def line_amount(quantity: str = "quantity", price: str = "unit_price"):
     """quantity x unit_price as an exact decimal; NULL when the price is NULL."""
     return F.col(quantity).cast("decimal(10,0)") * F.col(price)

@@ -222,3 +222,13 @@ def test_connected_components_long_chain_and_brute_force(spark):
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
     assert got == {n: find(n) for n in parent}
+
+
+def test_broadcast_if_bounded(spark):
+    from ledgerline.operators.bounded import broadcast_if_bounded
+
+    small = spark.range(10)
+    big = spark.range(1000)
+    hinted = broadcast_if_bounded(small, max_rows=10)._jdf.queryExecution().analyzed().toString()
+    plain = broadcast_if_bounded(big, max_rows=10)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
