@@ -1,6 +1,7 @@
 """Hand-built tables for the edge cases of individual reports."""
 
 import datetime as dt
+from decimal import Decimal as D
 
 from ledgerline.plans import pivots, reports
 
@@ -47,3 +48,66 @@ def test_pivots_with_unsold_and_out_of_range_groups(spark):
     by_year = pivots.year_by_group_pivot(spark, src, view_name=None)
     assert by_year.columns == ["year", "A", "B", "C"]
     assert [tuple(r) for r in by_year.collect()] == [(2014, 4, None, None)]
+
+
+def _lines(spark, rows):
+    return spark.createDataFrame(
+        rows, "order_line_id bigint, order_id bigint, stock_item_id bigint, quantity int, unit_price decimal(18,2), "
+        "last_edited_when timestamp_ntz",
+    )
+
+
+def test_light_buyers_boundary(spark):
+    # Made-up customers with 0, 10 and 11 matching units (and one without a known contact).
+    ts = dt.datetime(2016, 2, 1)
+    customers = spark.createDataFrame(
+        [(1, "Zero", "t1", 100), (2, "Ten", "t2", 100), (3, "Eleven", "t3", 100), (4, "NoContact", "t4", 999)],
+        "customer_id bigint, customer_name string, phone_number string, primary_contact_person_id bigint",
+    )
+    people = spark.createDataFrame([(100, "Pat")], "person_id bigint, full_name string")
+    items = spark.createDataFrame([(7, "Blue MUG"), (8, "plate")], "stock_item_id bigint, stock_item_name string")
+    orders = spark.createDataFrame(
+        [(1, 1, dt.date(2016, 1, 5)), (2, 2, dt.date(2016, 1, 5)), (3, 3, dt.date(2016, 1, 5)), (4, 4, dt.date(2016, 1, 5))],
+        "order_id bigint, customer_id bigint, order_date date",
+    )
+    lines = _lines(spark, [
+        (1, 1, 8, 50, None, ts),          # customer 1 buys no mug
+        (2, 2, 7, 6, None, ts), (3, 2, 7, 4, None, ts),
+        (4, 3, 7, 11, None, ts),
+        (5, 4, 7, 1, None, ts),
+        (6, 3, 7, 30, None, ts - dt.timedelta(days=1)),  # an older version, replaced by line 6 below
+        (6, 3, 8, 1, None, ts),
+    ])
+    src = {"customer_accounts": customers, "people": people, "stock_items": items, "sales_orders": orders, "order_lines": lines}
+    got = sorted(r["customer_name"] for r in reports.light_buyers(spark, src).collect())
+    assert got == ["Ten"]
+
+
+def test_discount_loss_deal_edges(spark):
+    # Made-up orders on a deal's first and last day, in an overlap, and an item with zero revenue.
+    orders = spark.createDataFrame(
+        [(1, dt.date(2015, 1, 1)), (2, dt.date(2015, 3, 31)), (3, dt.date(2015, 3, 20)), (4, dt.date(2015, 7, 1)), (5, dt.date(2015, 2, 1))],
+        "order_id bigint, order_date date",
+    )
+    ts = dt.datetime(2015, 8, 1)
+    lines = _lines(spark, [
+        (1, 1, 7, 1, D(100), ts), (2, 2, 7, 1, D(100), ts), (3, 3, 7, 1, D(100), ts), (4, 4, 7, 1, D(100), ts),
+        (5, 5, 8, 1, D(10), ts), (6, 5, 8, -1, D(10), ts),
+    ])
+    got = {r["stock_item_id"]: r["loss_percentage"] for r in reports.discount_loss(spark, {"sales_orders": orders, "order_lines": lines}).collect()}
+    # item 7: deals hit orders 1 (10%), 2 (10%), 3 (10% and 15%): (10+10+10+15)*100/10 = 450 over revenue 400
+    assert abs(got[7] - 450 / 400 * 100) < 1e-9
+    assert 8 not in got
+
+
+def test_window_reload_edges(spark, workdir):
+    from ledgerline.plans import loads
+
+    # Made-up orders the day before, on, seven and eight days after the start.
+    orders = spark.createDataFrame(
+        [(1, 10, dt.date(2014, 6, 30)), (2, 10, dt.date(2014, 7, 1)), (3, 11, dt.date(2014, 7, 8)), (4, 11, dt.date(2014, 7, 9)),
+         (5, 12, dt.date(2014, 7, 1))],
+        "order_id bigint, customer_id bigint, order_date date",
+    )
+    got = sorted(tuple(r) for r in loads.order_window_reload(spark, {"sales_orders": orders}, "2014-07-01", target=f"{workdir}/w").collect())
+    assert got == [(2, dt.datetime(2014, 7, 1), 2, 10), (3, dt.datetime(2014, 7, 8), 1, 11), (5, dt.datetime(2014, 7, 1), 2, 12)]
