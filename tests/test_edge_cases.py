@@ -95,8 +95,9 @@ def test_discount_loss_deal_edges(spark):
         (5, 5, 8, 1, D(10), ts), (6, 5, 8, -1, D(10), ts),
     ])
     got = {r["stock_item_id"]: r["loss_percentage"] for r in reports.discount_loss(spark, {"sales_orders": orders, "order_lines": lines}).collect()}
-    # item 7: deals hit orders 1 (10%), 2 (10%), 3 (10% and 15%): (10+10+10+15)*100/10 = 450 over revenue 400
-    assert abs(got[7] - 450 / 400 * 100) < 1e-9
+    # item 7: order 1 is in the first deal (10), orders 2 and 3 in both (10 and 15), order 4 in none:
+    # (10 + 25 + 25) * 100 / 10 = 600 given away on a revenue of 400
+    assert abs(got[7] - 600 / 400 * 100) < 1e-9
     assert 8 not in got
 
 
