@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def as_date(value) -> dt.date:
+    """A date from a date, a datetime or ISO text (yyyy-mm-dd)."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):

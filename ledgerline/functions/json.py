@@ -26,14 +26,17 @@ def kind(doc: Column, path: str) -> Column:
 
 
 def is_object(doc: Column, path: str) -> Column:
+    """The value at ``path`` is a JSON object."""
     return kind(doc, path).startswith("OBJECT")
 
 
 def is_array(doc: Column, path: str) -> Column:
+    """The value at ``path`` is a JSON array."""
     return kind(doc, path).startswith("ARRAY")
 
 
 def is_scalar(doc: Column, path: str) -> Column:
+    """The value at ``path`` is a string, number or boolean (not null, object or array)."""
     k = kind(doc, path)
     return k.isNotNull() & ~k.startswith("OBJECT") & ~k.startswith("ARRAY") & (k != "VOID")
 

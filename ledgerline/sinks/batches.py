@@ -42,6 +42,7 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def committed_batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the batches whose output is committed under ``path``, in order."""
     return sorted(
         int(n[len(_PREFIX):]) for n in sink.child_dirs(spark, path) if n.startswith(_PREFIX) and sink.exists(spark, f"{path}/{n}/_SUCCESS")
     )

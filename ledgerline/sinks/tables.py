@@ -30,6 +30,7 @@ def _path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = _path(spark, path)
     return bool(fs.exists(p))
 
@@ -81,6 +82,7 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Append ``df`` to the Parquet table at ``path`` in one job (committed wholly or not at all)."""
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -251,6 +251,7 @@ def start_hourly_line_counts(spark: SparkSession, source_folder: str, target: st
 
 
 def read_hourly_line_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Line edit events and distinct orders per hour, summed over the logged batches."""
     log = batches.read_batches(spark, f"{target}/events", _HOURLY_SCHEMA)
     per_order = log.groupBy("hour_start", "order_id").agg(F.sum("events").alias("events"))
     return per_order.groupBy("hour_start").agg(
@@ -301,6 +302,7 @@ def start_daily_delivery_counts(spark: SparkSession, source_folder: str, target:
 
 
 def read_daily_delivery_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The latest logged totals of each invoice date."""
     log = batches.read_batches(spark, f"{target}/totals", _DAILY_SCHEMA)
     return batches.latest_batch_value(log, ["invoice_date"])
 
@@ -365,6 +367,7 @@ def start_feed_ingest(spark: SparkSession, source_folder: str, target: str, trig
 
 
 def read_ingested_feed(spark: SparkSession, target: str) -> DataFrame:
+    """All ingested feed elements written so far."""
     return batches.read_batches(spark, f"{target}/ingested", _INGESTED_SCHEMA).drop("batch_id")
 
 
