@@ -98,6 +98,15 @@ class Catalog:
         p = jvm.org.apache.hadoop.fs.Path(f"{self._root}/{name}.parquet")
         return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
+    def preview(self, name: str, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+        """The first ``n`` rows of table ``name`` in ``order_by`` order (default: its first column).
+
+        A top-n preview of an input; Spark plans it as a per-task top-n and a
+        final merge, so no task sorts the whole table.
+        """
+        df = self.table(name)
+        return df.orderBy(*(order_by or [df.columns[0]])).limit(n)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
 

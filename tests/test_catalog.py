@@ -36,3 +36,11 @@ def test_spread_for_cpu_only_when_few_partitions(spark):
     many = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
     assert spread_for_cpu(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread_for_cpu(many) is many
+
+
+def test_preview_is_a_top_n(spark, sf001):
+    base = Catalog(spark, sf001)
+    rows = base.preview("cities", 5).collect()
+    assert [r["city_id"] for r in rows] == sorted(r["city_id"] for r in base.table("cities").collect())[:5]
+    plan = base.preview("people", 3, ["person_id"])._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
