@@ -366,6 +366,14 @@ def start_feed_ingest(spark: SparkSession, source_folder: str, target: str, trig
     return _writer(unique, target, write, trigger_now, interval).outputMode("append").start()
 
 
+_FEED_QUARANTINE_SCHEMA = T.StructType(list(PURCHASE_FEED_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
+
+
+def read_feed_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """Feed documents set aside as unreadable ('malformed' or 'no_orders'), with the batch that saw them."""
+    return batches.read_batches(spark, f"{target}/quarantine", _FEED_QUARANTINE_SCHEMA)
+
+
 def read_ingested_feed(spark: SparkSession, target: str) -> DataFrame:
     """All ingested feed elements written so far."""
     return batches.read_batches(spark, f"{target}/ingested", _INGESTED_SCHEMA).drop("batch_id")

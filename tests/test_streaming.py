@@ -142,6 +142,19 @@ def test_feed_ingest_exactly_once(spark, odd, workdir):
     want = element_fields(feed_elements(unique_documents(cat)), cat).select(*got.columns)
     assert _bag(got) == _bag(want)
     assert got.select("feed_id", "element_index").distinct().count() == got.count()
+    set_aside = {r["feed_id"]: r["reason"] for r in jobs.read_feed_quarantine(spark, target).collect()}
+    import json
+
+    want = {}
+    for fid, payload in pd.read_parquet(f"{odd}/purchase_feed.parquet").drop_duplicates("feed_id")[["feed_id", "payload"]].values:
+        try:
+            doc = json.loads(payload)
+        except (TypeError, ValueError):
+            want[fid] = "malformed"
+            continue
+        if not (isinstance(doc, dict) and isinstance(doc.get("PurchaseOrders"), list)):
+            want[fid] = "no_orders"
+    assert set_aside == want
 
 
 def test_running_query_picks_up_new_files(spark, odd, workdir, lines_stream):
