@@ -53,3 +53,45 @@ def latest_batch_value(df: DataFrame, keys: list[str]) -> DataFrame:
     from ledgerline.operators.versions import latest_per_key
 
     return latest_per_key(df, keys, "batch_id").drop("batch_id")
+
+
+def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows of a micro-batch log with their ``batch_id``: the newest compacted snapshot, if any,
+    plus the batches committed after it.
+
+    The snapshot's rows carry the id of the last batch folded into them, so
+    a reduction by key (a sum, or the row of the highest batch) gives the
+    same answer on this union as on the whole log.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    log = read_batches(spark, path, schema)
+    versions = sink.snapshot_versions(spark, f"{path}_compacted")
+    if not versions:
+        return log
+    snap = sink.read_snapshot(spark, f"{path}_compacted", full)
+    through = snap.agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return log
+    return snap.unionByName(log.filter(F.col("batch_id") > F.lit(through)))
+
+
+def compact_log(spark: SparkSession, path: str, schema, reduce) -> int | None:
+    """Fold a micro-batch log into a new compacted snapshot; returns the last batch id folded.
+
+    ``reduce`` maps log rows (with ``batch_id``) to one row per key without
+    it; the snapshot stores those rows tagged with the last batch id folded.
+    Batches already written are never deleted; readers simply stop reading
+    those at or below the snapshot's batch id.
+    """
+    from pyspark.sql import functions as F
+
+    rows = read_log(spark, path, schema)
+    last = rows.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    reduced = reduce(rows).withColumn("batch_id", F.lit(last).cast("bigint"))
+    sink.publish_snapshot(reduced.select(*[f.name for f in schema.fields], "batch_id"), f"{path}_compacted")
+    return last

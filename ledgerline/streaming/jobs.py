@@ -104,10 +104,18 @@ def start_order_lines_upsert(spark: SparkSession, source_folder: str, target: st
     return _writer(latest, target, write, trigger_now, interval).outputMode("update").start()
 
 
+def _latest_lines_of(log: DataFrame) -> DataFrame:
+    return latest_per_key(log, ["order_line_id"], "last_edited_when").drop("batch_id")
+
+
+def compact_current_lines(spark: SparkSession, target: str) -> int | None:
+    """Fold the logged updates into one row per order line."""
+    return batches.compact_log(spark, f"{target}/updates", ORDER_LINES_SCHEMA, _latest_lines_of)
+
+
 def read_current_lines(spark: SparkSession, target: str) -> DataFrame:
     """The current-lines table: each line's row from its latest update."""
-    log = batches.read_batches(spark, f"{target}/updates", ORDER_LINES_SCHEMA)
-    return latest_per_key(log, ["order_line_id"], "last_edited_when").drop("batch_id")
+    return _latest_lines_of(batches.read_log(spark, f"{target}/updates", ORDER_LINES_SCHEMA))
 
 
 def stream_order_lines_upsert(spark: SparkSession, source, target: str | None = None,
@@ -183,13 +191,21 @@ def start_item_daily_revenue(spark: SparkSession, source_folder: str, target: st
     return _writer(latest, target, write, trigger_now, interval).outputMode("update").start()
 
 
+def _sum_revenue(log: DataFrame) -> DataFrame:
+    return log.groupBy("stock_item_id", "order_date").agg(
+        F.sum("lines").cast("bigint").alias("lines"), F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("priced_lines").cast("bigint").alias("priced_lines"),
+    )
+
+
+def compact_item_daily_revenue(spark: SparkSession, target: str) -> int | None:
+    """Fold the logged contributions into per-(item, date) totals (see :func:`ledgerline.sinks.batches.compact_log`)."""
+    return batches.compact_log(spark, f"{target}/deltas", _REVENUE_DELTA_SCHEMA, _sum_revenue)
+
+
 def read_item_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
     """Units and revenue per (item, order date): the sum of all logged contributions."""
-    log = batches.read_batches(spark, f"{target}/deltas", _REVENUE_DELTA_SCHEMA)
-    totals = log.groupBy("stock_item_id", "order_date").agg(
-        F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),
-        F.sum("priced_lines").alias("priced_lines"),
-    )
+    totals = _sum_revenue(batches.read_log(spark, f"{target}/deltas", _REVENUE_DELTA_SCHEMA))
     return totals.filter(F.col("lines") > 0).select(
         "stock_item_id",
         "order_date",
@@ -250,10 +266,18 @@ def start_hourly_line_counts(spark: SparkSession, source_folder: str, target: st
     return _writer(events, target, write, trigger_now, interval).outputMode("append").start()
 
 
+def _sum_hour_orders(log: DataFrame) -> DataFrame:
+    return log.groupBy("hour_start", "order_id").agg(F.sum("events").cast("bigint").alias("events"))
+
+
+def compact_hourly_line_counts(spark: SparkSession, target: str) -> int | None:
+    """Fold the logged events into per-(hour, order) counts."""
+    return batches.compact_log(spark, f"{target}/events", _HOURLY_SCHEMA, _sum_hour_orders)
+
+
 def read_hourly_line_counts(spark: SparkSession, target: str) -> DataFrame:
     """Line edit events and distinct orders per hour, summed over the logged batches."""
-    log = batches.read_batches(spark, f"{target}/events", _HOURLY_SCHEMA)
-    per_order = log.groupBy("hour_start", "order_id").agg(F.sum("events").alias("events"))
+    per_order = _sum_hour_orders(batches.read_log(spark, f"{target}/events", _HOURLY_SCHEMA))
     return per_order.groupBy("hour_start").agg(
         F.sum("events").cast("bigint").alias("line_events"), F.count(F.lit(1)).alias("orders")
     )
@@ -301,10 +325,14 @@ def start_daily_delivery_counts(spark: SparkSession, source_folder: str, target:
     return _writer(counts, target, write, trigger_now, interval).outputMode("update").start()
 
 
+def compact_daily_delivery_counts(spark: SparkSession, target: str) -> int | None:
+    """Keep only the latest logged totals of each date in a compacted snapshot."""
+    return batches.compact_log(spark, f"{target}/totals", _DAILY_SCHEMA, lambda log: batches.latest_batch_value(log, ["invoice_date"]))
+
+
 def read_daily_delivery_counts(spark: SparkSession, target: str) -> DataFrame:
     """The latest logged totals of each invoice date."""
-    log = batches.read_batches(spark, f"{target}/totals", _DAILY_SCHEMA)
-    return batches.latest_batch_value(log, ["invoice_date"])
+    return batches.latest_batch_value(batches.read_log(spark, f"{target}/totals", _DAILY_SCHEMA), ["invoice_date"])
 
 
 def stream_daily_delivery_counts(spark: SparkSession, source, target: str | None = None,

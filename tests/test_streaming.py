@@ -181,3 +181,25 @@ def test_hourly_counts_with_bounded_state(spark, odd, workdir, lines_stream):
     got = {r["hour_start"]: r["line_events"] for r in jobs.read_hourly_line_counts(spark, target).collect()}
     lines = pd.read_parquet(f"{odd}/order_lines.parquet").drop_duplicates(["order_line_id", "last_edited_when"])
     assert sum(got.values()) == len(lines)
+
+
+def test_compaction_keeps_results(spark, odd, workdir, lines_stream):
+    dst, files = lines_stream
+    rev, hours, cur = (str(Path(workdir) / n) for n in ("rev", "hours", "cur"))
+    _arrive(files[:2], dst, "order_lines")
+    jobs.stream_item_daily_revenue(spark, str(dst), target=rev, max_files_per_trigger=1)
+    jobs.stream_hourly_line_counts(spark, str(dst), target=hours, max_files_per_trigger=1)
+    jobs.stream_order_lines_upsert(spark, str(dst), target=cur, max_files_per_trigger=1)
+    assert jobs.compact_item_daily_revenue(spark, rev) is not None
+    assert jobs.compact_hourly_line_counts(spark, hours) is not None
+    assert jobs.compact_current_lines(spark, cur) is not None
+    _arrive(files[2:], dst, "order_lines")
+    after_rev = _bag(jobs.stream_item_daily_revenue(spark, str(dst), target=rev, max_files_per_trigger=1))
+    after_hours = _bag(jobs.stream_hourly_line_counts(spark, str(dst), target=hours))
+    after_cur = _bag(jobs.stream_order_lines_upsert(spark, str(dst), target=cur))
+    jobs.compact_item_daily_revenue(spark, rev)
+    assert _bag(jobs.read_item_daily_revenue(spark, rev)) == after_rev
+    fresh = str(Path(workdir) / "fresh")
+    assert after_rev == _bag(jobs.stream_item_daily_revenue(spark, str(dst), target=fresh))
+    assert after_hours == _bag(jobs.stream_hourly_line_counts(spark, str(dst), target=str(Path(workdir) / "fresh_h")))
+    assert after_cur == _bag(order_lines_latest_version(spark, odd, target=str(Path(workdir) / "w")))
