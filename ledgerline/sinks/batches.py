@@ -78,7 +78,7 @@ def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
     return snap.unionByName(log.filter(F.col("batch_id") > F.lit(through)))
 
 
-def compact_log(spark: SparkSession, path: str, schema, reduce) -> int | None:
+def compact_log(spark: SparkSession, path: str, schema, reduce, partition_by: list[str] | None = None) -> int | None:
     """Fold a micro-batch log into a new compacted snapshot; returns the last batch id folded.
 
     ``reduce`` maps log rows (with ``batch_id``) to one row per key without
@@ -93,5 +93,5 @@ def compact_log(spark: SparkSession, path: str, schema, reduce) -> int | None:
     if last is None:
         return None
     reduced = reduce(rows).withColumn("batch_id", F.lit(last).cast("bigint"))
-    sink.publish_snapshot(reduced.select(*[f.name for f in schema.fields], "batch_id"), f"{path}_compacted")
+    sink.publish_snapshot(reduced.select(*[f.name for f in schema.fields], "batch_id"), f"{path}_compacted", partition_by)
     return last

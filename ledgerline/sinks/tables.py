@@ -134,7 +134,7 @@ def snapshot_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def publish_snapshot(df: DataFrame, path: str) -> int:
+def publish_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Replace the content of table ``path`` with ``df``, wholly or not at all.
 
     The rows go to a new ``version=N`` folder; it becomes the table's content
@@ -144,7 +144,10 @@ def publish_snapshot(df: DataFrame, path: str) -> int:
     spark = df.sparkSession
     versions = snapshot_versions(spark, path)
     version = (versions[-1] + 1) if versions else 1
-    df.write.mode("errorifexists").parquet(f"{path}/{_SNAPSHOT_PREFIX}{version:08d}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/{_SNAPSHOT_PREFIX}{version:08d}")
     return version
 
 

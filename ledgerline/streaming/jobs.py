@@ -174,7 +174,7 @@ def start_item_daily_revenue(spark: SparkSession, source_folder: str, target: st
     def write(df: DataFrame, batch_id: int) -> None:
         new = df.withColumn("bucket", F.pmod(F.xxhash64("order_line_id"), F.lit(LINE_BUCKETS)).cast("int"))
         touched = sorted(r[0] for r in new.select("bucket").distinct().collect())
-        log = batches.read_batches(spark, log_path, _LINE_LOG_SCHEMA)
+        log = batches.read_log(spark, log_path, _LINE_LOG_SCHEMA)
         earlier = log.filter(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id)).drop("batch_id")
         old = latest_per_key(earlier.join(new.select("order_line_id"), "order_line_id", "left_semi"), ["order_line_id"], "last_edited_when")
         signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
@@ -199,7 +199,16 @@ def _sum_revenue(log: DataFrame) -> DataFrame:
 
 
 def compact_item_daily_revenue(spark: SparkSession, target: str) -> int | None:
-    """Fold the logged contributions into per-(item, date) totals (see :func:`ledgerline.sinks.batches.compact_log`)."""
+    """Fold the logged contributions into per-(item, date) totals, and the line log into each
+    line's latest version, kept partitioned by bucket (see :func:`ledgerline.sinks.batches.compact_log`).
+
+    Safe while the stream runs: a snapshot is read only once its write has
+    committed, and until then readers use the previous one plus the log.
+    """
+    batches.compact_log(
+        spark, f"{target}/lines", _LINE_LOG_SCHEMA,
+        lambda log: latest_per_key(log, ["order_line_id"], "last_edited_when").drop("batch_id"), partition_by=["bucket"],
+    )
     return batches.compact_log(spark, f"{target}/deltas", _REVENUE_DELTA_SCHEMA, _sum_revenue)
 
 
