@@ -221,8 +221,14 @@ def overpurchased_items(spark: SparkSession, source, year: int = 2015) -> DataFr
     )
 
 
-def light_buyers(spark: SparkSession, source, name_part: str = "mug", year: int = 2016, max_qty: int = 10) -> DataFrame:
-    """Customers who bought at most ``max_qty`` units of items named like ``name_part`` in ``year``."""
+def light_buyers(spark: SparkSession, source, name_part: str = "mug", year: int = 2016, max_qty: int = 10,
+                 include_non_buyers: bool = False) -> DataFrame:
+    """Customers who bought at most ``max_qty`` units of items named like ``name_part`` in ``year``.
+
+    By default only customers with at least one such line count; with
+    ``include_non_buyers=True`` every customer not above the limit is listed
+    (an anti join to the heavier buyers), including those who bought none.
+    """
     cat = catalog(spark, source)
     items = cat.dim(
         cat.table("stock_items").filter(text.contains_ignore_case("stock_item_name", name_part)).select("stock_item_id"),
@@ -232,11 +238,14 @@ def light_buyers(spark: SparkSession, source, name_part: str = "mug", year: int
     lines = current_order_lines(cat, "order_id", "stock_item_id", "quantity").join(items, "stock_item_id", "left_semi")
     per_order = lines.groupBy("order_id").agg(F.sum("quantity").alias("qty"))
     per_customer = per_order.join(orders, "order_id").groupBy("customer_id").agg(F.sum("qty").alias("qty"))
-    light = per_customer.filter(F.col("qty") <= max_qty).select("customer_id")
     cust = cat.table("customer_accounts").select("customer_id", "customer_name", "phone_number", "primary_contact_person_id")
     people = cat.table("people").select(F.col("person_id").alias("primary_contact_person_id"), F.col("full_name").alias("primary_contact_name"))
+    if include_non_buyers:
+        chosen = cust.join(per_customer.filter(F.col("qty") > max_qty).select("customer_id"), "customer_id", "left_anti")
+    else:
+        chosen = cust.join(per_customer.filter(F.col("qty") <= max_qty).select("customer_id"), "customer_id", "left_semi")
     return (
-        cust.join(light, "customer_id", "left_semi")
+        chosen
         .join(people, "primary_contact_person_id")
         .select("customer_id", "customer_name", "phone_number", "primary_contact_name")
     )

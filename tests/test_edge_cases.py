@@ -112,3 +112,9 @@ def test_window_reload_edges(spark, workdir):
     )
     got = sorted(tuple(r) for r in loads.order_window_reload(spark, {"sales_orders": orders}, "2014-07-01", target=f"{workdir}/w").collect())
     assert got == [(2, dt.datetime(2014, 7, 1), 2, 10), (3, dt.datetime(2014, 7, 8), 1, 11), (5, dt.datetime(2014, 7, 1), 2, 12)]
+
+
+def test_light_buyers_including_non_buyers(spark, sf001):
+    default = {r["customer_id"] for r in reports.light_buyers(spark, sf001).collect()}
+    wider = {r["customer_id"] for r in reports.light_buyers(spark, sf001, include_non_buyers=True).collect()}
+    assert default <= wider and len(wider) > len(default)
