@@ -109,18 +109,25 @@ def daily_order_load(spark: SparkSession, source, dates_to_load=DEFAULT_LOAD_DAT
     return read_orders(spark, target)
 
 
-def order_window_reload(spark: SparkSession, source, d="2014-07-01", days: int = 7, target: str | None = None) -> DataFrame:
+def order_window_reload(spark: SparkSession, source, d="2014-07-01", days: int = 7, target: str | None = None,
+                        keep_later: bool = False) -> DataFrame:
     """Replace the orders target with the orders dated ``d`` to ``d + days`` inclusive.
 
     The new content is written as a new version of the table and becomes
     current only once its write has committed; a failed reload leaves the
-    previous content current.
+    previous content current.  With ``keep_later=True`` rows already in the
+    target dated after the window are carried into the new version.
     """
     cat = catalog(spark, source)
     target = target or sink.work_location(spark, "order_window_reload")
     start = dates.as_date(d)
     end = start + dt.timedelta(days=days)
     rows = orders_rows(cat, F.col("order_date").between(F.lit(start), F.lit(end))).drop(_PARTITION)
+    if keep_later:
+        later = sink.read_snapshot(spark, target, ORDERS_SCHEMA).filter(
+            F.col("order_date") >= F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time()))
+        )
+        rows = rows.unionByName(later)
     sink.publish_snapshot(rows, target)
     return sink.read_snapshot(spark, target, ORDERS_SCHEMA)
 

@@ -119,3 +119,11 @@ def test_discount_divisor(spark, sf001):
     hundredth = {r[0]: r[1] for r in reports.discount_loss(spark, sf001, divisor=100).collect()}
     assert tenth.keys() == hundredth.keys()
     assert all(abs(tenth[k] - 10 * hundredth[k]) < 1e-9 * max(1.0, abs(tenth[k])) for k in tenth if tenth[k] is not None)
+
+
+def test_window_reload_can_keep_later_rows(spark, sf001, workdir):
+    target = str(Path(workdir) / "k")
+    later = _bag(loads.order_window_reload(spark, sf001, "2015-03-02", target=target))
+    first = _bag(loads.order_window_reload(spark, sf001, "2014-07-01", target=str(Path(workdir) / "alone")))
+    both = _bag(loads.order_window_reload(spark, sf001, "2014-07-01", target=target, keep_later=True))
+    assert sorted(first + later, key=lambda t: tuple(str(x) for x in t)) == sorted(both, key=lambda t: tuple(str(x) for x in t))
