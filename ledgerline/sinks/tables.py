@@ -142,8 +142,10 @@ def publish_snapshot(df: DataFrame, path: str, partition_by: list[str] | None =
     storage for audit or rollback.
     """
     spark = df.sparkSession
-    versions = snapshot_versions(spark, path)
-    version = (versions[-1] + 1) if versions else 1
+    # Number past every version folder, complete or not: a failed write leaves
+    # an incomplete folder behind that must not be reused.
+    taken = [int(n[len(_SNAPSHOT_PREFIX):]) for n in child_dirs(spark, path) if n.startswith(_SNAPSHOT_PREFIX)]
+    version = max(taken, default=0) + 1
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

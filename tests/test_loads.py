@@ -127,3 +127,16 @@ def test_window_reload_can_keep_later_rows(spark, sf001, workdir):
     first = _bag(loads.order_window_reload(spark, sf001, "2014-07-01", target=str(Path(workdir) / "alone")))
     both = _bag(loads.order_window_reload(spark, sf001, "2014-07-01", target=target, keep_later=True))
     assert sorted(first + later, key=lambda t: tuple(str(x) for x in t)) == sorted(both, key=lambda t: tuple(str(x) for x in t))
+
+
+def test_failed_rebuild_keeps_previous_snapshot(spark, sf001, workdir):
+    target = str(Path(workdir) / "snap")
+    first = _bag(loads.stock_item_snapshot(spark, sf001, target=target))
+    rows = loads.stock_item_snapshot_rows(spark, sf001)
+    broken = rows.withColumn("shelf_life", F.when(F.col("stock_item_id") > 0, F.raise_error(F.lit("boom"))).cast("int"))
+    with pytest.raises(Exception):
+        sink.publish_snapshot(broken, target)
+    assert sink.snapshot_versions(spark, target) == [1]
+    assert _bag(sink.read_snapshot(spark, target, rows.schema)) == first
+    again = _bag(loads.stock_item_snapshot(spark, sf001, target=target))
+    assert again == first and sink.snapshot_versions(spark, target)[-1] > 1
