@@ -29,6 +29,17 @@ def _as_of(value) -> F.Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def _append_new(spark: SparkSession, rows: DataFrame, target: str, key: str) -> None:
+    """Append the rows whose ``key`` the target lacks.
+
+    Keys are numbered deterministically from the inputs, so running an
+    ingestion again over the same inputs appends nothing.
+    """
+    sink.ensure_table(spark, target)
+    present = sink.read_table(spark, target, rows.schema).select(key)
+    sink.append(rows.join(present, key, "left_anti"), target)
+
+
 def unique_documents(cat) -> DataFrame:
     """Feed rows once per ``feed_id`` (rows repeating a feed id are copies)."""
     return cat.table("purchase_feed").dropDuplicates(["feed_id"])
@@ -102,7 +113,7 @@ def ingest_purchase_orders(spark: SparkSession, source, as_of=DEFAULT_AS_OF, tar
     if target is False:
         return rows
     target = target or sink.work_location(spark, "ingest_purchase_orders")
-    sink.append(rows, target)
+    _append_new(spark, rows, target, "purchase_order_id")
     return sink.read_table(spark, target, rows.schema).filter(F.col("purchase_order_id") > F.lit(top))
 
 
@@ -160,7 +171,7 @@ def ingest_stock_items(spark: SparkSession, source, as_of=DEFAULT_AS_OF, target:
     if target is False:
         return rows
     target = target or sink.work_location(spark, "ingest_stock_items")
-    sink.append(rows, target)
+    _append_new(spark, rows, target, "stock_item_id")
     return sink.read_table(spark, target, rows.schema).filter(F.col("stock_item_id") > F.lit(top))
 
 

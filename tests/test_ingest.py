@@ -149,3 +149,11 @@ def test_feed_dedup_counts(spark, odd):
     feed = pd.read_parquet(f"{odd}/purchase_feed.parquet")
     assert out.count() == feed.payload.nunique()
     assert out.agg({"copies": "sum"}).first()[0] == feed.drop_duplicates("feed_id").shape[0]
+
+
+def test_ingestion_rerun_appends_nothing(spark, sf001, workdir):
+    po, si = f"{workdir}/po", f"{workdir}/si"
+    a = ingest.ingest_purchase_orders(spark, sf001, target=po).count()
+    b = ingest.ingest_stock_items(spark, sf001, target=si).count()
+    assert ingest.ingest_purchase_orders(spark, sf001, target=po).count() == a > 0
+    assert ingest.ingest_stock_items(spark, sf001, target=si).count() == b > 0
