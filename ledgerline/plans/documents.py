@@ -113,16 +113,18 @@ def delivery_log_quarantine(spark: SparkSession, source, target: str | None = No
     """Invoices whose delivery log cannot be read, each with the first failing check.
 
     The invoices are written once to ``target`` (a fresh work folder when not
-    given), partitioned into ``outcome=clean`` and ``outcome=quarantine``
-    (with the reason), so the logs are parsed in a single pass for both
-    outputs; the quarantine listing is read back from the written table.
+    given) as a new version, partitioned into ``outcome=clean`` and
+    ``outcome=quarantine`` (with the reason), so the logs are parsed in a
+    single pass for both outputs; the quarantine listing is read back from
+    the written version.
     Invoices without a log are clean: there is nothing to read.
     """
     target = target or sink.work_location(spark, "delivery_log_quarantine")
     checked = delivery_log_reasons(spark, source)
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    checked.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(target)
-    written = spark.read.parquet(target)
+    split = checked.withColumn("outcome", outcome)
+    sink.publish_snapshot(split, target, partition_by=["outcome"])
+    written = sink.read_snapshot(spark, target, split.schema)
     return written.filter(F.col("outcome") == "quarantine").select("invoice_id", "reason")
 
 

@@ -247,10 +247,10 @@ def purchase_feed_quarantine(spark: SparkSession, source, target: str | None = N
     reasons = feed_check_reasons(spark, source)
     cat = catalog(spark, source)
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    unique_documents(cat).join(reasons, "feed_id").withColumn("outcome", outcome).write.mode("errorifexists").partitionBy(
-        "outcome"
-    ).parquet(target)
-    return spark.read.parquet(target).filter(F.col("outcome") == "quarantine").select("feed_id", "reason")
+    split = unique_documents(cat).join(reasons, "feed_id").withColumn("outcome", outcome)
+    sink.publish_snapshot(split, target, partition_by=["outcome"])
+    written = sink.read_snapshot(spark, target, split.schema)
+    return written.filter(F.col("outcome") == "quarantine").select("feed_id", "reason")
 
 
 def clean_feed(spark: SparkSession, source) -> DataFrame:

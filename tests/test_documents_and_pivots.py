@@ -137,9 +137,11 @@ def test_delivery_log_quarantine_matches_python(spark, odd, workdir):
         if reason:
             want[iid] = reason
     assert got == want
-    written = spark.read.parquet(target)
+    written = spark.read.parquet(f"{target}/version=00000001")
     clean = written.filter("outcome = 'clean'").count()
     assert clean + len(got) == len(inv)
+    again = {r["invoice_id"]: r["reason"] for r in documents.delivery_log_quarantine(spark, odd, target=target).collect()}
+    assert again == got
 
 
 def test_delivery_events_shred_positions(spark, odd):
