@@ -167,7 +167,7 @@ def customer_rfm_segments(spark: SparkSession, source, as_of="2016-05-31") -> Da
     )
 
 
-def contact_company_components(spark: SparkSession, source, max_rounds: int = 200) -> DataFrame:
+def contact_company_components(spark: SparkSession, source) -> DataFrame:
     """Customers and suppliers grouped into components linked by shared contact persons.
 
     Two contacts of one company are linked; components of that person graph
@@ -195,7 +195,7 @@ def contact_company_components(spark: SparkSession, source, max_rounds: int = 20
     )
     persons = contacts.select(F.col("person_id").alias("u"), F.col("person_id").alias("v"))
     pairs = links.filter(F.col("p1").isNotNull() & F.col("p2").isNotNull()).select(F.col("p1").alias("u"), F.col("p2").alias("v"))
-    labels = connected_components(pairs.unionByName(persons), max_rounds).select(
+    labels = connected_components(pairs.unionByName(persons)).select(
         F.col("node").alias("person_id"), F.col("component").alias("component_id")
     )
     company_label = contacts.join(labels, "person_id").groupBy("kind", "company_id").agg(F.min("component_id").alias("component_id"))
