@@ -48,6 +48,7 @@ class Vocabulary:
     shared: int  # classes for all other endings
     tokens: int = 0
     distinct: int = 0
+    known_classes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))  # of the most frequent tokens
     class_tokens: np.ndarray = field(default_factory=lambda: np.zeros(0))
     class_distinct: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
@@ -100,7 +101,7 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(of_partition, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit_vocabulary(counts: DataFrame, known: int = 100_000, singles: int = 40, endings: int = 48, shared: int = 8) -> Vocabulary:
+def fit_vocabulary(counts: DataFrame, known: int = 100_000, singles: int = 24, endings: int = 36, shared: int = 4) -> Vocabulary:
     """The most frequent words and endings, and the totals of all classes over the whole table of counts."""
     top = [(bytes(r["word"]), r["n"]) for r in counts.filter(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(known).collect()]
     ends = counts.filter(F.length("word") == 0).agg(F.sum("n")).first()[0] or 0
@@ -110,6 +111,7 @@ def fit_vocabulary(counts: DataFrame, known: int = 100_000, singles: int = 40, e
     rest = counts.filter(~F.col("word").isin(words[:singles]))
     frequent = [bytes(r["ending"]) for r in rest.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ending").limit(endings).collect()]
     out = Vocabulary({w: i for i, w in enumerate(words)}, np.array([ends, *(n for _, n in top)], np.int64), singles, {e: singles + i for i, e in enumerate(frequent)}, shared)
+    out.known_classes = np.array([out.class_of(w) for w in words], np.int64)
     table = counts.sparkSession.sparkContext.broadcast(out)
 
     @F.arrow_udf("int")
@@ -139,8 +141,8 @@ def encode(documents: list[list[bytes]], table: Vocabulary, buckets: int) -> Enc
     lengths = np.array([len(d) for d in documents])
     words = [w for d in documents for w in d]
     numbers = np.fromiter(map(table.number.get, words, repeat(-1)), np.int64, len(words))
-    classes = numbers.copy()
-    formed = np.flatnonzero((numbers < 0) | (numbers >= table.singles))
+    classes = table.known_classes[numbers]
+    formed = np.flatnonzero(numbers < 0)
     classes[formed] = np.fromiter((table.class_of(words[i]) for i in formed), np.int64, len(formed))
     seen = np.where(numbers < 0, len(table.number) + 1 + classes, numbers + 1)  # 0: before the text
     place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -160,34 +162,34 @@ def class_logits(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) ->
     return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
 
-def update(weights: np.ndarray, pace: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float) -> None:
-    """One gradient step on the likelihood of ``classes``; each feature slows down by the gradients it has seen."""
+def update(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float) -> None:
+    """One gradient step on the likelihood of ``classes``; a feature slows down as it is seen more often."""
     slope = np.exp(class_logits(weights, bias, features))
     slope[np.arange(len(classes)), classes] -= 1
-    flat = features.ravel()
-    order = flat.argsort(kind="stable")
-    used, begins = np.unique(flat[order], return_index=True)
-    total = np.add.reduceat(slope[order // features.shape[1]], begins, axis=0)
-    pace[used] += (total**2).mean(1)
-    weights[used] -= rate * total / np.sqrt(pace[used] + 1e-3)[:, None]
+    flat, columns = weights.reshape(-1), np.arange(weights.shape[1])
+    for k in range(features.shape[1]):
+        feature = features[:, k]
+        seen += np.bincount(feature, minlength=len(seen))
+        pace = (-rate / np.sqrt(seen[feature] + 1)).astype(np.float32)
+        np.add.at(flat, (feature[:, None] * len(columns) + columns).reshape(-1), (slope * pace[:, None]).reshape(-1))
 
 
 def prior(table: Vocabulary) -> np.ndarray:
     return np.log((table.class_tokens + 1) / (table.class_tokens + 1).sum()).astype(np.float32)
 
 
-def train(texts: DataFrame, table, buckets: int = 8192, rate: float = 0.05) -> np.ndarray:
+def train(texts: DataFrame, table, buckets: int = 8192, rate: float = 0.4) -> np.ndarray:
     """Feature weights after one pass over the binary column ``text``; ``table`` is the broadcast vocabulary."""
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = table.value
-        weights, pace = np.zeros((buckets, known.classes), np.float32), np.zeros(buckets, np.float32)
+        weights, often = np.zeros((buckets, known.classes), np.float32), np.zeros(buckets)
         bias, seen = prior(known), 0
         for batch in batches:
             for _, documents in _shards(batch.column(0)):
                 data = encode(documents, known, buckets)
                 for at in range(0, len(data.classes), STEP_TOKENS):
-                    update(weights, pace, bias, data.features[at : at + STEP_TOKENS], data.classes[at : at + STEP_TOKENS], rate)
+                    update(weights, often, bias, data.features[at : at + STEP_TOKENS], data.classes[at : at + STEP_TOKENS], rate)
                 seen += len(data.classes)
         if seen:
             blocks = [b.tobytes() for b in np.array_split(weights * np.float32(seen), PARTS)]

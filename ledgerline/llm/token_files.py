@@ -10,23 +10,28 @@ from the files' token totals, one number per file.
 
 from __future__ import annotations
 
+import json
 import os
+import string
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: White space that no token spans and no normalisation crosses.
-_BREAKS = str.maketrans("\t\n\r", "   ")
 #: Encoded words kept by a Python worker before it starts over, so that frequent words are encoded once.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 500_000
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins characters across white space, remembering words."""
+    """Encodes texts with a tokenizer that never joins characters across white space, remembering words.
+
+    Trailing punctuation is a piece of its own to such tokenizers, so a new word is encoded without it; and where the
+    vocabulary marks the ends of words, many new words are encoded in one go and told apart by those marks.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
@@ -34,18 +39,54 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[n for token, n in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        words = text.translate(_BREAKS).split(" ")
+        # No token spans this white space, and no normalisation crosses it.
+        words = text.replace("\t", " ").replace("\n", " ").replace("\r", " ").split(" ")
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        known = self.known
+        new = {w: _split_end(w) for w in dict.fromkeys(words) if w not in known}
+        if new:
+            self._learn([p for p in dict.fromkeys(p for parts in new.values() for p in parts) if p not in known])
+            for word, parts in new.items():
+                known[word] = b"".join(map(known.__getitem__, parts))
+        return b"".join(map(known.__getitem__, words))
+
+    def _learn(self, pieces: list[str]) -> None:
+        plain = [p for p in pieces if p.isalpha()]
+        for at in range(0, len(plain), 1000):
+            part = plain[at : at + 1000]
+            ids = np.array(self._ids([" ".join(part)])[0], "<u4")
+            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            if len(ends) == len(part):
+                raw = ids.tobytes()
+                self.known.update(zip(part, (raw[a:b] for a, b in zip([0, *ends], ends))))
+        rest = [p for p in pieces if p not in self.known]
+        self.known.update(zip(rest, (np.array(ids, "<u4").tobytes() for ids in self._ids(rest))))
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _split_end(word: str) -> tuple[str, ...]:
+    """A word without its trailing punctuation, and that punctuation, where the two are encoded apart."""
+    stem = word.rstrip(string.punctuation)
+    if not stem or not stem[-1].isalpha() or "<|" in word:  # a special token is one piece
+        return (word,)
+    end = word[len(stem) :]
+    return (stem, end) if end else (stem,)
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return WordEncoder(tokenizer_json)
 
 
 def write_token_files(
@@ -72,7 +113,7 @@ def write_token_files(
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, start, end = WordEncoder(shared.value), 0, np.array([end_id], "<u4").tobytes()
+        encoder, start, end = _encoder(shared.value), 0, np.array([end_id], "<u4").tobytes()
         file = TaskContext.get().partitionId()
         for batch in batches:
             begin, size = 0, 0
