@@ -16,8 +16,16 @@ def _c(col) -> Column:
 
 
 def parse(col) -> Column:
-    """Variant of the JSON text, NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(_c(col))
+    """Variant of the JSON text, NULL when the text is NULL or not valid JSON.
+
+    The parser stops at the end of the first value.  Text that also parses
+    as the only element of an array and as the value of a member has nothing
+    after that value.
+    """
+    value = _c(col)
+    element = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))), "$", "array<variant>")
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
+    return F.when((F.size(element) == 1) & member.isNotNull(), F.try_parse_json(value))
 
 
 def kind(doc: Column, path: str) -> Column:

@@ -33,12 +33,11 @@ def assign_consecutive_keys(
     No window ever sees more than one partition's rows, so the work spreads
     over the cluster, and the keys are the same however the input is split.
     """
-    # An explicit count (by default the session's shuffle partition setting) also keeps
-    # adaptive execution from regrouping the ranges between the two uses below.
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     ids = F.monotonically_increasing_id()
-    local = ordered.withColumn("__ck_mid", ids).select(
+    # Both uses below must see the same cuts between ranges, so the numbered rows are written once.
+    local = ordered.withColumn("__ck_mid", ids).checkpoint().select(
         "*",
         F.shiftright(F.col("__ck_mid"), _PARTITION_SHIFT).alias("__ck_part"),
     ).withColumn("__ck_pos", F.col("__ck_mid") - F.shiftleft(F.col("__ck_part"), _PARTITION_SHIFT))

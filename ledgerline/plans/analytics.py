@@ -54,8 +54,8 @@ def order_lines_merge(spark: SparkSession, source, target: str | None = None) ->
     Increments are the extract's rows grouped by calendar day of
     ``last_edited_when``.  They are kept as an upsert log under
     ``<target>/increments`` (partitioned by month, each row tagged with its
-    increment day); an increment already in the log is not applied again,
-    and all new increments are written in a single job.  The current table is the log
+    increment day); a version of a line already in the log is not logged again,
+    and all new rows are written in a single job.  The current table is the log
     reduced to the latest edit per ``order_line_id`` -- the result of
     applying the increments in day order, and equally of applying them in
     any order or more than once -- and is published as a new version of
@@ -69,12 +69,11 @@ def order_lines_merge(spark: SparkSession, source, target: str | None = None) ->
         lines.schema.fields + [T.StructField("increment_day", T.DateType()), T.StructField("increment_month", T.DateType())]
     )
     sink.ensure_table(spark, log)
-    applied = [r[0] for r in sink.read_table(spark, log, log_schema).select("increment_day").distinct().collect()]
+    applied = sink.read_table(spark, log, log_schema).select("order_line_id", "last_edited_when")
     increments = lines.withColumn("increment_day", F.to_date("last_edited_when")).withColumn(
         "increment_month", F.trunc("increment_day", "month")
     )
-    if applied:
-        increments = increments.filter(~F.col("increment_day").isin(applied))
+    increments = increments.join(applied, ["order_line_id", "last_edited_when"], "left_anti").select(*log_schema.names)
     increments = increments.repartitionByRange("increment_month", "order_line_id")
     sink.append(increments, log, partition_by=["increment_month"])
     logged = sink.read_table(spark, log, log_schema).drop("increment_day", "increment_month")

@@ -117,11 +117,11 @@ def delivery_log_quarantine(spark: SparkSession, source, target: str | None = No
     ``outcome=quarantine`` (with the reason), so the logs are parsed in a
     single pass for both outputs; the quarantine listing is read back from
     the written version.
-    Invoices without a log are clean: there is nothing to read.
+    Invoices without a log are in neither output (``outcome=no_log``).
     """
     target = target or sink.work_location(spark, "delivery_log_quarantine")
     checked = delivery_log_reasons(spark, source)
-    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    outcome = F.when(F.col("returned_delivery_data").isNull(), "no_log").when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     split = checked.withColumn("outcome", outcome)
     sink.publish_snapshot(split, target, partition_by=["outcome"])
     written = sink.read_snapshot(spark, target, split.schema)

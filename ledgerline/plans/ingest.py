@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions import json as js
 from ledgerline.functions import text
@@ -22,6 +23,7 @@ from ledgerline.sinks import tables as sink
 from ledgerline.sources.catalog import catalog
 
 DEFAULT_AS_OF = "2016-06-01 00:00:00"
+ORIGIN = ("feed_id", "element_index")
 
 def _as_of(value) -> F.Column:
     if isinstance(value, dt.datetime):
@@ -29,15 +31,31 @@ def _as_of(value) -> F.Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, target: str, key: str) -> None:
-    """Append the rows whose ``key`` the target lacks.
+def _stored(spark: SparkSession, target: str, schema) -> DataFrame:
+    """The target's rows with the feed element each was made from (null for rows of another origin)."""
+    sink.ensure_table(spark, target)
+    fields = [f for f in schema.fields if f.name not in ORIGIN] + [schema[c] for c in ORIGIN]
+    return sink.read_table(spark, target, T.StructType(fields))
+
+
+def _unseen(elements: DataFrame, spark: SparkSession, target, key: str, top: int) -> tuple[DataFrame, int]:
+    """The elements the target holds no row of, and the largest ``key`` in use.
 
-    Keys are numbered deterministically from the inputs, so running an
-    ingestion again over the same inputs appends nothing.
+    A target's files keep the feed id and position of each ingested element,
+    so a rerun adds nothing and later deliveries are added whole.
     """
-    sink.ensure_table(spark, target)
-    present = sink.read_table(spark, target, rows.schema).select(key)
-    sink.append(rows.join(present, key, "left_anti"), target)
+    if not target:
+        return elements, top
+    schema = T.StructType([T.StructField(key, T.LongType()), *(elements.schema[c] for c in ORIGIN)])
+    stored = _stored(spark, target, schema)
+    top = max(top, stored.agg(F.max(key)).first()[0] or 0)
+    return elements.join(stored.select(*ORIGIN), list(ORIGIN), "left_anti"), top
+
+
+def _append(rows: DataFrame, spark: SparkSession, target: str) -> DataFrame:
+    """Append ``rows`` to the target and return all its ingested rows."""
+    sink.append(rows, target)
+    return _stored(spark, target, rows.schema).filter(F.col(ORIGIN[0]).isNotNull()).drop(*ORIGIN)
 
 
 def unique_documents(cat) -> DataFrame:
@@ -81,7 +99,7 @@ def ingest_purchase_orders(spark: SparkSession, source, as_of=DEFAULT_AS_OF, tar
     """New purchase order rows, one per element of the feed's PurchaseOrders arrays.
 
     Elements are numbered by (received_at, feed_id, position) and keyed
-    above the largest existing purchase order id.  The supplier's primary
+    above the largest purchase order id of the existing table and the target.  The supplier's primary
     contact and its lowest existing editor id are looked up.  With
     ``target``, the rows are appended to that purchase orders table and read
     back from it (a fresh work folder when not given; ``target=False``
@@ -90,8 +108,11 @@ def ingest_purchase_orders(spark: SparkSession, source, as_of=DEFAULT_AS_OF, tar
     cat = catalog(spark, source)
     existing = cat.table("purchase_orders")
     top = existing.agg(F.max("purchase_order_id")).first()[0] or 0
-    fields = element_fields(feed_elements(unique_documents(cat)), cat)
-    numbered = assign_consecutive_keys(fields, ["received_at", "feed_id", "element_index"], top, key="purchase_order_id")
+    if target is None:
+        target = sink.work_location(spark, "ingest_purchase_orders")
+    elements, start = _unseen(feed_elements(unique_documents(cat)), spark, target, "purchase_order_id", top)
+    fields = element_fields(elements, cat)
+    numbered = assign_consecutive_keys(fields, ["received_at", "feed_id", "element_index"], start, key="purchase_order_id")
     suppliers = cat.dim(
         cat.table("supplier_accounts").select("supplier_id", F.col("primary_contact_person_id").alias("contact_person_id")),
         "supplier_accounts",
@@ -108,13 +129,10 @@ def ingest_purchase_orders(spark: SparkSession, source, as_of=DEFAULT_AS_OF, tar
             F.lit(None).cast("string").alias("internal_comments"),
             "last_edited_by",
             _as_of(as_of).alias("last_edited_when"),
+            *ORIGIN,
         )
     )
-    if target is False:
-        return rows
-    target = target or sink.work_location(spark, "ingest_purchase_orders")
-    _append_new(spark, rows, target, "purchase_order_id")
-    return sink.read_table(spark, target, rows.schema).filter(F.col("purchase_order_id") > F.lit(top))
+    return _append(rows, spark, target) if target else rows.drop(*ORIGIN)
 
 
 def ingest_stock_items(spark: SparkSession, source, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
@@ -132,8 +150,11 @@ def ingest_stock_items(spark: SparkSession, source, as_of=DEFAULT_AS_OF, target:
     doc = js.parse("payload")
     first = unique_documents(cat).select(
         "feed_id", "received_at", F.try_element_at(js.get(doc, "$.PurchaseOrders", "array<variant>"), F.lit(1)).alias("e")
-    ).filter(F.col("e").isNotNull())
-    numbered = assign_consecutive_keys(first, ["received_at", "feed_id"], top, key="stock_item_id")
+    ).filter(F.col("e").isNotNull()).withColumn("element_index", F.lit(0))
+    if target is None:
+        target = sink.work_location(spark, "ingest_stock_items")
+    elements, start = _unseen(first, spark, target, "stock_item_id", top)
+    numbered = assign_consecutive_keys(elements, ["received_at", "feed_id"], start, key="stock_item_id")
     e = F.col("e")
     outer_kind = js.kind(e, "$.OuterPackageId[0]")
     first_outer = F.when(
@@ -167,12 +188,9 @@ def ingest_stock_items(spark: SparkSession, source, as_of=DEFAULT_AS_OF, target:
         F.lit(7).cast("bigint").alias("last_edited_by"),
         _as_of(as_of).alias("valid_from"),
         F.lit(valid_to).cast("timestamp_ntz").alias("valid_to"),
+        *ORIGIN,
     )
-    if target is False:
-        return rows
-    target = target or sink.work_location(spark, "ingest_stock_items")
-    _append_new(spark, rows, target, "stock_item_id")
-    return sink.read_table(spark, target, rows.schema).filter(F.col("stock_item_id") > F.lit(top))
+    return _append(rows, spark, target) if target else rows.drop(*ORIGIN)
 
 
 # Digits with an optional decimal part: the only accepted form of a unit price.

@@ -1,15 +1,11 @@
 """Repeatable, date-based loads of an orders target and a stock item snapshot.
 
-The orders target is a Parquet table partitioned by month (``load_month``).
-Loading a date appends that date's rows in one Spark job: either the job
-commits and the rows appear, or nothing changes.  A date already present in
-the target (found with a read pruned to its month partition and to the date
-column) is skipped, so reruns and repeated dates are harmless and an
-interrupted backfill resumes where it stopped.
-
-Replacing tables (the window reload, the stock item snapshot) writes a new
-version next to the old one and switches readers to it only after the write
-has committed; old versions are never deleted by these jobs.
+All order loads share one target.  Each load writes a folder of its own that
+counts only once its write has committed, so a date's rows appear wholly or
+not at all, and an interrupted load is simply done again.  A date the target
+already holds is skipped, so reruns and repeated dates are harmless.  A
+reload writes a new generation of the table, which replaces the old one when
+it has committed; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -25,7 +21,6 @@ from ledgerline.sinks import tables as sink
 from ledgerline.sources.catalog import catalog
 
 ORDERS_SCHEMA = "order_id bigint, order_date timestamp_ntz, order_total int, customer_id bigint"
-_PARTITION = "load_month"
 DEFAULT_LOAD_DATES = ("2014-07-01", "2015-03-02", "2014-07-01")
 
 
@@ -45,31 +40,19 @@ def orders_rows(cat, condition) -> DataFrame:
         F.col("order_date").cast("timestamp_ntz").alias("order_date"),
         "order_total",
         "customer_id",
-        F.trunc("order_date", "month").alias(_PARTITION),
     )
-    # Range-partition by month and order so each month folder gets few files,
-    # while a very busy month is still split over several tasks.
-    return rows.repartitionByRange(_PARTITION, "order_id")
+    # Sorted by date, so that a reader of few dates skips most row groups.
+    return rows.repartitionByRange("order_date", "order_id").sortWithinPartitions("order_date")
 
 
 def read_orders(spark: SparkSession, target: str) -> DataFrame:
     """The orders target as stored (empty, with its schema, before the first load)."""
-    return _read_partitioned(spark, target).drop(_PARTITION)
+    return sink.read_loads(spark, target, ORDERS_SCHEMA)
 
 
-def _read_partitioned(spark: SparkSession, target: str) -> DataFrame:
-    return sink.read_table(spark, target, f"{ORDERS_SCHEMA}, {_PARTITION} date")
-
-
-def loaded_dates(spark: SparkSession, target: str, months=None) -> set[dt.date]:
-    """Order dates present in the orders target (optionally only within ``months``).
-
-    Reads only the order date column, and only the month partitions asked for.
-    """
-    rows = _read_partitioned(spark, target)
-    if months is not None:
-        rows = rows.filter(F.col(_PARTITION).isin(sorted(months)))
-    return {r[0].date() for r in rows.select("order_date").distinct().collect()}
+def loaded_dates(spark: SparkSession, target: str) -> set[dt.date]:
+    """Order dates present in the orders target, read from the date column alone."""
+    return {r[0].date() for r in read_orders(spark, target).select("order_date").distinct().collect()}
 
 
 class DateAlreadyLoaded(ValueError):
@@ -85,13 +68,12 @@ def load_order_date(spark: SparkSession, source, target: str, day, on_existing:
     """
     cat = catalog(spark, source)
     d = dates.as_date(day)
-    sink.ensure_table(spark, target)
-    if d in loaded_dates(spark, target, months=[d.replace(day=1)]):
+    if not read_orders(spark, target).filter(F.col("order_date") == F.lit(d).cast("timestamp_ntz")).isEmpty():
         if on_existing == "error":
             raise DateAlreadyLoaded(f"orders of {d} are already in {target}")
         return False
     rows = orders_rows(cat, F.col("order_date") == F.lit(d))
-    sink.append(rows, target, partition_by=[_PARTITION])
+    sink.write_load(rows, target)
     return True
 
 
@@ -103,7 +85,6 @@ def daily_order_load(spark: SparkSession, source, dates_to_load=DEFAULT_LOAD_DAT
     date once (or, with ``on_existing='error'``, the repeat raises).
     """
     target = target or sink.work_location(spark, "daily_order_load")
-    sink.ensure_table(spark, target)
     for day in dates_to_load:
         load_order_date(spark, source, target, day, on_existing)
     return read_orders(spark, target)
@@ -122,42 +103,45 @@ def order_window_reload(spark: SparkSession, source, d="2014-07-01", days: int =
     target = target or sink.work_location(spark, "order_window_reload")
     start = dates.as_date(d)
     end = start + dt.timedelta(days=days)
-    rows = orders_rows(cat, F.col("order_date").between(F.lit(start), F.lit(end))).drop(_PARTITION)
+    rows = orders_rows(cat, F.col("order_date").between(F.lit(start), F.lit(end)))
     if keep_later:
-        later = sink.read_snapshot(spark, target, ORDERS_SCHEMA).filter(
+        later = read_orders(spark, target).filter(
             F.col("order_date") >= F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time()))
         )
         rows = rows.unionByName(later)
-    sink.publish_snapshot(rows, target)
-    return sink.read_snapshot(spark, target, ORDERS_SCHEMA)
+    sink.write_load(rows, target, replace=True)
+    return read_orders(spark, target)
 
 
-def order_load_backfill(spark: SparkSession, source, target: str | None = None, chunk_months: int = 12,
-                        max_chunks: int | None = None) -> DataFrame:
-    """Load every order date of the sales orders into the orders target, a chunk of months at a time.
+DEFAULT_CALLS = (
+    ("load", "2014-07-01"), ("reload", "2015-03-02"), ("load", "2015-03-04"), ("load", "2015-03-12"), ("load", "2014-07-01"), ("load", "2015-03-12"),
+)
 
-    Each chunk of ``chunk_months`` calendar months is one append job holding
-    only its dates not yet in the target, so a stopped backfill resumes
-    without loading a date twice.  ``max_chunks`` stops after that many
-    chunks with work (for spreading a long backfill over several runs).  The list of distinct order dates is
-    fetched to the driver; it has one entry per calendar day of the data.
+
+def shared_orders_target(spark: SparkSession, source, calls=DEFAULT_CALLS, target: str | None = None) -> DataFrame:
+    """Run daily loads and window reloads in turn on one orders target; return the target."""
+    target = target or sink.work_location(spark, "shared_orders_target")
+    for kind, day in calls:
+        if kind == "reload":
+            order_window_reload(spark, source, day, target=target)
+        else:
+            load_order_date(spark, source, target, day)
+    return read_orders(spark, target)
+
+
+def order_load_backfill(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+    """Load every order date of the sales orders that the orders target lacks, in one write.
+
+    A stopped backfill has added nothing and starts over; dates loaded before
+    it are not loaded twice.
     """
     cat = catalog(spark, source)
     target = target or sink.work_location(spark, "order_load_backfill")
-    sink.ensure_table(spark, target)
-    order_dates = sorted(
-        r[0] for r in cat.table("sales_orders").select("order_date").distinct().collect() if r[0] is not None
-    )
-    done = loaded_dates(spark, target)
-    chunks: dict[int, list[dt.date]] = {}
-    for d in order_dates:
-        if d not in done:
-            chunks.setdefault((d.year * 12 + d.month - 1) // chunk_months, []).append(d)
-    for worked, chunk in enumerate(sorted(chunks), start=1):
-        rows = orders_rows(cat, F.col("order_date").isin(chunks[chunk]))
-        sink.append(rows, target, partition_by=[_PARTITION])
-        if max_chunks is not None and worked >= max_chunks:
-            break
+    present = read_orders(spark, target).select(F.to_date("order_date").alias("order_date")).distinct()
+    missing = cat.table("sales_orders").select("order_date").distinct().join(present, "order_date", "left_anti")
+    days = [r[0] for r in missing.collect() if r[0] is not None]  # at most one for each calendar day
+    if days:
+        sink.write_load(orders_rows(cat, F.col("order_date").isin(days)), target)
     return read_orders(spark, target)
 
 

@@ -15,14 +15,14 @@ def current_order_lines(cat: Catalog, *columns: str) -> DataFrame:
     """Order lines, once per ``order_line_id``, in their latest ``last_edited_when`` version.
 
     The extract carries exact repeats and corrected re-sends of lines; every
-    sales report counts a line once, as last edited.  When the catalog holds
-    a maintained current-lines table (``order_lines_current``, as written by
-    the latest-version or merge jobs) it is read directly; otherwise the
+    sales report counts a line once, as last edited.  When the caller
+    attached a maintained current-lines table (``order_lines_current``, the
+    result of the latest-version or merge jobs) it is read directly; otherwise the
     extract is reduced here, carrying only ``columns`` (plus the key)
     through the shuffle.
     """
     keep = list(dict.fromkeys(("order_line_id",) + columns))
-    if cat.has(CURRENT_LINES_TABLE):
+    if cat.given(CURRENT_LINES_TABLE):
         return cat.table(CURRENT_LINES_TABLE).select(*keep)
     cols = list(dict.fromkeys(("order_line_id", "last_edited_when") + columns))
     lines = cat.table("order_lines").select(*cols)

@@ -587,7 +587,7 @@ def discount_loss(spark: SparkSession, source, deals=None, divisor: int = 10) ->
     loss = (
         interval_join(dated, "order_date", F.broadcast(deal_df), "start_date", "end_date")
         .groupBy("stock_item_id")
-        .agg(F.sum(F.col("pct") * F.col("amount") / F.lit(divisor)).alias("loss"))
+        .agg(F.coalesce(F.sum(F.col("pct") * F.col("amount") / F.lit(divisor)), F.lit(0)).alias("loss"))
     )
     return (
         loss.join(revenue, "stock_item_id")

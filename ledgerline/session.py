@@ -16,6 +16,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Runtime bloom filters prune the large side of selective joins.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Repeated member names are valid JSON; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -2,8 +2,9 @@
 
 ``foreachBatch`` may run a batch again after a failure, with the same batch
 id and the same input (the offsets are logged before the batch runs).  Each
-batch is therefore written to its own ``batch_id=N`` folder, and a batch
-whose folder is already committed (``_SUCCESS``) is skipped.  Results are
+attempt at a batch therefore writes to a folder of its own,
+``batch_id=N/attempt=K``; a batch with a committed attempt (``_SUCCESS``) is
+skipped, and readers take committed attempts only.  Results are
 read back as the union of committed batches; callers reduce them (latest
 row per key, or sums) as the job requires.
 """
@@ -15,37 +16,44 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.sinks import tables as sink
 
 _PREFIX = "batch_id="
+_ATTEMPT = "attempt="
 
 
 def write_batch_once(df: DataFrame, batch_id: int, path: str, partition_by: list[str] | None = None) -> bool:
     """Write one micro-batch's rows to ``path/batch_id=N`` unless that batch is already committed."""
-    folder = f"{path}/{_PREFIX}{batch_id:012d}"
     spark = df.sparkSession
-    if sink.exists(spark, f"{folder}/_SUCCESS"):
+    folder = f"{path}/{_PREFIX}{batch_id:012d}"
+    attempts = sink.child_dirs(spark, folder)
+    if any(sink.exists(spark, f"{folder}/{a}/_SUCCESS") for a in attempts):
         return False
-    # Append, not overwrite: a failed earlier attempt leaves only uncommitted
-    # temporary files, which readers ignore; nothing is deleted.
-    writer = df.write.mode("append")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
+    writer.parquet(f"{folder}/{_ATTEMPT}{len(attempts):06d}")
     return True
 
 
+def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder of the committed attempt of each batch under ``path``."""
+    out = {}
+    for name in sorted(sink.child_dirs(spark, path)):
+        if name.startswith(_PREFIX):
+            attempts = [f"{path}/{name}/{a}" for a in sink.child_dirs(spark, f"{path}/{name}")]
+            done = [a for a in attempts if sink.exists(spark, f"{a}/_SUCCESS")]
+            if done:
+                out[int(name[len(_PREFIX):])] = done[0]
+    return out
+
+
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """All committed batches of ``path`` with their ``batch_id`` (empty with ``schema`` when none)."""
     from pyspark.sql import types as T
 
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    sink.ensure_table(spark, path)
-    return sink.read_table(spark, path, full)
-
-
-def committed_batches(spark: SparkSession, path: str) -> list[int]:
-    """Ids of the batches whose output is committed under ``path``, in order."""
-    return sorted(
-        int(n[len(_PREFIX):]) for n in sink.child_dirs(spark, path) if n.startswith(_PREFIX) and sink.exists(spark, f"{path}/{n}/_SUCCESS")
-    )
+    folders = list(committed_batches(spark, path).values())
+    if not folders:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", path).parquet(*folders).select(*full.names)
 
 
 def latest_batch_value(df: DataFrame, keys: list[str]) -> DataFrame:

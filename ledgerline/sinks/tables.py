@@ -159,3 +159,40 @@ def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{path}/{_SNAPSHOT_PREFIX}{versions[-1]:08d}")
+
+
+_LOAD_PREFIX = "load="
+
+
+def _loads(spark: SparkSession, path: str) -> tuple[int, list[str]]:
+    """The current generation of a load-by-load table and the folders of its committed loads.
+
+    A generation is current once its first load has committed.
+    """
+    numbers = sorted((int(n[len(_SNAPSHOT_PREFIX):]) for n in child_dirs(spark, path) if n.startswith(_SNAPSHOT_PREFIX)), reverse=True)
+    for number in numbers:
+        base = f"{path}/{_SNAPSHOT_PREFIX}{number:08d}"
+        done = [f"{base}/{n}" for n in sorted(child_dirs(spark, base)) if exists(spark, f"{base}/{n}/_SUCCESS")]
+        if done:
+            return number, done
+    return max(numbers, default=0), []
+
+
+def write_load(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Add ``df`` to the table at ``path``, or with ``replace`` make it the whole content, in one step.
+
+    Every load has a folder of its own, which counts only once its write has
+    committed (``_SUCCESS``): an interrupted load adds and removes nothing.
+    """
+    spark = df.sparkSession
+    current, _ = _loads(spark, path)
+    taken = [int(n[len(_SNAPSHOT_PREFIX):]) for n in child_dirs(spark, path) if n.startswith(_SNAPSHOT_PREFIX)]
+    generation = max(taken, default=0) + 1 if replace or not current else current
+    base = f"{path}/{_SNAPSHOT_PREFIX}{generation:08d}"
+    df.write.mode("errorifexists").parquet(f"{base}/{_LOAD_PREFIX}{len(child_dirs(spark, base)):08d}")
+
+
+def read_loads(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The committed loads of the table's current generation (empty, with ``schema``, before the first)."""
+    _, folders = _loads(spark, path)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

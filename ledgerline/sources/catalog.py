@@ -88,15 +88,9 @@ class Catalog:
         when the whole table is proven to hold at most ``max_rows`` rows."""
         return F.broadcast(df) if self.is_small(name, max_rows) else df
 
-    def has(self, name: str) -> bool:
-        """Whether the catalog holds table ``name`` (a given DataFrame, or a file or folder in the root)."""
-        if name in self._frames:
-            return True
-        if self._root is None:
-            return False
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self._root}/{name}.parquet")
-        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    def given(self, name: str) -> bool:
+        """Whether the caller attached table ``name`` as a DataFrame (or it was read before)."""
+        return name in self._frames
 
     def preview(self, name: str, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
         """The first ``n`` rows of table ``name`` in ``order_by`` order (default: its first column).

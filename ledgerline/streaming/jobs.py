@@ -241,30 +241,19 @@ _HOURLY_SCHEMA = T.StructType([
 
 
 def start_hourly_line_counts(spark: SparkSession, source_folder: str, target: str, trigger_now: bool = True,
-                             max_files_per_trigger: int | None = None, interval: str = "1 minute",
-                             lateness: str | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None, interval: str = "1 minute") -> StreamingQuery:
     """Count distinct line edits per hour of edit time.
 
     Repeated deliveries of a row (same order_line_id and last_edited_when)
-    are dropped by streaming de-duplication across all micro-batches.  By
-    default no watermark is set, so a late edit still counts in its hour and
-    the de-duplication state keeps every (line, edit time) seen.  With
-    ``lateness`` (for example ``"7 days"``) the state is bounded by an
-    event-time watermark instead, and edits arriving later than that are
-    ignored.  Each batch logs its new events per (hour, order); the hourly
+    are dropped by streaming de-duplication across all micro-batches.  There
+    is no watermark, so every edit counts in its hour however late it
+    arrives, and the de-duplication state keeps every (line, edit time) seen.  Each batch logs its new events per (hour, order); the hourly
     figures are read from the log.
     """
     lines = table_stream(spark, source_folder, "order_lines", ORDER_LINES_SCHEMA, max_files_per_trigger).select(
         "order_line_id", "order_id", "last_edited_when"
     )
-    if lateness:
-        # Watermarks need a zoned timestamp; the zone-free edit time is cast for it.
-        timed = lines.withColumn("event_time", F.col("last_edited_when").cast("timestamp"))
-        events = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(
-            ["order_line_id", "last_edited_when"]
-        ).drop("event_time")
-    else:
-        events = lines.dropDuplicates(["order_line_id", "last_edited_when"])
+    events = lines.dropDuplicates(["order_line_id", "last_edited_when"])
 
     def write(df: DataFrame, batch_id: int) -> None:
         per_hour = df.groupBy(F.date_trunc("hour", "last_edited_when").cast("timestamp_ntz").alias("hour_start"), "order_id").agg(
@@ -367,22 +356,15 @@ _INGESTED_SCHEMA = T.StructType([
 
 
 def start_feed_ingest(spark: SparkSession, source_folder: str, target: str, trigger_now: bool = True,
-                      max_files_per_trigger: int | None = None, interval: str = "1 minute",
-                      lateness: str | None = None) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, interval: str = "1 minute") -> StreamingQuery:
     """Ingest supplier feed documents as they arrive, once per document element.
 
     A repeated ``feed_id`` is dropped by streaming de-duplication (state
-    keyed by feed id; with ``lateness`` the state is bounded by a watermark
-    on ``received_at`` and re-sends arriving later than that are not
-    recognised).  Each batch writes one row per element of readable
+    keyed by feed id).  Each batch writes one row per element of readable
     documents to ``ingested`` and unreadable documents to ``quarantine``.
     """
     feed = table_stream(spark, source_folder, "purchase_feed", PURCHASE_FEED_SCHEMA, max_files_per_trigger)
-    if lateness:
-        timed = feed.withColumn("event_time", F.col("received_at").cast("timestamp"))
-        unique = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["feed_id"]).drop("event_time")
-    else:
-        unique = feed.dropDuplicates(["feed_id"])
+    unique = feed.dropDuplicates(["feed_id"])
     cat = catalog(spark, source_folder)
 
     def write(df: DataFrame, batch_id: int) -> None:

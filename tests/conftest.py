@@ -23,6 +23,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "6g")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

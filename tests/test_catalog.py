@@ -27,8 +27,8 @@ def test_with_table_replaces_one_table_only(spark, sf001):
 
 def test_has(spark, sf001):
     base = Catalog(spark, sf001)
-    assert base.has("order_lines") and not base.has("order_lines_current")
-    assert Catalog(spark, {"x": spark.range(1)}).has("x")
+    assert not base.given("order_lines_current")
+    assert Catalog(spark, {"x": spark.range(1)}).given("x")
 
 
 def test_spread_for_cpu_only_when_few_partitions(spark):

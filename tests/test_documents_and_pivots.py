@@ -139,7 +139,7 @@ def test_delivery_log_quarantine_matches_python(spark, odd, workdir):
     assert got == want
     written = spark.read.parquet(f"{target}/version=00000001")
     clean = written.filter("outcome = 'clean'").count()
-    assert clean + len(got) == len(inv)
+    assert clean + len(got) == inv["returned_delivery_data"].notna().sum() < len(inv)
     again = {r["invoice_id"]: r["reason"] for r in documents.delivery_log_quarantine(spark, odd, target=target).collect()}
     assert again == got
 

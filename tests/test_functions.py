@@ -81,3 +81,12 @@ def test_iso_date_and_integers(spark):
     assert [r["d"] for r in rows] == [dt.date(2015, 2, 28), None, None, None, None]
     assert [r["i"] for r in rows] == [None, None, None, 12, None]
     assert df.filter(text.contains_ignore_case("t", "E3")).count() == 1
+
+
+def test_json_text_must_be_one_value(spark):
+    from ledgerline.functions import json as js
+
+    # Made-up texts, some deliberately broken.
+    texts = {'{"a":1}': True, ' [1, 2] ': True, "3": True, '"x"': True, "null": True, '{"a":1} x': False, "1, 2": False, "1],[2": False, '1},{"w":2': False, "": False, '{"a"': False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", js.parse("t").isNotNull().alias("ok")).collect()
+    assert {r["t"]: r["ok"] for r in rows} == texts

@@ -4,6 +4,7 @@ import datetime as dt
 import decimal
 import json
 import re
+import tempfile
 
 import pandas as pd
 
@@ -157,3 +158,30 @@ def test_ingestion_rerun_appends_nothing(spark, sf001, workdir):
     b = ingest.ingest_stock_items(spark, sf001, target=si).count()
     assert ingest.ingest_purchase_orders(spark, sf001, target=po).count() == a > 0
     assert ingest.ingest_stock_items(spark, sf001, target=si).count() == b > 0
+
+
+def test_deliveries_in_parts_are_ingested_once(spark, sf001, workdir):
+    from ledgerline.sources.catalog import Catalog
+
+    feed = spark.read.parquet(f"{sf001}/purchase_feed.parquet")
+    halves = [Catalog(spark, sf001).with_table("purchase_feed", feed.filter(feed.feed_id % 2 == k)) for k in (0, 1)]
+    for job, key in ((ingest.ingest_purchase_orders, "purchase_order_id"), (ingest.ingest_stock_items, "stock_item_id")):
+        whole = job(spark, sf001, target=False).select(key, "supplier_id").toPandas()
+        for order in (halves, halves[::-1]):
+            target = tempfile.mkdtemp(dir=workdir)
+            for part in [*order, sf001]:
+                got = job(spark, part, target=target)
+            got = got.select(key, "supplier_id").toPandas()
+            assert sorted(got[key]) == sorted(whole[key])
+            assert sorted(got.supplier_id.dropna()) == sorted(whole.supplier_id.dropna())
+
+
+def test_only_clean_documents_reach_ingestion(spark, odd):
+    from ledgerline.sources.catalog import Catalog
+
+    clean = ingest.clean_feed(spark, odd)
+    bad = {r[0] for r in ingest.feed_check_reasons(spark, odd).filter("reason is not null").select("feed_id").collect()}
+    assert bad and bad.isdisjoint(r[0] for r in clean.select("feed_id").collect())
+    got = ingest.ingest_purchase_orders(spark, Catalog(spark, odd).with_table("purchase_feed", clean), target=False)
+    assert got.count() == ingest.feed_elements(clean).count() > 0
+    assert got.filter("supplier_id is null or order_date is null").isEmpty()

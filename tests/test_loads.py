@@ -34,7 +34,7 @@ def test_failed_append_leaves_target_unchanged(spark, sf001, workdir):
     bad = loads.orders_rows(loads.catalog(spark, sf001), F.col("order_date") == F.lit("2015-03-02").cast("date"))
     bad = bad.withColumn("order_total", F.when(F.col("order_id") > 0, F.raise_error(F.lit("boom"))).cast("int"))
     with pytest.raises(Exception):
-        sink.append(bad, target, partition_by=["load_month"])
+        sink.write_load(bad, target)
     assert _bag(loads.read_orders(spark, target)) == before
 
 
@@ -42,8 +42,11 @@ def test_backfill_resumes_after_a_stop(spark, sf001, workdir):
     full = str(Path(workdir) / "full")
     part = str(Path(workdir) / "part")
     whole = loads.order_load_backfill(spark, sf001, target=full)
-    first = loads.order_load_backfill(spark, sf001, target=part, max_chunks=1).count()
-    assert 0 < first < whole.count()
+    loads.daily_order_load(spark, sf001, ["2014-07-01"], target=part)
+    rows = loads.orders_rows(loads.catalog(spark, sf001), F.col("order_date") > F.lit("2015-01-01").cast("date"))
+    with pytest.raises(Exception):
+        sink.write_load(rows.withColumn("order_total", F.raise_error(F.lit("stopped")).cast("int")), part)
+    assert 0 < loads.read_orders(spark, part).count() < whole.count()
     resumed = loads.order_load_backfill(spark, sf001, target=part)
     assert _bag(resumed) == _bag(whole)
     assert resumed.select("order_id").distinct().count() == resumed.count()
@@ -56,7 +59,6 @@ def test_window_reload_replaces_and_is_repeatable(spark, sf001, workdir):
     assert set(first).isdisjoint(other)
     again = _bag(loads.order_window_reload(spark, sf001, "2014-07-01", target=target))
     assert again == first
-    assert sink.snapshot_versions(spark, target) == [1, 2, 3]
 
 
 def test_window_includes_both_ends(spark, sf001, workdir):
@@ -100,7 +102,7 @@ def test_reports_read_a_maintained_current_lines_table(spark, odd, workdir):
     current = analytics.order_lines_latest_version(spark, odd, target=str(Path(workdir) / "cur"))
     base = Catalog(spark, odd)
     with_current = base.with_table("order_lines_current", current)
-    assert with_current.has("order_lines_current") and not base.has("order_lines_current")
+    assert with_current.given("order_lines_current") and not base.given("order_lines_current")
     for job in (reports.invoice_order_totals, reports.sales_by_origin, reports.group_stock_balance):
         assert _bag(job(spark, with_current)) == _bag(job(spark, base))
 
@@ -140,3 +142,38 @@ def test_failed_rebuild_keeps_previous_snapshot(spark, sf001, workdir):
     assert _bag(sink.read_snapshot(spark, target, rows.schema)) == first
     again = _bag(loads.stock_item_snapshot(spark, sf001, target=target))
     assert again == first and sink.snapshot_versions(spark, target)[-1] > 1
+
+
+def test_loads_and_reloads_share_one_target(spark, sf001, workdir):
+    orders = spark.read.parquet(f"{sf001}/sales_orders.parquet").toPandas()
+    per_day = orders.groupby("order_date").size().to_dict()
+    held = {}
+    for kind, day in loads.DEFAULT_CALLS:
+        start = loads.dates.as_date(day)
+        if kind == "reload":
+            held = {d: n for d, n in per_day.items() if 0 <= (d - start).days <= 7}
+        elif start in per_day:
+            held[start] = per_day[start]
+    got = loads.shared_orders_target(spark, sf001, target=str(Path(workdir) / "shared")).toPandas()
+    assert {d.date(): n for d, n in got.groupby("order_date").size().items()} == held
+    assert got.order_id.is_unique and (got.order_total == [held[d.date()] for d in got.order_date]).all()
+
+
+def test_uncommitted_load_counts_for_nothing(spark, sf001, workdir):
+    target = Path(workdir) / "u"
+    whole = _bag(loads.daily_order_load(spark, sf001, ["2014-07-01"], target=str(target)))
+    (folder,) = target.glob("version=*/load=*")
+    (folder / "_SUCCESS").unlink()  # as if the write had stopped before its end
+    assert loads.read_orders(spark, str(target)).count() == 0
+    assert _bag(loads.daily_order_load(spark, sf001, ["2014-07-01"], target=str(target))) == whole
+
+
+def test_merge_takes_the_rest_of_a_day_seen_before(spark, odd, workdir):
+    from ledgerline.sources.catalog import Catalog
+
+    lines = spark.read.parquet(f"{odd}/order_lines.parquet")
+    target = str(Path(workdir) / "m")
+    morning = Catalog(spark, odd).with_table("order_lines", lines.filter(F.hour("last_edited_when") < 12))
+    analytics.order_lines_merge(spark, morning, target=target)
+    merged = _bag(analytics.order_lines_merge(spark, odd, target=target))
+    assert merged == _bag(analytics.order_lines_latest_version(spark, odd, target=str(Path(workdir) / "l")))

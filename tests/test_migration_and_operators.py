@@ -232,3 +232,10 @@ def test_broadcast_if_bounded(spark):
     hinted = broadcast_if_bounded(small, max_rows=10)._jdf.queryExecution().analyzed().toString()
     plain = broadcast_if_bounded(big, max_rows=10)._jdf.queryExecution().analyzed().toString()
     assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
+
+
+def test_a_million_consecutive_keys(spark):
+    rows = spark.range(1_000_000).selectExpr("id * 7919 % 1000003 as k", "cast(id as string) as extra", "rand(3) as noise")
+    keyed = assign_consecutive_keys(rows, ["k"], 10)
+    low, high, n = keyed.selectExpr("min(new_key)", "max(new_key)", "count(distinct new_key)").first()
+    assert (low, high, n) == (11, 1_000_010, 1_000_000)

@@ -172,11 +172,11 @@ def test_running_query_picks_up_new_files(spark, odd, workdir, lines_stream):
     assert _bag(jobs.read_current_lines(spark, target)) == _bag(want)
 
 
-def test_hourly_counts_with_bounded_state(spark, odd, workdir, lines_stream):
+def test_hourly_counts_of_a_running_query(spark, odd, workdir, lines_stream):
     dst, files = lines_stream
     _arrive(files, dst, "order_lines")
     target = str(Path(workdir) / "t")
-    query = jobs.start_hourly_line_counts(spark, str(dst), target, lateness="3650 days")
+    query = jobs.start_hourly_line_counts(spark, str(dst), target)
     query.awaitTermination()
     got = {r["hour_start"]: r["line_events"] for r in jobs.read_hourly_line_counts(spark, target).collect()}
     lines = pd.read_parquet(f"{odd}/order_lines.parquet").drop_duplicates(["order_line_id", "last_edited_when"])
