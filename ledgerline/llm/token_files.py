@@ -44,19 +44,18 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[n for token, n in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
         # No token spans this white space, and no normalisation crosses it.
-        words = text.replace("\t", " ").replace("\n", " ").replace("\r", " ").split(" ")
+        split = [t.replace("\t", " ").replace("\n", " ").replace("\r", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         known = self.known
-        new = {w: _split_end(w) for w in dict.fromkeys(words) if w not in known}
-        if new:
-            self._learn([p for p in dict.fromkeys(p for parts in new.values() for p in parts) if p not in known])
-            for word, parts in new.items():
-                known[word] = b"".join(map(known.__getitem__, parts))
-        return b"".join(map(known.__getitem__, words))
+        new = {w: _split_end(w) for w in set().union(*split).difference(known)}
+        self._learn(list({p for parts in new.values() for p in parts}.difference(known)))
+        for word, parts in new.items():
+            known[word] = known[parts[0]] if len(parts) == 1 else known[parts[0]] + known[parts[1]]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def _learn(self, pieces: list[str]) -> None:
         plain = [p for p in pieces if p.isalpha()]
@@ -119,10 +118,10 @@ def write_token_files(
             begin, size = 0, 0
             for at in range(batch.num_rows):
                 size += len(batch.column(1)[at].as_buffer())
-                if size < (4 << 20) and at < batch.num_rows - 1:
+                if size < (2 << 20) and at < batch.num_rows - 1:
                     continue
                 rows = batch.slice(begin, at + 1 - begin)
-                ids = [encoder.encode(t) + end for t in rows.column(1).to_pylist()]
+                ids = [i + end for i in encoder.encode(rows.column(1).to_pylist())]
                 lengths = np.array([len(i) // 4 for i in ids], np.int64)
                 offsets = np.concatenate(([0], np.cumsum(lengths)))
                 flat = np.frombuffer(b"".join(ids), "<i4")

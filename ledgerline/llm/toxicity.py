@@ -3,8 +3,8 @@
 For ordered grades 0, 1, ..., g the model is P(grade <= k) = sigmoid(threshold_k - w . x): one weight per word,
 shared by all thresholds.  A text's score is its expected grade, the sum over k of P(grade > k).
 
-The words that carry weight are chosen by how far the mean grade of the labelled texts that hold them departs from
-the overall mean.  Spark counts that over the labelled texts; the fit sees a bounded number of them, each reduced to
+The words that carry weight are chosen by how far the labelled texts that hold them depart from all in the share that
+reaches some grade.  Spark counts that over the labelled texts; the fit sees a bounded number of them, each reduced to
 the chosen words it holds, and then every text is scored whole.
 """
 
@@ -72,24 +72,26 @@ def fit(
     """Fit on at most ``sample_rows`` labelled texts, those with the smallest text hashes; copies of a text count once.
 
     Grades are whole numbers from 0; rows without one are left out.  A word can carry weight if at least
-    ``least_documents`` of the texts hold it and their mean grade departs from the overall mean by
-    ``least_departure`` standard errors.  Without labels every text scores 0.
+    ``least_documents`` of the texts hold it and the share of them that reaches some grade departs from that of all
+    texts by ``least_departure`` standard errors.  Without labels, or with one grade only, every text scores 0.
     """
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     known = labelled.select(text.alias("text"), F.col(grade_column).cast("int").alias("grade")).filter("grade >= 0")
     chosen = known.groupBy(F.xxhash64("text").alias("hash")).agg(F.max("grade").alias("grade"), F.min("text").alias("text")).orderBy("hash").limit(sample_rows).select("text", "grade").checkpoint()
-    count, total, squares, top = chosen.agg(F.count("*"), F.sum("grade"), F.sum(F.col("grade") * F.col("grade")), F.max("grade")).first()
+    count, top = chosen.agg(F.count("*"), F.max("grade")).first()
     if not count or not top:
         return SeverityModel({}, np.zeros(0))
-    mean = total / count
-    spread = max((squares / count - mean**2) ** 0.5, 1e-9)
+    reached = [F.avg((F.col("grade") >= k).cast("double")) for k in range(1, top + 1)]
+    shares = [(k, share) for k, share in enumerate(chosen.agg(*reached).first()) if 0 < share < 1]
+    if not shares:
+        return SeverityModel({}, np.zeros(0))
 
     @F.arrow_udf("array<binary>")
     def distinct_words(texts: pa.Array) -> pa.Array:
         return pa.array([list(set(split_words(t.as_py()))) for t in texts], pa.list_(pa.binary()))
 
-    held = chosen.select(F.explode(distinct_words("text")).alias("word"), "grade").groupBy("word").agg(F.count("*").alias("n"), F.avg("grade").alias("mean"))
-    departure = F.abs(F.col("mean") - mean) * F.sqrt("n") / spread
+    held = chosen.select(F.explode(distinct_words("text")).alias("word"), "grade").groupBy("word").agg(F.count("*").alias("n"), F.array(*reached).alias("reached"))
+    departure = F.array_max(F.array(*(F.abs(F.get("reached", F.lit(k)) - p) * F.sqrt("n") / (p * (1 - p)) ** 0.5 for k, p in shares)))
     words = [bytes(r["word"]) for r in held.filter((F.col("n") >= least_documents) & (departure >= least_departure)).orderBy(departure.desc(), "word").limit(vocabulary).collect()]
     place = {w: i for i, w in enumerate(words)}
 
