@@ -244,44 +244,52 @@ def on_time_delivery_by_method(spark: SparkSession, source) -> DataFrame:
     )
 
 
-def backorder_chains(spark: SparkSession, source, max_steps: int = 100_000) -> DataFrame:
+def backorder_chains(spark: SparkSession, source) -> DataFrame:
     """Follow each order's chain of backorders to its final order.
 
-    All chains advance one step per round as a join against the order ->
-    backorder map; a chain stops at an order whose backorder is missing or
-    absent from the orders, or whose next order it has already visited (the
-    visited orders of a chain travel with it).  Finished chains leave the
-    working set, and the working set is checkpointed every round so the plan
-    stays short.  ``max_steps`` guards against runaway data: exceeding it is
-    an error, never a silent cut.
+    Every order first points to its backorder; each round, it takes over the
+    pointer of the order it points to, so the distance doubles and the rounds
+    grow with the logarithm of the longest chain.  When a round settles no
+    chain any more, those left run into a cycle of orders and are walked step
+    by step (:func:`_walk_cycles`).
     """
     cat = catalog(spark, source)
     checkpoint_root(spark)
-    orders = cat.table("sales_orders").select("order_id", "backorder_order_id")
-    ids = orders.select(F.col("order_id").alias("nxt")).distinct()
-    nxt = orders.filter(F.col("backorder_order_id").isNotNull()).select(
-        F.col("order_id").alias("cur"), F.col("backorder_order_id").alias("nxt")
-    ).join(ids, "nxt", "left_semi")
-    active = orders.filter(F.col("backorder_order_id").isNotNull()).select(
-        "order_id", F.col("order_id").alias("cur"), F.array("order_id").alias("seen"), F.lit(0).alias("steps")
-    )
-    finished = []
-    for _ in range(max_steps + 1):
-        stepped = active.join(nxt, "cur", "left")
-        can_move = F.col("nxt").isNotNull() & ~F.array_contains("seen", F.col("nxt"))
-        stepped = stepped.withColumn("move", F.coalesce(can_move, F.lit(False))).checkpoint()
-        finished.append(stepped.filter(~F.col("move")).select("order_id", F.col("cur").alias("final_order_id"), "steps"))
-        active = stepped.filter(F.col("move")).select(
-            "order_id", F.col("nxt").alias("cur"), F.array_append("seen", F.col("nxt")).alias("seen"), (F.col("steps") + 1).alias("steps")
+    orders = cat.table("sales_orders").select("order_id", F.col("backorder_order_id").alias("nxt")).filter("nxt is not null")
+    ids = cat.table("sales_orders").select(F.col("order_id").alias("nxt")).distinct()
+    # An order that names itself ends its chain.
+    links = orders.filter("nxt != order_id").join(ids, "nxt", "left_semi").select("order_id", "nxt").checkpoint()
+    reached = links.select("order_id", F.col("nxt").alias("cur"), F.lit(1).alias("steps"), F.lit(False).alias("done"))
+    before, left = None, links.count()
+    while left and left != before:
+        ahead = reached.select(F.col("order_id").alias("cur"), F.col("cur").alias("far"), F.col("steps").alias("more"), F.col("done").alias("far_done"))
+        moved = reached.filter("not done").join(ahead, "cur", "left").select(
+            "order_id",
+            F.coalesce("far", "cur").alias("cur"),
+            (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+            F.coalesce("far_done", F.lit(True)).alias("done"),
         )
-        if active.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"a backorder chain is longer than {max_steps} steps")
-    out = finished[0]
-    for f in finished[1:]:
-        out = out.unionByName(f)
-    return out.select("order_id", "final_order_id", F.col("steps").cast("int"))
+        reached = reached.filter("done").unionByName(moved).checkpoint()
+        before, left = left, reached.filter("not done").count()
+    ended = reached.filter("done").select("order_id", "cur", "steps")
+    if left:
+        ended = ended.unionByName(_walk_cycles(reached.filter("not done").select("order_id"), links))
+    return orders.select("order_id").join(ended, "order_id", "left").select(
+        "order_id", F.coalesce("cur", "order_id").alias("final_order_id"), F.coalesce("steps", F.lit(0)).cast("int").alias("steps")
+    )
+
+
+def _walk_cycles(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """(order_id, cur, steps) for chains that run into a cycle: the last order before one is met again."""
+    active = starts.select("order_id", F.col("order_id").alias("cur"), F.array("order_id").alias("seen"))
+    steps = links.select(F.col("order_id").alias("cur"), "nxt")
+    ended = None
+    while ended is None or not active.isEmpty():
+        stepped = active.join(steps, "cur").withColumn("again", F.array_contains("seen", F.col("nxt"))).checkpoint()
+        stopped = stepped.filter("again").select("order_id", "cur", (F.size("seen") - 1).alias("steps"))
+        ended = stopped if ended is None else ended.unionByName(stopped)
+        active = stepped.filter("not again").select("order_id", F.col("nxt").alias("cur"), F.array_append("seen", F.col("nxt")).alias("seen"))
+    return ended
 
 
 def stock_on_hand_by_month(spark: SparkSession, source) -> DataFrame:

@@ -1,10 +1,9 @@
 """Approximate aggregates and sampling with stated error bounds.
 
-Distinct counts use HyperLogLog++ sketches, quantiles use Spark's
+Distinct counts use HyperLogLog sketches, quantiles use Spark's
 Greenwald-Khanna summaries; both merge partial sketches across tasks, so a
 hot item or state is summarised map-side instead of being gathered in one
-task.  Where a job promises exactness for small groups, those groups are
-recounted exactly.
+task.
 """
 
 from __future__ import annotations
@@ -17,35 +16,25 @@ from ledgerline.plans.model import current_order_lines
 from ledgerline.plans.reports import _customer_state, _delivered_invoice_days
 from ledgerline.sources.catalog import catalog
 
-# Relative standard deviation asked of the distinct-count sketches.
-DISTINCT_RSD = 0.01
-# Estimates at or below this are replaced by exact counts.
-EXACT_BELOW = 64
+# Sketches of 2**14 registers: about 0.8 % standard error, and small groups are counted value by value.
+DISTINCT_LG_K = 14
 # Quantile summaries keep rank error below n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# A month's random keys fall into 2**14 ranges.
+KEY_RANGE_BITS = 14
 
 
 def approx_distinct_buyers_by_item_month(spark: SparkSession, source) -> DataFrame:
-    """Approximate distinct customers per stock item and month; exact for small counts.
+    """Approximate distinct customers per stock item and month, from one pass over the lines.
 
-    Lines of any version join their order.  A HyperLogLog++ sketch per group
-    gives the estimate (about 1% standard error); groups whose estimate is
-    at most ``EXACT_BELOW`` are recounted exactly from their distinct
-    (item, month, customer) triples.
+    Lines of any version join their order.  A HyperLogLog sketch per group keeps single values while they are few,
+    so small counts come out exact, and is merged across tasks.
     """
     cat = catalog(spark, source)
     orders = cat.table("sales_orders").select("order_id", "customer_id", dates.month_start("order_date").alias("month"))
     facts = cat.table("order_lines").select("order_id", "stock_item_id").join(orders, "order_id")
-    est = facts.groupBy("stock_item_id", "month").agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("buyers"))
-    small = est.filter(F.col("buyers") <= EXACT_BELOW).select("stock_item_id", "month")
-    exact = (
-        facts.join(small, ["stock_item_id", "month"], "left_semi")
-        .groupBy("stock_item_id", "month")
-        .agg(F.count_distinct("customer_id").alias("exact"))
-    )
-    return est.join(exact, ["stock_item_id", "month"], "left").select(
-        "stock_item_id", "month", F.coalesce("exact", "buyers").cast("bigint").alias("buyers")
-    )
+    buyers = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", DISTINCT_LG_K))
+    return facts.groupBy("stock_item_id", "month").agg(buyers.cast("bigint").alias("buyers"))
 
 
 def approx_quantity_quantiles_by_group(spark: SparkSession, source) -> DataFrame:
@@ -107,25 +96,20 @@ def sample_orders_by_month(spark: SparkSession, source, fraction: float = 0.01,
     """Exactly ceil(fraction x n) orders drawn from each month's n orders, repeatably per seed.
 
     Each order gets a pseudo-random key from a hash of (seed, order_id); a
-    month's sample is its orders with the smallest keys.  To avoid ranking a
-    whole month in one task, only candidates below a key threshold a little
-    above ``fraction`` are ranked; months with too few candidates are
-    re-ranked over all their orders.
+    month's sample is its orders with the smallest keys.  A histogram of the
+    keys tells how many orders each narrow range of keys contributes, so
+    orders are only ever ranked within such a range.
     """
     cat = catalog(spark, source)
     orders = cat.table("sales_orders").select("order_id", "customer_id", dates.month_start("order_date").alias("month"))
-    keyed = orders.withColumn("u", (F.xxhash64(F.lit(seed), "order_id") % F.lit(1 << 52)).cast("double") / float(1 << 52))
-    keyed = keyed.withColumn("u", F.abs("u"))
-    # One row per calendar month: small enough to broadcast at any scale.
-    sizes = keyed.groupBy("month").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "take", F.ceil(F.col("n") * F.lit(fraction)).cast("bigint")
+    keyed = orders.withColumn("u", F.abs(F.xxhash64(F.lit(seed), "order_id") % F.lit(1 << 52)))
+    keyed = keyed.withColumn("range", F.shiftright("u", 52 - KEY_RANGE_BITS))
+    month = Window.partitionBy("month")
+    ranges = keyed.groupBy("month", "range").agg(F.count(F.lit(1)).alias("n")).select(
+        "month",
+        "range",
+        (F.ceil(F.sum("n").over(month) * F.lit(fraction)) - F.sum("n").over(month.orderBy("range")) + F.col("n")).alias("room"),
     )
-    margin = min(1.0, fraction * 1.5 + 0.002)
-    candidates = keyed.filter(F.col("u") <= margin).join(F.broadcast(sizes), "month")
-    enough = candidates.groupBy("month", "take").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") >= F.col("take"))
-    w = Window.partitionBy("month").orderBy("u", "order_id")
-    quick = candidates.join(enough.select("month"), "month", "left_semi")
-    short = keyed.join(F.broadcast(sizes), "month").join(enough.select("month"), "month", "left_anti")
-    ranked = quick.unionByName(short).withColumn("r", F.row_number().over(w))
-    return ranked.filter(F.col("r") <= F.col("take")).select("order_id", "month", "customer_id")
-
+    w = Window.partitionBy("month", "range").orderBy("u", "order_id")
+    ranked = keyed.join(ranges.filter("room > 0"), ["month", "range"]).withColumn("r", F.row_number().over(w))
+    return ranked.filter(F.col("r") <= F.col("room")).select("order_id", "month", "customer_id")

@@ -56,6 +56,7 @@ def migrate_people(
     as_of=None,
     full_name_rule: str = "as_written",
     password_column: str = "password_salt",
+    password_bytes: int | None = 30,
 ) -> DataFrame:
     """People rows in the target shape from the second database's person tables.
 
@@ -66,8 +67,8 @@ def migrate_people(
     with two phones yields two rows.  New ``person_id`` keys are consecutive
     above ``key_offset`` in order of (business_entity_id, email, phone,
     password), a total order, so keys do not depend on how the data is
-    split.  ``hashed_password`` is the first 30 bytes of ``password_column``
-    (by default the salt column).  ``as_of`` stamps
+    split.  ``hashed_password`` is the first ``password_bytes`` bytes (None: all) of
+    ``password_column`` (by default the salt column).  ``as_of`` stamps
     ``valid_from``; ``full_name_rule='spaced'`` joins names with single
     spaces instead of the default rule (first name, a space, the middle name
     or a space, then the last name).
@@ -83,6 +84,7 @@ def migrate_people(
     )
     stamp = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
     null_s = F.lit(None).cast("string")
+    secret = F.encode("secret", "UTF-8")
     return keyed.select(
         F.col("person_id").cast("bigint"),
         _full_name(F.col("first_name"), F.col("middle_name"), F.col("last_name"), full_name_rule).alias("full_name"),
@@ -90,7 +92,7 @@ def migrate_people(
         F.lit(True).alias("is_permitted_to_logon"),
         F.col("email_address").alias("logon_name"),
         F.lit(True).alias("is_external_logon_provider"),
-        F.substring(F.encode("secret", "UTF-8"), 1, 30).alias("hashed_password"),
+        (secret if password_bytes is None else F.substring(secret, 1, password_bytes)).alias("hashed_password"),
         F.lit(True).alias("is_system_user"),
         F.lit(False).alias("is_employee"),
         F.lit(False).alias("is_salesperson"),
@@ -136,6 +138,30 @@ def load_people(df: DataFrame, target: str) -> None:
     sink.append(df, target)
 
 
+def load_migrated_people(spark: SparkSession, source, target: str | None = None, as_of: str = "2016-05-31 00:00:00") -> DataFrame:
+    """Load the second database's people into the checked people table at ``target`` and return it as read back.
+
+    Reads ``legacy_persons`` and ``legacy_contacts``; a person without a password, an e-mail or a phone row is left
+    out.  All rows are checked first.  If any breaks a rule, nothing is loaded and ``<target>/violations`` lists what
+    stood in the way; otherwise the rows become the table's content in one step, so a rerun repeats nothing.
+    """
+    cat = catalog(spark, source)
+    target = target or sink.work_location(spark, "load_migrated_people")
+    persons = cat.table("legacy_persons").filter("password_salt is not null")
+    contacts = cat.table("legacy_contacts")
+    email, phone = (
+        contacts.filter(F.col("contact_kind") == kind).select("business_entity_id", F.col("contact_value").alias(name))
+        for kind, name in (("email", "email_address"), ("phone", "phone_number"))
+    )
+    people = migrate_people(spark, persons, email, phone, persons, as_of=as_of, password_bytes=None).checkpoint()
+    violations = people_violations(people).checkpoint()
+    if violations.isEmpty():
+        sink.write_load(people, f"{target}/people", replace=True)
+    else:
+        sink.write_load(violations, f"{target}/violations", replace=True)
+    return sink.read_loads(spark, f"{target}/people", people.schema)
+
+
 def person_key_assignment(spark: SparkSession, source, offset: int = DEFAULT_KEY_OFFSET) -> DataFrame:
     """Each person's new key: ``offset`` + position of ``person_id`` in ascending order."""
     cat = catalog(spark, source)

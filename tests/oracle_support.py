@@ -13,6 +13,7 @@ import duckdb
 TABLES = (
     "cities", "people", "customer_accounts", "supplier_accounts", "stock_items", "stock_item_groups",
     "sales_orders", "order_lines", "invoices", "purchase_orders", "purchase_order_lines", "purchase_feed",
+    "special_deals", "credit_note_lines", "legacy_persons", "legacy_contacts",
 )
 
 
