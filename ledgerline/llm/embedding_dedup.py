@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.groups import node, smallest_nodes
+from ledgerline.llm.groups import hashed_share, node, smallest_nodes
 
 #: Vectors on either side of a comparison, about.
 BLOCK = 1024
@@ -173,7 +173,7 @@ def linked_vectors(
     count, width = classes.agg(F.count("*"), F.max("size")).first()
     if not count:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
-    sampled = classes.select("embedding").orderBy(F.xxhash64("embedding")).limit(fit_rows).toArrow().column(0).combine_chunks()
+    sampled = classes.filter(hashed_share(F.col("embedding"), fit_rows, count)).select("embedding").orderBy(F.xxhash64("embedding")).toArrow().column(0).combine_chunks()
     index = fit_index(unit_rows(sampled, width), count, least_cosine, target_recall)
     shared = spark.sparkContext.broadcast(index)
 

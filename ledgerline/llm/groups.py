@@ -18,3 +18,14 @@ def node(low: Column, key: Column) -> Column:
 def smallest_nodes(links: DataFrame) -> DataFrame:
     """(node, component) for the linked classes; ``links`` has columns ``u`` and ``v`` made by :func:`node`."""
     return connected_components(links).select("node", "component")
+
+
+def hashed_share(key: Column, wanted: int, total: int) -> Column:
+    """Whether a row belongs to a sample of about ``wanted`` out of ``total`` rows, chosen by a hash of ``key``.
+
+    Every task decides for its own rows, and the same rows are chosen each time; with no more than ``wanted`` all are.
+    """
+    if total <= wanted:
+        return F.lit(True)
+    steps = 1 << 30
+    return F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(steps)) < int(steps * wanted / total)

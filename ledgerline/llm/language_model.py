@@ -28,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.groups import hashed_share
+
 #: The token that ends every text; words are never empty.
 END = b""
 #: Text handled at once by a task, unless a single document is longer.
@@ -101,9 +103,26 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(of_partition, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, wanted: int) -> list[tuple[bytes, int]]:
+    """The ``wanted`` most frequent words, about, with their counts, most frequent first.
+
+    A histogram of the counts tells from which count on a word is frequent enough, so only those words leave their
+    tasks; of the words at that count, a hash picks as many as there is room for.
+    """
+    level = F.floor(F.log2("n") * 64)
+    words = counts.filter(F.length("word") > 0)
+    chosen, room = F.lit(False), wanted
+    for at, n in sorted(map(tuple, words.groupBy(level).agg(F.count("*")).collect()), reverse=True):
+        if room <= 0:
+            break
+        chosen, room = (level > at) | ((level == at) & hashed_share(F.col("word"), room, n)), room - n
+    found = [(bytes(r["word"]), r["n"]) for r in words.filter(chosen).collect()]
+    return sorted(found, key=lambda word: (-word[1], word[0]))
+
+
 def fit_vocabulary(counts: DataFrame, known: int = 100_000, singles: int = 24, endings: int = 36, shared: int = 4) -> Vocabulary:
     """The most frequent words and endings, and the totals of all classes over the whole table of counts."""
-    top = [(bytes(r["word"]), r["n"]) for r in counts.filter(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(known).collect()]
+    top = frequent_words(counts, known)
     ends = counts.filter(F.length("word") == 0).agg(F.sum("n")).first()[0] or 0
     words = [END, *(w for w, _ in top)]
     singles = min(singles, len(words))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.groups import hashed_share
 from ledgerline.llm.words import split_words
 
 
@@ -69,15 +70,17 @@ def fit(
     least_documents: int = 6,
     least_departure: float = 6.0,
 ) -> SeverityModel:
-    """Fit on at most ``sample_rows`` labelled texts, those with the smallest text hashes; copies of a text count once.
+    """Fit on about ``sample_rows`` labelled texts, chosen by a hash of the text, or on all if there are fewer; copies
+    of a text count once.
 
     Grades are whole numbers from 0; rows without one are left out.  A word can carry weight if at least
     ``least_documents`` of the texts hold it and the share of them that reaches some grade departs from that of all
     texts by ``least_departure`` standard errors.  Without labels, or with one grade only, every text scores 0.
     """
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
-    known = labelled.select(text.alias("text"), F.col(grade_column).cast("int").alias("grade")).filter("grade >= 0")
-    chosen = known.groupBy(F.xxhash64("text").alias("hash")).agg(F.max("grade").alias("grade"), F.min("text").alias("text")).orderBy("hash").limit(sample_rows).select("text", "grade").checkpoint()
+    known = labelled.select(text.alias("text"), F.col(grade_column).cast("int").alias("grade")).filter("grade >= 0").withColumn("hash", F.xxhash64("text"))
+    share = hashed_share(F.col("hash"), sample_rows, known.agg(F.count_distinct("hash")).first()[0])
+    chosen = known.filter(share).groupBy("hash").agg(F.max("grade").alias("grade"), F.min("text").alias("text")).checkpoint()
     count, top = chosen.agg(F.count("*"), F.max("grade")).first()
     if not count or not top:
         return SeverityModel({}, np.zeros(0))
@@ -99,7 +102,7 @@ def fit(
     def chosen_words(texts: pa.Array) -> pa.Array:
         return pa.array([sorted(place[w] for w in place.keys() & set(split_words(t.as_py()))) for t in texts], pa.list_(pa.int32()))
 
-    sample = chosen.select(chosen_words("text").alias("words"), "grade").collect()
+    sample = sorted(chosen.select("hash", chosen_words("text").alias("words"), "grade").collect())
     rows = np.repeat(np.arange(len(sample)), [len(r["words"]) for r in sample])
     columns = np.array([w for r in sample for w in r["words"]], np.int64)
     weights, thresholds = fit_thresholds(rows, columns, np.array([r["grade"] for r in sample]), len(words))
