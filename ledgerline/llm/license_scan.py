@@ -36,7 +36,7 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 )
 _WORD = re.compile(r"[a-z0-9]+")
-_NOTICE = re.compile(rb"(?i)[^\n]*(?:licen[cs]|permission|redistribut)[^\n]*")
+_MENTION = re.compile(rb"licen[cs]|permission|redistribut")
 LICENSE_FILE = r"(?i)(?:^|/)(?:licen[cs]e|copying|notice)(?:\.[a-z]+)?$"
 
 
@@ -59,6 +59,17 @@ class Templates:
         return max(((sum(x * other.get(w, 0.0) for w, x in own.items()), name) for name, other in self.vectors), key=lambda found: found[0])
 
 
+def notice_lines(text: bytes) -> list[bytes]:
+    """The lines that mention a licence, each once, in time linear in the text."""
+    low, at, lines = text.lower(), 0, []
+    if b"licen" in low or b"permission" in low or b"redistribut" in low:
+        while found := _MENTION.search(low, at):
+            begin, at = low.rfind(b"\n", at, found.start()) + 1 or at, low.find(b"\n", found.end())
+            at = len(low) if at < 0 else at
+            lines.append(text[begin:at])
+    return lines
+
+
 def notice(text: Column, whole: Column, least_cosine: float = 0.8) -> Column:
     """The licence a text states, with the cosine to its template: null below ``least_cosine`` or without a notice.
 
@@ -73,7 +84,7 @@ def notice(text: Column, whole: Column, least_cosine: float = 0.8) -> Column:
             out = []
             for text, entire in zip(texts, wholes):
                 text = text.as_py() or b""
-                parts = [m.decode("utf-8", "replace") for m in _NOTICE.findall(text)] if re.search(rb"(?i)licen[cs]|permission|redistribut", text) else []
+                parts = [line.decode("utf-8", "replace") for line in notice_lines(text)]
                 if entire.as_py() and text:
                     parts.append(text.decode("utf-8", "replace"))
                 cosine, name = max((templates.best(p) for p in parts), key=lambda found: found[0], default=(0.0, None))
