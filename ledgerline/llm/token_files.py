@@ -19,11 +19,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Encoded words kept by a Python worker before it starts over, so that frequent words are encoded once.
-REMEMBERED_WORDS = 500_000
+#: Encoded words of one generation; a Python worker keeps two, so that words in use are encoded once.
+REMEMBERED_WORDS = 600_000
+#: Text encoded at once, unless a single document is longer.
+BLOCK_BYTES = 8 << 20
 
 
 class WordEncoder:
@@ -39,23 +42,47 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[n for token, n in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        # No token spans this white space, and no normalisation crosses it.
-        split = [t.replace("\t", " ").replace("\n", " ").replace("\r", " ").split(" ") for t in texts]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's begin and the last one's end.
+
+        Texts are split, and their words told apart, by Arrow; only distinct words are looked at one by one.
+        """
+        # No token spans ASCII white space, and no normalisation crosses it.
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._know(distinct)
+        found = [self.known[w] for w in distinct]
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        pieces = pa.LargeListArray.from_arrays(np.concatenate(([0], np.cumsum(lengths))), np.frombuffer(b"".join(found), "<i4"))
+        ids = pieces.take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
+
+    def _know(self, words: list[str]) -> None:
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         known = self.known
-        new = {w: _split_end(w) for w in set().union(*split).difference(known)}
-        self._learn(list({p for parts in new.values() for p in parts}.difference(known)))
-        for word, parts in new.items():
-            known[word] = known[parts[0]] if len(parts) == 1 else known[parts[0]] + known[parts[1]]
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        new = set(words).difference(known)
+        self._recall(new)
+        plain = {w for w in new if w.isalpha()}
+        ended = {w: _split_end(w) for w in new - plain}
+        pieces = plain.union(*ended.values()).difference(known)
+        self._recall(pieces)
+        self._learn(list(pieces))
+        for word, parts in ended.items():
+            known[word] = b"".join([known[p] for p in parts])
+
+    def _recall(self, words: set[str]) -> None:
+        """Take the words that the older generation knows out of ``words`` and into the present one."""
+        again = words.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        words -= again
 
     def _learn(self, pieces: list[str]) -> None:
         plain = [p for p in pieces if p.isalpha()]
@@ -112,26 +139,24 @@ def write_token_files(
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, start, end = _encoder(shared.value), 0, np.array([end_id], "<u4").tobytes()
+        encoder, start = _encoder(shared.value), 0
         file = TaskContext.get().partitionId()
         for batch in batches:
             begin, size = 0, 0
             for at in range(batch.num_rows):
                 size += len(batch.column(1)[at].as_buffer())
-                if size < (2 << 20) and at < batch.num_rows - 1:
+                if size < BLOCK_BYTES and at < batch.num_rows - 1:
                     continue
                 rows = batch.slice(begin, at + 1 - begin)
-                ids = [i + end for i in encoder.encode(rows.column(1).to_pylist())]
-                lengths = np.array([len(i) // 4 for i in ids], np.int64)
-                offsets = np.concatenate(([0], np.cumsum(lengths)))
-                flat = np.frombuffer(b"".join(ids), "<i4")
+                ids, offsets = encoder.encode(rows.column(1))
+                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "file": pa.array(np.full(len(ids), file, np.int32)),
+                        "file": pa.array(np.full(rows.num_rows, file, np.int32)),
                         "doc_id": rows.column(0),
                         "start_in_file": pa.array(start + offsets[:-1]),
-                        "n_tokens": pa.array(lengths.astype(np.int32)),
-                        "token_ids": pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(flat)),
+                        "n_tokens": pa.array(np.diff(offsets).astype(np.int32)),
+                        "token_ids": pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids)),
                     }
                 )
                 start += int(offsets[-1])
