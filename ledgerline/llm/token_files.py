@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Encoded words of one generation; a Python worker keeps two, so that words in use are encoded once.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 #: Text encoded at once, unless a single document is longer.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
 class WordEncoder:
