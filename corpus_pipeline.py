@@ -17,9 +17,8 @@ from ledgerline.sinks.tables import work_location
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose expected severity, learned from the labelled ones, reaches one half."""
-    grades = spark.read.parquet(f"{folder}/labels.parquet").select(F.col("doc_id").alias("labelled_id"), F.col("toxic").alias("grade"))
-    labelled = docs.select("doc_id", "text").join(grades, F.col("doc_id") == F.col("labelled_id")).select("text", "grade")
-    return toxicity.remove_toxic(docs, toxicity.fit(labelled), reject_from=0.5)
+    grades = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("grade"))
+    return toxicity.remove_toxic(docs, toxicity.fit_documents(docs, grades), reject_from=0.5)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

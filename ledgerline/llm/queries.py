@@ -32,9 +32,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def severity_model(spark: SparkSession, folder: str) -> toxicity.SeverityModel:
     """The severity model fitted to the labelled documents of a folder."""
-    grades = _table(spark, folder, "labels").select(F.col("doc_id").alias("id"), F.col("toxic").alias("grade"))
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return toxicity.fit(docs.join(grades, F.col("doc_id") == F.col("id")).select("text", "grade"))
+    grades = _table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    return toxicity.fit_documents(_table(spark, folder, "documents"), grades)
 
 
 def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,24 +61,41 @@ def expected_severity(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return (1 / (1 + np.exp(np.clip(thresholds[None, :] - scores[:, None], -500, 500)))).sum(1)
 
 
+def text_hash(text: Column) -> Column:
+    """What tells texts apart for the fit; a null text counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")).cast("binary"))
+
+
+def fit_documents(docs: DataFrame, grades: DataFrame, **options) -> SeverityModel:
+    """:func:`fit` on the ``docs`` (doc_id, text) that ``grades`` (doc_id, grade) names.
+
+    Texts are hashed before they meet their grades, so only the hashes and the sampled texts are shuffled.
+    """
+    hashed = docs.select("doc_id", "text", text_hash(F.col("text")).alias("hash"))
+    named = grades.select(F.col("doc_id").alias("graded"), "grade")
+    return fit(hashed.join(named, F.col("doc_id") == F.col("graded")).select("text", "grade", "hash"), hash_column="hash", **options)
+
+
 def fit(
     labelled: DataFrame,
     text_column: str = "text",
     grade_column: str = "grade",
+    hash_column: str | None = None,
     sample_rows: int = 50_000,
     vocabulary: int = 1_000,
     least_documents: int = 6,
     least_departure: float = 6.0,
 ) -> SeverityModel:
     """Fit on about ``sample_rows`` labelled texts, chosen by a hash of the text, or on all if there are fewer; copies
-    of a text count once.
+    of a text count once.  ``hash_column`` names the :func:`text_hash` where the rows hold it already.
 
     Grades are whole numbers from 0; rows without one are left out.  A word can carry weight if at least
     ``least_documents`` of the texts hold it and the share of them that reaches some grade departs from that of all
     texts by ``least_departure`` standard errors.  Without labels, or with one grade only, every text scores 0.
     """
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
-    known = labelled.select(text.alias("text"), F.col(grade_column).cast("int").alias("grade")).filter("grade >= 0").withColumn("hash", F.xxhash64("text"))
+    hashed = F.col(hash_column) if hash_column else text_hash(F.col(text_column))
+    known = labelled.select(text.alias("text"), F.col(grade_column).cast("int").alias("grade"), hashed.alias("hash")).filter("grade >= 0")
     share = hashed_share(F.col("hash"), sample_rows, known.agg(F.count_distinct("hash")).first()[0])
     chosen = known.filter(share).groupBy("hash").agg(F.max("grade").alias("grade"), F.min("text").alias("text")).checkpoint()
     count, top = chosen.agg(F.count("*"), F.max("grade")).first()
