@@ -252,8 +252,11 @@ def keep_one_each(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     whole = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("id"))
     plain = per_id.filter("rows = 1 and doc_id is not null")
     kept = whole.join(plain, F.col("id") == F.col("doc_id"), "left_semi").select("doc")
+    repeated = per_id.filter("rows > 1 or doc_id is null")
+    if repeated.isEmpty():
+        return kept.select("doc.*")
     # An id on several rows does not tell which of them was chosen: their texts do.
-    unclear = whole.join(per_id.filter("rows > 1 or doc_id is null"), F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
+    unclear = whole.join(repeated, F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
     printed = unclear.withColumn("print", fingerprint(F.col(f"doc.{text_column}"), shingle_words))
     pairs = found.filter("chosen").select("doc_id", "fp")
     one = printed.join(pairs, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("print") == F.col("fp")), "left_semi").groupBy("id", "print")
