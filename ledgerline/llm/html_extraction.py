@@ -6,7 +6,8 @@ lines; between the point where the sums surge and the point where they dive lies
 heaviest stretch marks the article.  The article's own short lines (headings, one-word paragraphs) belong to it, so
 the cut is made at the borders of the element that encloses the stretch.
 
-Lines inside elements that cannot hold article text, by their tag, role or class, count as empty.
+Lines inside elements that cannot hold article text, by their tag, role or class, count as empty.  An element around
+the article itself is no such part, whatever its name: layout wrappers are often named after the sidebar beside the text.
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ NAMES = frozenset(
     share sharing sidebar skip social sponsor sponsored subscribe toolbar widget""".split()
 )
 
+#: Those of them that name what readers wrote, which can be longer than the article.
+COMMENTS = frozenset("comment comments disqus replies".split())
+
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
@@ -53,27 +57,54 @@ class Line:
     linked: int  # characters inside links
     aside: bool
     path: tuple[int, ...]  # the enclosing containers
+    parts: tuple[int, ...] = ()  # the enclosing elements that are set aside
+
+    @property
+    def weight(self) -> int:
+        return 0 if 2 * self.linked > len(self.text) else len(self.text)
 
 
-def _sets_aside(name: str, attributes: str, in_article: bool) -> bool:
+def _sets_aside(name: str, attributes: str, in_article: bool) -> str:
+    """Why an element is set aside: its "tag", its "name", or a name for "comments"; empty if it is not."""
     if name in ASIDE or name == "header" and not in_article:
-        return True
+        return "name" if name == "form" else "tag"
     if name in ("html", "body", "main", "article") or not attributes:
-        return False
+        return ""
     for key, value in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), value.strip("\"'")
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value.lower() in ROLES:
-            return True
-        if key in ("class", "id") and any(w.lower() in NAMES for w in _WORD.findall(value)):
-            return True
-    return False
+            return "name" if key == "role" else "tag"
+        if key in ("class", "id") and (found := NAMES.intersection(w.lower() for w in _WORD.findall(value))):
+            return "comments" if found & COMMENTS else "name"
+    return ""
+
+
+def _around_text(lines: list[Line], names: dict[int, str], reasons: list[str], around: dict[int, tuple[int, ...]]) -> set[int]:
+    """The elements set aside that hold the main or article element, or most of the running text of a page without one."""
+    held: Counter[int] = Counter()
+    for x in lines:
+        held.update(dict.fromkeys((k for k in x.path if k in around), x.weight))
+    for kind in ("main", "article"):
+        first = next((k for k in around if names[k] == kind and held[k]), None)
+        if first is not None:
+            wrappers = set(around[first])
+            inside = sum(x.weight for x in lines if x.parts and wrappers.issuperset(x.parts))
+            # Cards and comments are articles too; they do not outweigh a text outside.
+            return wrappers if kind == "main" or inside >= sum(x.weight for x in lines if not x.parts) else set()
+    running = [x for x in lines if all(reasons[k] != "tag" for k in x.parts)]
+    total, within = sum(x.weight for x in running), Counter()
+    for x in running:
+        within.update(dict.fromkeys(x.parts, x.weight))
+    return {k for k, n in within.items() if 2 * n > total and (reasons[k] != "comments" or n == total)}
 
 
 def split_lines(page: str) -> tuple[list[Line], dict[int, str]]:
     """The page's non-empty blocks of text in order, and the name of every container in their paths."""
     lines: list[Line] = []
     names: dict[int, str] = {}
-    stack: list[tuple[str, bool, bool, int]] = []  # open elements: name, set aside, in an article, container number or -1
+    reasons: list[str] = []  # of the elements set aside
+    around: dict[int, tuple[int, ...]] = {}  # the elements set aside around each main and article element
+    stack: list[tuple[str, tuple[int, ...], bool, int]] = []  # open elements: name, enclosing ones set aside, in an article, container number or -1
     open_names: Counter[str] = Counter()
     pieces: list[str] = []
     linked = in_link = 0
@@ -82,7 +113,8 @@ def split_lines(page: str) -> tuple[list[Line], dict[int, str]]:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            lines.append(Line(text, linked, bool(stack) and stack[-1][1], tuple(s[3] for s in stack if s[3] >= 0)))
+            parts = stack[-1][1] if stack else ()
+            lines.append(Line(text, linked, bool(parts), tuple(s[3] for s in stack if s[3] >= 0), parts))
         pieces.clear()
         linked = 0
 
@@ -133,16 +165,25 @@ def split_lines(page: str) -> tuple[list[Line], dict[int, str]]:
             if name in CONTAINERS:
                 number = len(names)
                 names[number] = name
-            _, aside, in_article, _ = stack[-1] if stack else ("", False, False, -1)
-            stack.append((name, aside or _sets_aside(name, attributes, in_article), in_article or name in ("article", "main"), number))
+            _, parts, in_article, _ = stack[-1] if stack else ("", (), False, -1)
+            if name in ("article", "main"):
+                around[number] = parts
+            elif reason := _sets_aside(name, attributes, in_article):
+                parts = (*parts, len(reasons))
+                reasons.append(reason)
+            stack.append((name, parts, in_article or name in ("article", "main"), number))
             open_names[name] += 1
     flush()
+    if any(x.aside for x in lines):
+        wrappers = _around_text(lines, names, reasons, around)
+        for x in lines:
+            x.aside = not wrappers.issuperset(x.parts)
     return lines, names
 
 
 def running_text(lines: list[Line], window: int = 3) -> tuple[int, int]:
     """The stretch of lines with the most text between a surge and a dive of the window sums; empty if there is no text."""
-    weights = [0 if x.aside or 2 * x.linked > len(x.text) else len(x.text) for x in lines]
+    weights = [0 if x.aside else x.weight for x in lines]
     sums = [sum(weights[i : i + window]) for i in range(len(weights))]
     best, best_weight, surge, held = (0, 0), 0, None, 0
     for i in range(len(lines) + 1):

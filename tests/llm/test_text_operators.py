@@ -113,3 +113,14 @@ def test_main_text(spark, tables):
     for row in pages.select("html", extract(F.col("html")).alias("text")).collect():
         article = row.html[row.html.index("<article>") : row.html.index("</article>")]
         assert "".join(main_text(article).split()) == "".join(row.text.split()) != ""
+
+
+def test_wrappers_named_after_page_parts_keep_the_article():
+    words = "The article goes on with a long sentence about the matter at hand."
+    for wrapper in ('div class="content-sidebar-wrap"', 'div class="page has-sidebar"', "form", 'div id="nav-comments"'):
+        tag = wrapper.split()[0]
+        for inner in ("article", "main", "section"):
+            page = f"<body><nav>Menu</nav><{wrapper}><{inner}><h1>Head</h1><p>{words}</p><p>{words}</p></{inner}><div class=sidebar>Other things</div></{tag}><footer>(c)</footer></body>"
+            assert main_text(page) == f"Head\n{words}\n{words}"
+    comments = f'<body><div><p>{words}</p></div><div id="comments"><article><p>{words * 3}</p></article></div></body>'
+    assert words * 3 not in main_text(comments.replace("article", "div"))
