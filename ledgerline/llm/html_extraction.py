@@ -45,6 +45,8 @@ NAMES = frozenset(
 
 #: Those of them that name what readers wrote, which can be longer than the article.
 COMMENTS = frozenset("comment comments disqus replies".split())
+#: Characters from which a block counts as running text; shorter ones do if they end like a sentence.
+RUNNING = 40
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
@@ -197,6 +199,17 @@ def running_text(lines: list[Line], window: int = 3) -> tuple[int, int]:
     return best
 
 
+def _heaviest_article(running: list[Line], names: dict[int, str]) -> tuple[int, ...]:
+    """The path to the outermost main or article element with most of the text; empty if there is none."""
+    held: Counter[tuple[int, ...]] = Counter()
+    for x in running:
+        outermost = next((i for i, k in enumerate(x.path) if names[k] in ("article", "main")), None)
+        if outermost is not None:
+            held[x.path[: outermost + 1]] += x.weight
+    path, weight = max(held.items(), key=lambda found: found[1], default=((), 0))
+    return path if 2 * weight > sum(x.weight for x in running) else ()
+
+
 def main_text(page: str | None, window: int = 3) -> str:
     """The article of a page: its blocks in order, one a line, white space folded; empty for a page without one."""
     lines, names = split_lines(page or "")
@@ -204,8 +217,8 @@ def main_text(page: str | None, window: int = 3) -> str:
     stretch = [x for x in lines[begin:end] if not x.aside]
     if not stretch:
         return ""
-    heavy = max(len(x.text) for x in stretch) / 4
-    paths = [x.path for x in stretch if len(x.text) >= heavy and 2 * x.linked <= len(x.text)] or [x.path for x in stretch]
+    running = [x for x in stretch if x.weight and (len(x.text) >= RUNNING or x.text.endswith((".", "!", "?", "…", "。", "！", "？")))] or stretch
+    paths = [x.path for x in running]
     shared = 0
     while all(len(p) > shared and p[shared] == paths[0][shared] for p in paths):
         shared += 1
@@ -213,6 +226,8 @@ def main_text(page: str | None, window: int = 3) -> str:
     articles = [k for k, c in enumerate(home) if names[c] in ("article", "main")]
     if articles:
         home = home[: articles[-1] + 1]
+    elif article := _heaviest_article(running, names):
+        home = article
     elif len(paths) == 1 and len(home) > 1 and names[home[-2]] not in ("html", "body"):
         home = home[:-1]
     return "\n".join(x.text for x in lines if not x.aside and x.path[: len(home)] == home)

@@ -124,3 +124,10 @@ def test_wrappers_named_after_page_parts_keep_the_article():
             assert main_text(page) == f"Head\n{words}\n{words}"
     comments = f'<body><div><p>{words}</p></div><div id="comments"><article><p>{words * 3}</p></article></div></body>'
     assert words * 3 not in main_text(comments.replace("article", "div"))
+
+
+def test_sections_with_shorter_paragraphs_belong_to_the_article():
+    long, short = "A very long paragraph with many words in it. " * 40, "A short paragraph of the same text."
+    sections = [["First", long.strip(), long.strip()], ["Second", short, short], ["Third", short]]
+    body = "".join(f"<section><h2>{s[0]}</h2>{''.join(f'<p>{p}</p>' for p in s[1:])}</section>" for s in sections)
+    assert main_text(f"<body><nav>Menu</nav><div>{body}</div><footer>(c)</footer></body>") == "\n".join(x for s in sections for x in s)
