@@ -57,6 +57,39 @@ def _mod97(match: Column) -> Column:
     return F.aggregate(F.filter(F.split(turned, ""), lambda c: c != ""), F.lit(0), add) == 1
 
 
+#: The countries whose account numbers have a length, so that a number ends where it should and not with the next word.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Two letters, two digits and the rest in fours, with or without spaces between them."""
+
+    def of_length(length: int, countries: str) -> str:
+        fours, more = divmod(length - 4, 4)
+        return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{fours}}}" + (rf"\x20?[A-Z0-9]{{{more}}}" if more else "")
+
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(of_length(*x) for x in IBAN_LENGTHS.items())})(?![A-Za-z0-9])"
+
+
 KINDS = (
     Kind(
         "email",
@@ -69,7 +102,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _octets, ".", 0.7, r"\bip\b|address|server|host"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9]){13,}+", _luhn, None, 0.8, "card|visa|credit|payment|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: F.length(_digits(match)).between(10, 15), "+", 0.8, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _mod97, None, 0.8, "iban|account|konto|compte|cuenta"),
+    Kind("iban", _iban_pattern(), _mod97, None, 0.8, "iban|account|konto|compte|cuenta"),
     Kind("local_phone", r"(?<![0-9+.-])(?:\([0-9]{3}\)|[0-9]{3})[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])", lambda match: F.lit(True), None, 0.3, r"phone|\bcall\b|\btel\b|mobile|\bfax\b"),
 )
 

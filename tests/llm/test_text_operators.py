@@ -76,6 +76,7 @@ def test_personal_data_spans(spark):
         "pay 4111 1111 1111 1111, not 4111111111111112": "card:4:23",
         "+1 (017) 555-7713 or +1 23": "phone:0:17",
         "GB82 WEST 1234 5698 7654 32 GB83WEST12345698765432": "iban:0:27",
+        "AT61 1904 3002 3457 3201 BIC X, BE68 5390 0754 7034 12": "iban:0:24,iban:32:51",
         "call 555-123-4567": "local_phone:5:17",
         "part 555-123-4567": "",
         "": "",
