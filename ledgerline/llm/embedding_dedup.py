@@ -3,7 +3,8 @@
 Each half of the vectors has a codebook of its own; the pairs of codewords form a grid of cells, far finer than the
 codebooks are large.  Every vector lies in the cell of its two nearest codewords, and looks for partners in the cells
 nearest to itself, in the order in which the sum of both distances grows (the multi-sequence order), as many as are
-needed to meet a vector of the least similarity with the target recall.  What a cell holds is then compared exactly,
+needed to meet a vector of the least similarity with the target recall: both one displaced in any direction and the
+partners that sampled vectors really have among all rows.  What a cell holds is then compared exactly,
 in double precision, in blocks of bounded size.
 
 The codebooks are fitted on a bounded sample; every vector is indexed and searched.  Equal vectors are folded into one
@@ -104,6 +105,41 @@ def fit_index(sample: np.ndarray, rows: int, least_cosine: float, target_recall:
     return MultiIndex(width, books, int(np.ceil(np.quantile(needed, target_recall))))
 
 
+def real_visits(classes: DataFrame, probe: np.ndarray, index: MultiIndex, target_recall: float, least_cosine: float) -> int:
+    """The visits after which sampled vectors meet their partners among all ``classes`` with ``target_recall``.
+
+    Every row is compared with every sampled vector, in blocks; only the cells of partners and their numbers are
+    gathered.  Each sampled vector with partners counts the same, however many it has.
+    """
+    shared = classes.sparkSession.sparkContext.broadcast((probe, index))
+
+    def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        probe, index = shared.value
+        cells = len(index.books[0]) * len(index.books[1])
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK):
+                rows = unit_rows(batch.column(0).slice(at, BLOCK), index.width)
+                cosines = probe @ rows.T
+                # A sampled vector is no partner of its own.
+                p, row = np.nonzero((cosines >= least_cosine) & (cosines < 1 - 1e-12))
+                if len(p):
+                    found, n = np.unique(p * cells + nearest_cells(rows, MultiIndex(index.width, index.books, 1))[row, 0], return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"probe": pa.array(found // cells, pa.int32()), "cell": pa.array(found % cells, pa.int32()), "n": pa.array(n, pa.int64())})
+
+    met = classes.select("embedding").mapInArrow(partners, "probe int, cell int, n bigint").groupBy("probe", "cell").agg(F.sum("n").alias("n")).collect()
+    if not met:
+        return 1
+    p, cell, n = np.array([tuple(r) for r in met], np.int64).T
+    needed = np.empty(len(p), np.int64)
+    for k in np.unique(p):
+        order = cell_order(probe[k : k + 1], index.books)[0]
+        needed[p == k] = np.searchsorted(np.sort(order), order[cell[p == k]]) + 1
+    share = n / np.bincount(p, n)[p]
+    by = needed.argsort(kind="stable")
+    reached = share[by].cumsum() / share.sum()
+    return int(needed[by][min(np.searchsorted(reached, target_recall), len(by) - 1)])
+
+
 _FOUND = "key bigint, links bigint, low bigint, root bigint, root_low bigint"
 
 
@@ -174,7 +210,9 @@ def linked_vectors(
     if not count:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
     sampled = classes.filter(hashed_share(F.col("embedding"), fit_rows, count)).select("embedding").orderBy(F.xxhash64("embedding")).toArrow().column(0).combine_chunks()
-    index = fit_index(unit_rows(sampled, width), count, least_cosine, target_recall)
+    sample = unit_rows(sampled, width)
+    index = fit_index(sample, count, least_cosine, target_recall)
+    index.visits = max(index.visits, real_visits(classes, sample[:: max(1, len(sample) // 1000)], index, target_recall, least_cosine))
     shared = spark.sparkContext.broadcast(index)
 
     @F.arrow_udf("array<int>")
