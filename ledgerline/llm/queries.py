@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, embedding_dedup, html_extraction, language_model, mixing, personal_data, simhash_dedup, token_files, toxicity
+from ledgerline.llm import (
+    decontamination,
+    embedding_dedup,
+    html_extraction,
+    importance_resampling,
+    language_model,
+    mixing,
+    personal_data,
+    simhash_dedup,
+    token_counts,
+    token_files,
+    toxicity,
+    whitening,
+)
 from ledgerline.sinks.tables import work_location
 
 
@@ -97,3 +110,22 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     bucket = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7
     scored = language_model.score_texts(_table(spark, folder, "documents"), training=bucket != 2)
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_counts_of_documents(spark: SparkSession, folder: str, name: str = "piece_bpe_32k.model") -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it is too long for a context of 4096 tokens."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        n_tokens = token_counts.token_count(F.col("text"), file.read())
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint")
+    counted = _table(spark, folder, "documents").select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their 32 leading principal components, in standard deviations."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), components=32).withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of the documents that a weighted draw takes for resembling the benchmark, ranked, beside all others."""
+    return importance_resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), share=(5, 100), least_words=20)
