@@ -95,30 +95,14 @@ def element_fields(elements: DataFrame, cat) -> DataFrame:
     return typed.join(delivery_method_lookup(cat), "method_key", "left").drop("method_key")
 
 
-def ingest_purchase_orders(spark: SparkSession, source, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
-    """New purchase order rows, one per element of the feed's PurchaseOrders arrays.
-
-    Elements are numbered by (received_at, feed_id, position) and keyed
-    above the largest purchase order id of the existing table and the target.  The supplier's primary
-    contact and its lowest existing editor id are looked up.  With
-    ``target``, the rows are appended to that purchase orders table and read
-    back from it (a fresh work folder when not given; ``target=False``
-    returns the rows without writing).
-    """
-    cat = catalog(spark, source)
-    existing = cat.table("purchase_orders")
-    top = existing.agg(F.max("purchase_order_id")).first()[0] or 0
-    if target is None:
-        target = sink.work_location(spark, "ingest_purchase_orders")
-    elements, start = _unseen(feed_elements(unique_documents(cat)), spark, target, "purchase_order_id", top)
-    fields = element_fields(elements, cat)
-    numbered = assign_consecutive_keys(fields, ["received_at", "feed_id", "element_index"], start, key="purchase_order_id")
+def purchase_order_rows(numbered: DataFrame, cat, as_of) -> DataFrame:
+    """Purchase order rows for feed elements with their fields and keys, contact and editor looked up by supplier."""
     suppliers = cat.dim(
         cat.table("supplier_accounts").select("supplier_id", F.col("primary_contact_person_id").alias("contact_person_id")),
         "supplier_accounts",
     )
-    editors = existing.groupBy("supplier_id").agg(F.min("last_edited_by").alias("last_edited_by"))
-    rows = (
+    editors = cat.table("purchase_orders").groupBy("supplier_id").agg(F.min("last_edited_by").alias("last_edited_by"))
+    return (
         numbered.join(suppliers, "supplier_id", "left")
         .join(editors, "supplier_id", "left")
         .select(
@@ -132,29 +116,31 @@ def ingest_purchase_orders(spark: SparkSession, source, as_of=DEFAULT_AS_OF, tar
             *ORIGIN,
         )
     )
-    return _append(rows, spark, target) if target else rows.drop(*ORIGIN)
 
 
-def ingest_stock_items(spark: SparkSession, source, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
-    """A new stock item from element 0 of each feed document with a non-empty PurchaseOrders array.
+def ingest_purchase_orders(spark: SparkSession, source, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """New purchase order rows, one per element of the feed's PurchaseOrders arrays.
 
-    Items are numbered by (received_at, feed_id) above the largest existing
-    stock item id; ``valid_to`` is the latest ``valid_to`` of the catalogue.
-    Values that do not convert become NULL.  The items are appended to
-    ``target`` as for :func:`ingest_purchase_orders`.
+    Elements are numbered by (received_at, feed_id, position) and keyed
+    above the largest purchase order id of the existing table and the target.  The supplier's primary
+    contact and its lowest existing editor id are looked up.  With
+    ``target``, the rows are appended to that purchase orders table and read
+    back from it (a fresh work folder when not given; ``target=False``
+    returns the rows without writing).
     """
     cat = catalog(spark, source)
-    items = cat.table("stock_items")
-    bounds = items.agg(F.max("stock_item_id"), F.max("valid_to")).first()
-    top, valid_to = bounds[0] or 0, bounds[1]
-    doc = js.parse("payload")
-    first = unique_documents(cat).select(
-        "feed_id", "received_at", F.try_element_at(js.get(doc, "$.PurchaseOrders", "array<variant>"), F.lit(1)).alias("e")
-    ).filter(F.col("e").isNotNull()).withColumn("element_index", F.lit(0))
+    top = cat.table("purchase_orders").agg(F.max("purchase_order_id")).first()[0] or 0
     if target is None:
-        target = sink.work_location(spark, "ingest_stock_items")
-    elements, start = _unseen(first, spark, target, "stock_item_id", top)
-    numbered = assign_consecutive_keys(elements, ["received_at", "feed_id"], start, key="stock_item_id")
+        target = sink.work_location(spark, "ingest_purchase_orders")
+    elements, start = _unseen(feed_elements(unique_documents(cat)), spark, target, "purchase_order_id", top)
+    fields = element_fields(elements, cat)
+    numbered = assign_consecutive_keys(fields, ["received_at", "feed_id", "element_index"], start, key="purchase_order_id")
+    rows = purchase_order_rows(numbered, cat, as_of)
+    return _append(rows, spark, target) if target else rows.drop(*ORIGIN)
+
+
+def stock_item_rows(numbered: DataFrame, as_of, valid_to) -> DataFrame:
+    """Stock item rows for feed elements ``e`` with a ``stock_item_id``."""
     e = F.col("e")
     outer_kind = js.kind(e, "$.OuterPackageId[0]")
     first_outer = F.when(
@@ -162,7 +148,7 @@ def ingest_stock_items(spark: SparkSession, source, as_of=DEFAULT_AS_OF, target:
         js.get(e, "$.OuterPackageId[0]", "bigint"),
     )
     none_s = F.lit(None).cast("string")
-    rows = numbered.select(
+    return numbered.select(
         "stock_item_id",
         js.scalar_text(e, "$.StockItemName").alias("stock_item_name"),
         text.strict_int(js.scalar_text(e, "$.Supplier")).alias("supplier_id"),
@@ -190,6 +176,29 @@ def ingest_stock_items(spark: SparkSession, source, as_of=DEFAULT_AS_OF, target:
         F.lit(valid_to).cast("timestamp_ntz").alias("valid_to"),
         *ORIGIN,
     )
+
+
+def ingest_stock_items(spark: SparkSession, source, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """A new stock item from element 0 of each feed document with a non-empty PurchaseOrders array.
+
+    Items are numbered by (received_at, feed_id) above the largest existing
+    stock item id; ``valid_to`` is the latest ``valid_to`` of the catalogue.
+    Values that do not convert become NULL.  The items are appended to
+    ``target`` as for :func:`ingest_purchase_orders`.
+    """
+    cat = catalog(spark, source)
+    items = cat.table("stock_items")
+    bounds = items.agg(F.max("stock_item_id"), F.max("valid_to")).first()
+    top, valid_to = bounds[0] or 0, bounds[1]
+    doc = js.parse("payload")
+    first = unique_documents(cat).select(
+        "feed_id", "received_at", F.try_element_at(js.get(doc, "$.PurchaseOrders", "array<variant>"), F.lit(1)).alias("e")
+    ).filter(F.col("e").isNotNull()).withColumn("element_index", F.lit(0))
+    if target is None:
+        target = sink.work_location(spark, "ingest_stock_items")
+    elements, start = _unseen(first, spark, target, "stock_item_id", top)
+    numbered = assign_consecutive_keys(elements, ["received_at", "feed_id"], start, key="stock_item_id")
+    rows = stock_item_rows(numbered, as_of, valid_to)
     return _append(rows, spark, target) if target else rows.drop(*ORIGIN)
 
 
