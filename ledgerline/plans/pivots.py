@@ -2,8 +2,8 @@
 
 The static pivot lists its year columns up front.  The dynamic pivot takes
 its columns from the stock group dimension: the distinct names are fetched
-in a small job whose size is checked against a bound, then handed to
-``pivot`` so Spark never has to discover the values from the fact data.
+in a small job, then handed to ``pivot`` so Spark never has to discover the
+values from the fact data.
 """
 
 from __future__ import annotations
@@ -19,9 +19,6 @@ from ledgerline.sources.catalog import catalog
 
 DEFAULT_YEARS = (2013, 2014, 2015, 2016, 2017)
 
-# Most pivot columns a report may have; a larger dimension is an error, not a silent cut.
-MAX_PIVOT_COLUMNS = 1024
-
 
 def _item_groups(cat) -> DataFrame:
     g = cat.table("stock_item_groups").select("stock_item_id", "stock_group_id", "stock_group_name").distinct()
@@ -62,14 +59,16 @@ def group_by_year_pivot(spark: SparkSession, source, years=DEFAULT_YEARS, view_n
 def group_names(cat) -> list[str]:
     """Distinct stock group names, sorted ignoring case then by code point.
 
-    Fetched to the driver to name pivot columns; the number of names is
-    checked against ``MAX_PIVOT_COLUMNS``.
+    Fetched to the driver, since each names a column of the plan.
     """
     names = cat.table("stock_item_groups").select("stock_group_name").distinct()
-    rows = names.limit(MAX_PIVOT_COLUMNS + 1).collect()
-    if len(rows) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"more than {MAX_PIVOT_COLUMNS} stock groups; too many pivot columns")
-    return sorted((r[0] for r in rows if r[0] is not None), key=lambda s: (s.lower(), s))
+    return sorted((r[0] for r in names.collect() if r[0] is not None), key=lambda s: (s.lower(), s))
+
+
+def group_sales(cat) -> DataFrame:
+    """(stock_group_name, year, quantity): units sold per stock group and order year."""
+    per_group = _quantity_by_item_year(cat).join(_item_groups(cat), "stock_item_id")
+    return per_group.groupBy("stock_group_name", "year").agg(F.sum("qty").alias("quantity"))
 
 
 def year_by_group_pivot(spark: SparkSession, source, years=DEFAULT_YEARS, view_name: str | None = "year_by_group_pivot") -> DataFrame:
@@ -81,8 +80,8 @@ def year_by_group_pivot(spark: SparkSession, source, years=DEFAULT_YEARS, view_n
     cat = catalog(spark, source)
     names = group_names(cat)
     per_group = _quantity_by_item_year(cat, years).join(_item_groups(cat), "stock_item_id")
-    pivoted = per_group.groupBy("year").pivot("stock_group_name", names).agg(F.sum("qty"))
-    out = pivoted.select(F.col("year").cast("int"), *[F.col(f"`{n}`").cast("bigint").alias(n) for n in names])
+    pivoted = per_group.groupBy(F.col("year").cast("int").alias("year")).pivot("stock_group_name", names).agg(F.sum("qty"))
+    out = pivoted.toDF("year", *names)
     if view_name:
         out.createOrReplaceTempView(view_name)
     return out
