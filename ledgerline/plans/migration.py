@@ -138,22 +138,30 @@ def load_people(df: DataFrame, target: str) -> None:
     sink.append(df, target)
 
 
-def load_migrated_people(spark: SparkSession, source, target: str | None = None, as_of: str = "2016-05-31 00:00:00") -> DataFrame:
-    """Load the second database's people into the checked people table at ``target`` and return it as read back.
+def migrate_legacy_people(spark: SparkSession, source, as_of: str = "2016-05-31 00:00:00") -> DataFrame:
+    """People rows from ``legacy_persons`` and ``legacy_contacts``, with whole passwords.
 
-    Reads ``legacy_persons`` and ``legacy_contacts``; a person without a password, an e-mail or a phone row is left
-    out.  All rows are checked first.  If any breaks a rule, nothing is loaded and ``<target>/violations`` lists what
-    stood in the way; otherwise the rows become the table's content in one step, so a rerun repeats nothing.
+    A person without a password, an e-mail or a phone row is left out; one with two of a kind has a row for each.
     """
     cat = catalog(spark, source)
-    target = target or sink.work_location(spark, "load_migrated_people")
     persons = cat.table("legacy_persons").filter("password_salt is not null")
     contacts = cat.table("legacy_contacts")
     email, phone = (
         contacts.filter(F.col("contact_kind") == kind).select("business_entity_id", F.col("contact_value").alias(name))
         for kind, name in (("email", "email_address"), ("phone", "phone_number"))
     )
-    people = migrate_people(spark, persons, email, phone, persons, as_of=as_of, password_bytes=None).checkpoint()
+    return migrate_people(spark, persons, email, phone, persons, as_of=as_of, password_bytes=None)
+
+
+def load_migrated_people(spark: SparkSession, source, target: str | None = None, as_of: str = "2016-05-31 00:00:00") -> DataFrame:
+    """Load the second database's people into the checked people table at ``target`` and return it as read back.
+
+    All rows of :func:`migrate_legacy_people` are checked first.  If any breaks a rule, nothing is loaded and
+    ``<target>/violations`` lists what stood in the way; otherwise the rows become the table's content in one step, so
+    a rerun repeats nothing.
+    """
+    target = target or sink.work_location(spark, "load_migrated_people")
+    people = migrate_legacy_people(spark, source, as_of).checkpoint()
     violations = people_violations(people).checkpoint()
     if violations.isEmpty():
         sink.write_load(people, f"{target}/people", replace=True)

@@ -10,9 +10,11 @@ import datetime as dt
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions import dates
+from ledgerline.operators.intervals import interval_join
 from ledgerline.plans.model import current_order_lines, line_amount
 from ledgerline.sinks import tables as sink
 from ledgerline.sources.catalog import catalog
@@ -195,16 +197,14 @@ def reorder_proposals(spark: SparkSession, source, as_of: dt.date = dt.date(2016
 def missed_deal_discounts(spark: SparkSession, source) -> DataFrame:
     """Order lines charged above the best special deal in force for their customer and item, and by how much.
 
-    A deal may name an item, a customer, both or neither.  Each line therefore looks for deals under four keys, so
-    the join stays one on equal keys and months however many deals there are.
+    A deal may name an item, a customer, both or neither.  A line looks for deals once for each of these kinds that
+    exists, so the join stays one on equal keys and dates however many deals there are.
     """
     cat = catalog(spark, source)
-    months = F.explode(F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("interval 1 month")))
     deals = cat.table("special_deals").filter("start_date <= end_date").select(
         "special_deal_id",
         "start_date",
         "end_date",
-        months.alias("month"),
         F.col("stock_item_id").alias("for_item"),
         F.col("customer_id").alias("for_customer"),
         F.col("unit_price").alias("fixed_price"),
@@ -214,19 +214,20 @@ def missed_deal_discounts(spark: SparkSession, source) -> DataFrame:
     orders = cat.table("sales_orders").select("order_id", "customer_id", "order_date")
     items = cat.table("stock_items").select("stock_item_id", F.col("unit_price").alias("list_price"))
     lines = current_order_lines(cat, "order_id", "stock_item_id", "quantity", "unit_price").filter("unit_price is not null")
+    kinds = deals.select(F.col("for_item").isNotNull(), F.col("for_customer").isNotNull()).distinct().collect()
     nobody = F.lit(None).cast("bigint")
+    asked_for = [
+        F.struct((F.col("stock_item_id") if item else nobody).alias("item"), (F.col("customer_id") if customer else nobody).alias("customer"))
+        for item, customer in kinds or [(False, False)]
+    ]
     asked = (
         lines.join(orders, "order_id")
         .join(items, "stock_item_id", "left")
-        .withColumn("item", F.explode(F.array_distinct(F.array("stock_item_id", nobody))))
-        .withColumn("customer", F.explode(F.array_distinct(F.array("customer_id", nobody))))
-    )
-    same = (
-        (F.trunc("order_date", "month") == F.col("month"))
-        & F.col("item").eqNullSafe(F.col("for_item"))
-        & F.col("customer").eqNullSafe(F.col("for_customer"))
-        & F.col("order_date").between(F.col("start_date"), F.col("end_date"))
+        .select("*", F.explode(F.array_distinct(F.array(*asked_for))).alias("asked"))
+        .select("*", "asked.item", "asked.customer")
     )
+    deals = cat.dim(deals, "special_deals")
+    matched = interval_join(asked, "order_date", deals, "start_date", "end_date", on={"item": "for_item", "customer": "for_customer"})
     offered = F.least(
         F.col("fixed_price"),
         F.col("list_price") - F.col("discount_amount"),
@@ -234,11 +235,41 @@ def missed_deal_discounts(spark: SparkSession, source) -> DataFrame:
     ).cast("decimal(18,2)")
     line = ("order_line_id", "order_id", "customer_id", "stock_item_id", "unit_price", "quantity")
     best = (
-        asked.join(deals, same)
-        .withColumn("deal_price", offered)
+        matched.withColumn("deal_price", offered)
         .filter("unit_price > deal_price")
         .groupBy(*line)
         .agg(F.min(F.struct("deal_price", "special_deal_id")).alias("best"))
     )
     over = (F.col("unit_price") - F.col("best.deal_price")) * F.col("quantity").cast("decimal(10,0)")
     return best.select(*line[:4], "best.special_deal_id", "unit_price", "best.deal_price", over.cast("decimal(38,2)").alias("overcharge"))
+
+
+def sales_call_list(spark: SparkSession, source, as_of="2016-05-31", n: int = 100) -> DataFrame:
+    """The ``n`` customers to call first: overdue for an order by their own rhythm, most missed revenue first.
+
+    A customer's usual gap is the mean number of days between its order dates, and the missed revenue is its mean
+    revenue for an order date times the number of gaps by which it is overdue.  Each task keeps its own first ``n``
+    customers, so no task sorts them all.  The rows come sorted by ``position``.
+    """
+    cat = catalog(spark, source)
+    end = F.lit(dates.as_date(as_of))
+    orders = cat.table("sales_orders").select("order_id", "customer_id", "order_date").filter(F.col("order_date") <= end)
+    amounts = current_order_lines(cat, "order_id", "quantity", "unit_price").groupBy("order_id").agg(F.sum(line_amount()).alias("revenue"))
+    by_date = orders.join(amounts, "order_id", "left").groupBy("customer_id", "order_date").agg(F.sum("revenue").alias("revenue"))
+    customers = by_date.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_dates"), F.min("order_date").alias("first"), F.max("order_date").alias("last_order_date"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue")
+    )
+    gap = F.datediff("last_order_date", "first") / (F.col("n_dates") - 1)
+    overdue = (
+        customers.filter("n_dates > 1")
+        .withColumn("usual_gap_days", gap)
+        .withColumn("overdue_days", F.datediff(end, "last_order_date") - F.col("usual_gap_days"))
+        .filter("overdue_days > 0")
+        .withColumn("missed_revenue", F.col("revenue") / F.col("n_dates") * F.col("overdue_days") / F.col("usual_gap_days"))
+    )
+    first = overdue.orderBy(F.desc("missed_revenue"), "customer_id").limit(n)
+    # Only n rows are left to number.
+    numbered = first.withColumn("position", F.row_number().over(Window.orderBy(F.desc("missed_revenue"), "customer_id")))
+    accounts = cat.table("customer_accounts").select("customer_id", "customer_name", "phone_number")
+    columns = ("position", "customer_id", "customer_name", "phone_number", "last_order_date", "usual_gap_days", "overdue_days", "missed_revenue")
+    return numbered.join(accounts, "customer_id", "left").select(*columns).orderBy("position")

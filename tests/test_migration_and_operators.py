@@ -135,6 +135,23 @@ def test_interval_join_brute_force(spark):
     assert got == want
 
 
+def test_long_intervals_cost_two_rows_and_keys_may_be_null(spark):
+    rnd = random.Random(5)
+    base, end = dt.date(1969, 12, 1), dt.date(9999, 12, 31)
+    days = [base + dt.timedelta(days=rnd.randint(0, 20000)) for _ in range(200)] + [None, dt.date(1, 1, 1), end]
+    points = [(i, d, rnd.choice([None, 1, 2])) for i, d in enumerate(days)]
+    starts = [base + dt.timedelta(days=rnd.randint(0, 20000)) for _ in range(40)]
+    ivals = [(j, a, end if j % 3 else a + dt.timedelta(days=rnd.randint(-3, 800)), rnd.choice([None, 1, 2])) for j, a in enumerate(starts)]
+    ivals += [(90, dt.date(1, 1, 1), end, 1), (91, None, end, 1), (92, base, None, 1)]
+    p = spark.createDataFrame(points, "id int, d date, k int")
+    iv = spark.createDataFrame(ivals, "j int, lo date, hi date, of int")
+    joined = interval_join(p, "d", iv, "lo", "hi", on={"k": "of"})
+    want = sorted((i, j) for i, d, k in points for j, lo, hi, of in ivals if k == of and None not in (d, lo, hi) and lo <= d <= hi)
+    assert sorted((r["id"], r["j"]) for r in joined.collect()) == want
+    assert joined.columns == ["id", "d", "k", "j", "lo", "hi", "of"]
+    assert interval_join(p, "d", iv.limit(0), "lo", "hi").count() == 0
+
+
 def test_backorder_chains_brute_force(spark):
     # Made-up orders: a chain 1->2->3, a self reference, a cycle 5->6->5, a tail into it, a missing target.
     pairs = [(1, 2), (2, 3), (3, None), (4, 4), (5, 6), (6, 5), (7, 5), (8, 99)]

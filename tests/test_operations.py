@@ -69,3 +69,10 @@ def test_long_backorder_chains_and_tails_into_cycles(spark):
     got = {r[0]: (r[1], r[2]) for r in analytics.backorder_chains(spark, {"sales_orders": orders}).collect()}
     want = {i: (100, 100 - i) for i in range(1, 100)} | {200: (203, 3), 201: (203, 2), 202: (203, 1), 203: (202, 1), 300: (300, 0), 301: (301, 0)}
     assert got == want
+
+
+def test_call_list_is_sorted_and_cut_after_the_greatest(spark, sf001):
+    whole = operations.sales_call_list(spark, sf001, n=10**6).collect()
+    order = [(-r.missed_revenue, r.customer_id) for r in whole]
+    assert order == sorted(order) and [r.position for r in whole] == list(range(1, len(whole) + 1)) and len(whole) > 12
+    assert operations.sales_call_list(spark, sf001, n=12).collect() == whole[:12]
