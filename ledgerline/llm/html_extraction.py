@@ -8,14 +8,16 @@ the cut is made at the borders of the element that encloses the stretch.
 
 Lines inside elements that cannot hold article text, by their tag, role or class, count as empty.  An element around
 the article itself is no such part, whatever its name: layout wrappers are often named after the sidebar beside the text.
+
+End tags that HTML lets a page omit are understood: a paragraph ends where the next block begins, a list item or table
+cell where the next one does.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -32,6 +34,14 @@ BLOCKS = CONTAINERS | frozenset(
 RAW = frozenset("script style textarea title noscript iframe xmp".split())
 #: Elements that never hold article text.
 ASIDE = frozenset("head nav aside footer form button select menu dialog template svg canvas object".split())
+#: Elements that end where one of the same kind begins, unless an element of the second kind was opened since.
+ENDED_BY_NEXT = {
+    name: (kind.split(), within.split())
+    for kind, within in (("li", "ul ol menu"), ("dt dd", "dl"), ("option", "select"), ("td th", "tr table"), ("tr", "table"), ("thead tbody tfoot", "table"))
+    for name in kind.split()
+}
+#: Elements that an end tag or a new block inside them does not reach out of, but for those of tables.
+CELLS = ["td", "th", "caption", "table"]
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Roles of page parts around the article.
@@ -42,7 +52,8 @@ NAMES = frozenset(
     footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo related replies
     share sharing sidebar skip social sponsor sponsored subscribe toolbar widget""".split()
 )
-
+#: Words that may stand beside these in a name inside the article, where "share-buttons" is a page part and "social-history" a section.
+FORMS = frozenset("area bar block box button buttons container inner item items link links list outer section signup slot top unit wrap wrapper".split())
 #: Those of them that name what readers wrote, which can be longer than the article.
 COMMENTS = frozenset("comment comments disqus replies".split())
 #: Characters from which a block counts as running text; shorter ones do if they end like a sentence.
@@ -57,15 +68,48 @@ _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 class Line:
     text: str
     linked: int  # characters inside links
-    aside: bool
-    path: tuple[int, ...]  # the enclosing containers
-    parts: tuple[int, ...] = ()  # the enclosing elements that are set aside
+    element: int  # the innermost one of the page's tree
 
     @property
     def weight(self) -> int:
         return 0 if 2 * self.linked > len(self.text) else len(self.text)
 
 
+class Tree:
+    """The containers of a page and its elements set aside, numbered as they open; 0 is the page itself."""
+
+    def __init__(self) -> None:
+        self.parent, self.name, self.reason = [0], [""], [""]
+
+    def add(self, parent: int, name: str, reason: str) -> int:
+        self.parent.append(parent)
+        self.name.append(name)
+        self.reason.append(reason)
+        return len(self.parent) - 1
+
+    def sums(self, values: Iterable[tuple[int, int]]) -> list[int]:
+        """For each element, the sum of the values in it and all elements inside."""
+        total = [0] * len(self.parent)
+        for element, value in values:
+            total[element] += value
+        for element in range(len(total) - 1, 0, -1):
+            total[self.parent[element]] += total[element]
+        return total
+
+    def inside(self, chosen: Callable[[int], bool]) -> list[bool]:
+        """For each element, whether it or one around it is chosen."""
+        found = [False] * len(self.parent)
+        for element in range(1, len(found)):
+            found[element] = found[self.parent[element]] or chosen(element)
+        return found
+
+    def around(self, element: int) -> Iterator[int]:
+        """The element and those around it, from the inside out."""
+        while element:
+            yield element
+            element = self.parent[element]
+
+
 def _sets_aside(name: str, attributes: str, in_article: bool) -> str:
     """Why an element is set aside: its "tag", its "name", or a name for "comments"; empty if it is not."""
     if name in ASIDE or name == "header" and not in_article:
@@ -76,38 +120,62 @@ def _sets_aside(name: str, attributes: str, in_article: bool) -> str:
         key, value = key.lower(), value.strip("\"'")
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value.lower() in ROLES:
             return "name" if key == "role" else "tag"
-        if key in ("class", "id") and (found := NAMES.intersection(w.lower() for w in _WORD.findall(value))):
-            return "comments" if found & COMMENTS else "name"
+        if key in ("class", "id"):
+            for one in value.split():
+                words = {w.lower() for w in _WORD.findall(one)}
+                found = words & NAMES
+                if found and (not in_article or words <= NAMES | FORMS):
+                    return "comments" if found & COMMENTS else "name"
     return ""
 
 
-def _around_text(lines: list[Line], names: dict[int, str], reasons: list[str], around: dict[int, tuple[int, ...]]) -> set[int]:
+def _wrappers(tree: Tree, lines: list[Line]) -> set[int]:
     """The elements set aside that hold the main or article element, or most of the running text of a page without one."""
-    held: Counter[int] = Counter()
-    for x in lines:
-        held.update(dict.fromkeys((k for k in x.path if k in around), x.weight))
+    held = tree.sums((x.element, x.weight) for x in lines)
+    aside = tree.inside(lambda e: bool(tree.reason[e]))
     for kind in ("main", "article"):
-        first = next((k for k in around if names[k] == kind and held[k]), None)
+        first = next((e for e, name in enumerate(tree.name) if name == kind and held[e]), None)
         if first is not None:
-            wrappers = set(around[first])
-            inside = sum(x.weight for x in lines if x.parts and wrappers.issuperset(x.parts))
+            wrappers = {e for e in tree.around(first) if tree.reason[e]}
+            others = tree.inside(lambda e: bool(tree.reason[e]) and e not in wrappers)
+            within = sum(x.weight for x in lines if aside[x.element] and not others[x.element])
             # Cards and comments are articles too; they do not outweigh a text outside.
-            return wrappers if kind == "main" or inside >= sum(x.weight for x in lines if not x.parts) else set()
-    running = [x for x in lines if all(reasons[k] != "tag" for k in x.parts)]
-    total, within = sum(x.weight for x in running), Counter()
-    for x in running:
-        within.update(dict.fromkeys(x.parts, x.weight))
-    return {k for k, n in within.items() if 2 * n > total and (reasons[k] != "comments" or n == total)}
+            return wrappers if kind == "main" or within >= sum(x.weight for x in lines if not aside[x.element]) else set()
+    never = tree.inside(lambda e: tree.reason[e] == "tag")
+    running = [x for x in lines if not never[x.element]]
+    total, within = sum(x.weight for x in running), tree.sums((x.element, x.weight) for x in running)
+    return {e for e, why in enumerate(tree.reason) if why and 2 * within[e] > total and (why != "comments" or within[e] == total)}
 
 
-def split_lines(page: str) -> tuple[list[Line], dict[int, str]]:
-    """The page's non-empty blocks of text in order, and the name of every container in their paths."""
+class _Open:
+    """The open elements of a page."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, int, bool]] = []  # name, innermost element of the tree, whether in an article
+        self.places: dict[str, list[int]] = {}
+
+    def top(self) -> tuple[str, int, bool]:
+        return self.stack[-1] if self.stack else ("", 0, False)
+
+    def push(self, name: str, element: int, in_article: bool) -> None:
+        self.places.setdefault(name, []).append(len(self.stack))
+        self.stack.append((name, element, in_article))
+
+    def last(self, names: Iterable[str]) -> int:
+        return max((places[-1] for n in names if (places := self.places.get(n))), default=-1)
+
+    def close(self, names: Iterable[str], within: Iterable[str]) -> None:
+        """Close the last open element of ``names`` and all in it, if none of ``within`` was opened since."""
+        at = self.last(names)
+        if at >= 0 and at >= self.last(within):
+            while len(self.stack) > at:
+                self.places[self.stack.pop()[0]].pop()
+
+
+def split_lines(page: str) -> tuple[list[Line], Tree]:
+    """The page's non-empty blocks of text in order, and the tree of elements they lie in."""
     lines: list[Line] = []
-    names: dict[int, str] = {}
-    reasons: list[str] = []  # of the elements set aside
-    around: dict[int, tuple[int, ...]] = {}  # the elements set aside around each main and article element
-    stack: list[tuple[str, tuple[int, ...], bool, int]] = []  # open elements: name, enclosing ones set aside, in an article, container number or -1
-    open_names: Counter[str] = Counter()
+    tree, opened = Tree(), _Open()
     pieces: list[str] = []
     linked = in_link = 0
 
@@ -115,8 +183,7 @@ def split_lines(page: str) -> tuple[list[Line], dict[int, str]]:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            parts = stack[-1][1] if stack else ()
-            lines.append(Line(text, linked, bool(parts), tuple(s[3] for s in stack if s[3] >= 0), parts))
+            lines.append(Line(text, linked, opened.top()[1]))
         pieces.clear()
         linked = 0
 
@@ -157,39 +224,31 @@ def split_lines(page: str) -> tuple[list[Line], dict[int, str]]:
         if name == "a":
             in_link = 0 if closing else 1
         if closing:
-            while open_names[name]:
-                ended = stack.pop()[0]
-                open_names[ended] -= 1
-                if ended == name:
-                    break
-        elif name not in VOID and not attributes.endswith("/") and (name in BLOCKS - {"p", "li", "dd", "dt", "option"} or name in ASIDE or attributes):
-            number = -1
-            if name in CONTAINERS:
-                number = len(names)
-                names[number] = name
-            _, parts, in_article, _ = stack[-1] if stack else ("", (), False, -1)
-            if name in ("article", "main"):
-                around[number] = parts
-            elif reason := _sets_aside(name, attributes, in_article):
-                parts = (*parts, len(reasons))
-                reasons.append(reason)
-            stack.append((name, parts, in_article or name in ("article", "main"), number))
-            open_names[name] += 1
+            if opened.places.get(name):
+                opened.close((name,), () if name in CONTAINERS - {"div", "section"} else CELLS)
+            continue
+        if name in BLOCKS:
+            if opened.places.get("p"):
+                opened.close(("p",), CELLS)
+            if name in ENDED_BY_NEXT:
+                opened.close(*ENDED_BY_NEXT[name])
+        # Elements without attributes matter only as containers, and where an end tag could be taken for another's.
+        if name not in VOID and not attributes.endswith("/") and (attributes or name in CONTAINERS or name in ASIDE or name == "header" or opened.places.get(name)):
+            _, element, in_article = opened.top()
+            reason = _sets_aside(name, attributes, in_article)
+            if reason or name in CONTAINERS:
+                element = tree.add(element, name, reason)
+            opened.push(name, element, in_article or name in ("article", "main"))
     flush()
-    if any(x.aside for x in lines):
-        wrappers = _around_text(lines, names, reasons, around)
-        for x in lines:
-            x.aside = not wrappers.issuperset(x.parts)
-    return lines, names
+    return lines, tree
 
 
-def running_text(lines: list[Line], window: int = 3) -> tuple[int, int]:
+def running_text(weights: list[int], window: int = 3) -> tuple[int, int]:
     """The stretch of lines with the most text between a surge and a dive of the window sums; empty if there is no text."""
-    weights = [0 if x.aside else x.weight for x in lines]
     sums = [sum(weights[i : i + window]) for i in range(len(weights))]
     best, best_weight, surge, held = (0, 0), 0, None, 0
-    for i in range(len(lines) + 1):
-        if i < len(lines) and sums[i]:
+    for i in range(len(weights) + 1):
+        if i < len(weights) and sums[i]:
             surge = i if surge is None else surge
             held += weights[i]
         elif surge is not None:
@@ -199,38 +258,38 @@ def running_text(lines: list[Line], window: int = 3) -> tuple[int, int]:
     return best
 
 
-def _heaviest_article(running: list[Line], names: dict[int, str]) -> tuple[int, ...]:
-    """The path to the outermost main or article element with most of the text; empty if there is none."""
-    held: Counter[tuple[int, ...]] = Counter()
-    for x in running:
-        outermost = next((i for i, k in enumerate(x.path) if names[k] in ("article", "main")), None)
-        if outermost is not None:
-            held[x.path[: outermost + 1]] += x.weight
-    path, weight = max(held.items(), key=lambda found: found[1], default=((), 0))
-    return path if 2 * weight > sum(x.weight for x in running) else ()
+def _home(tree: Tree, running: list[Line]) -> int:
+    """The element whose lines are the article, given the running text of its stretch."""
+    count = tree.sums((x.element, 1) for x in running)
+    home = max(e for e in range(len(count)) if count[e] == len(running) and (not e or tree.name[e] in CONTAINERS))
+    article = next((e for e in tree.around(home) if tree.name[e] in ("article", "main")), 0)
+    if article:
+        return article
+    weight = tree.sums((x.element, x.weight) for x in running)
+    in_article = tree.inside(lambda e: tree.name[e] in ("article", "main"))
+    outermost = [e for e in range(1, len(count)) if in_article[e] and not in_article[tree.parent[e]]]
+    heaviest = max(outermost, key=weight.__getitem__, default=0)
+    if heaviest and 2 * weight[heaviest] > weight[0]:
+        return heaviest
+    if len(running) == 1:
+        around = [e for e in tree.around(home) if tree.name[e] in CONTAINERS][1:2]
+        return around[0] if around and tree.name[around[0]] not in ("html", "body") else home
+    return home
 
 
 def main_text(page: str | None, window: int = 3) -> str:
     """The article of a page: its blocks in order, one a line, white space folded; empty for a page without one."""
-    lines, names = split_lines(page or "")
-    begin, end = running_text(lines, window)
-    stretch = [x for x in lines[begin:end] if not x.aside]
+    lines, tree = split_lines(page or "")
+    wrappers = _wrappers(tree, lines) if any(tree.reason) else set()
+    aside = tree.inside(lambda e: bool(tree.reason[e]) and e not in wrappers)
+    begin, end = running_text([0 if aside[x.element] else x.weight for x in lines], window)
+    stretch = [x for x in lines[begin:end] if not aside[x.element]]
     if not stretch:
         return ""
     running = [x for x in stretch if x.weight and (len(x.text) >= RUNNING or x.text.endswith((".", "!", "?", "…", "。", "！", "？")))] or stretch
-    paths = [x.path for x in running]
-    shared = 0
-    while all(len(p) > shared and p[shared] == paths[0][shared] for p in paths):
-        shared += 1
-    home = paths[0][:shared]
-    articles = [k for k, c in enumerate(home) if names[c] in ("article", "main")]
-    if articles:
-        home = home[: articles[-1] + 1]
-    elif article := _heaviest_article(running, names):
-        home = article
-    elif len(paths) == 1 and len(home) > 1 and names[home[-2]] not in ("html", "body"):
-        home = home[:-1]
-    return "\n".join(x.text for x in lines if not x.aside and x.path[: len(home)] == home)
+    home = _home(tree, running)
+    inside = tree.inside(lambda e: e == home)
+    return "\n".join(x.text for x in lines if not aside[x.element] and (not home or inside[x.element]))
 
 
 def extract(page: Column, window: int = 3) -> Column:
