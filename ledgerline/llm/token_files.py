@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import string
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -103,7 +104,8 @@ class WordEncoder:
 def _split_end(word: str) -> tuple[str, ...]:
     """A word without its trailing punctuation, and that punctuation, where the two are encoded apart."""
     stem = word.rstrip(string.punctuation)
-    if not stem or not stem[-1].isalpha() or "<|" in word:  # a special token is one piece
+    # A special token is one piece.  Some letters become a letter and a mark, and marks go with the punctuation.
+    if not stem or "<|" in word or not unicodedata.normalize("NFC", stem[-1].lower()).isalpha() or not stem[-1].isalpha():
         return (word,)
     end = word[len(stem) :]
     return (stem, end) if end else (stem,)
@@ -126,8 +128,8 @@ def write_token_files(
 ) -> None:
     """Encode every whole text, append ``end_id`` and write the ids to ORC files under ``path`` in ascending id order.
 
-    A null text counts as empty, and documents without an id come first.  Rows that repeat an id all stay, ordered by
-    their texts.  ``files`` defaults to the session's shuffle partitions.  Other columns are not written.
+    A null text counts as empty, and documents without an id come first.  Rows that repeat an id all stay, in an order
+    that depends on their texts alone.  ``files`` defaults to the session's shuffle partitions.  Other columns are not written.
     """
     spark = docs.sparkSession
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -82,3 +82,22 @@ def test_embedding_links_match_all_pairs(spark):
     assert all(got[i][0] <= linked[i].sum() - 1 for i in range(len(rows)))
     assert all(got[i] == (0, i) for _, i in odd)
     assert linked_vectors(frame.limit(0)).count() == 0
+
+
+def test_token_ids_of_random_words():
+    """Made-up words of all scripts before punctuation, some of whose letters fall into a letter and a mark."""
+    import random
+
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    rng = random.Random(8)
+    ranges = [(0x21, 0x7F), (0xA1, 0x250), (0x370, 0x530), (0x5D0, 0x5EB), (0x620, 0x6D4), (0x904, 0x980), (0x1E00, 0x2000), (0x3041, 0x30FF), (0x4E00, 0x4F00), (0xAC00, 0xAD00), (0xFB00, 0xFB07)]
+    letters = [chr(c) for low, high in ranges for c in range(low, high)] + list("İक़ı़̇")
+    words = ["PARTİ,", "(Lİ)", "क़.", "ΑΣ.", "ΑΣ"] + ["".join(rng.choices(letters, k=rng.randrange(1, 5))) + rng.choice(["", ".", ",", ")'", "!?", "'s", "'"]) for _ in range(40_000)]
+    texts = [" ".join(words[i : i + 4]) for i in range(0, len(words), 4)]
+    definition = queries.tokenizer_file()
+    ids, offsets = token_files.WordEncoder(definition).encode(pa.array(texts))
+    want = [e.ids for e in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    wrong = [t for t, a, b, w in zip(texts, offsets, offsets[1:], want) if ids[a:b].tolist() != w]
+    assert not wrong, wrong[:5]
