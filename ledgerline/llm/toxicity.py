@@ -66,38 +66,38 @@ def text_hash(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def fit_documents(docs: DataFrame, grades: DataFrame, **options) -> SeverityModel:
+def fit_documents(docs: DataFrame, grades: DataFrame, sample_rows: int = 50_000, **options) -> SeverityModel:
     """:func:`fit` on the ``docs`` (doc_id, text) that ``grades`` (doc_id, grade) names.
 
-    Texts are hashed before they meet their grades, so only the hashes and the sampled texts are shuffled.
+    The sample is drawn from ids, hashes and grades, one id for each different text.  Only the texts of these ids, about
+    ``sample_rows`` at most, are fetched then; all other texts stay where they are.
     """
-    hashed = docs.select("doc_id", "text", text_hash(F.col("text")).alias("hash"))
-    named = grades.select(F.col("doc_id").alias("graded"), "grade")
-    return fit(hashed.join(named, F.col("doc_id") == F.col("graded")).select("text", "grade", "hash"), hash_column="hash", **options)
-
-
-def fit(
-    labelled: DataFrame,
-    text_column: str = "text",
-    grade_column: str = "grade",
-    hash_column: str | None = None,
-    sample_rows: int = 50_000,
-    vocabulary: int = 1_000,
-    least_documents: int = 6,
-    least_departure: float = 6.0,
-) -> SeverityModel:
+    hashed = docs.select("doc_id", text_hash(F.col("text")).alias("hash"))
+    named = grades.select(F.col("doc_id").alias("graded"), F.col("grade").cast("int").alias("grade")).filter("grade >= 0")
+    known = hashed.join(named, F.col("doc_id") == F.col("graded")).groupBy("hash").agg(F.max("grade").alias("grade"), F.min("doc_id").alias("of")).checkpoint()
+    sample = F.broadcast(known.filter(hashed_share(F.col("hash"), sample_rows, known.count())))
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    wanted = docs.select("doc_id", text.alias("text"), text_hash(F.col("text")).alias("found")).join(sample, (F.col("doc_id") == F.col("of")) & (F.col("found") == F.col("hash")))
+    return _fit_sample(wanted.select("hash", "grade", "text").dropDuplicates(["hash"]).checkpoint(), **options)
+
+
+def fit(labelled: DataFrame, text_column: str = "text", grade_column: str = "grade", sample_rows: int = 50_000, **options) -> SeverityModel:
     """Fit on about ``sample_rows`` labelled texts, chosen by a hash of the text, or on all if there are fewer; copies
-    of a text count once.  ``hash_column`` names the :func:`text_hash` where the rows hold it already.
+    of a text count once.
 
     Grades are whole numbers from 0; rows without one are left out.  A word can carry weight if at least
-    ``least_documents`` of the texts hold it and the share of them that reaches some grade departs from that of all
-    texts by ``least_departure`` standard errors.  Without labels, or with one grade only, every text scores 0.
+    ``least_documents`` (6) of the texts hold it and the share of them that reaches some grade departs from that of all
+    texts by ``least_departure`` (6) standard errors; the ``vocabulary`` (1,000) words that depart most do.  Without
+    labels, or with one grade only, every text scores 0.
     """
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
-    hashed = F.col(hash_column) if hash_column else text_hash(F.col(text_column))
-    known = labelled.select(text.alias("text"), F.col(grade_column).cast("int").alias("grade"), hashed.alias("hash")).filter("grade >= 0")
+    known = labelled.select(text.alias("text"), F.col(grade_column).cast("int").alias("grade"), text_hash(F.col(text_column)).alias("hash")).filter("grade >= 0")
     share = hashed_share(F.col("hash"), sample_rows, known.agg(F.count_distinct("hash")).first()[0])
-    chosen = known.filter(share).groupBy("hash").agg(F.max("grade").alias("grade"), F.min("text").alias("text")).checkpoint()
+    return _fit_sample(known.filter(share).groupBy("hash").agg(F.max("grade").alias("grade"), F.min("text").alias("text")).checkpoint(), **options)
+
+
+def _fit_sample(chosen: DataFrame, vocabulary: int = 1_000, least_documents: int = 6, least_departure: float = 6.0) -> SeverityModel:
+    """:func:`fit` on different texts: (hash, grade, text)."""
     count, top = chosen.agg(F.count("*"), F.max("grade")).first()
     if not count or not top:
         return SeverityModel({}, np.zeros(0))
