@@ -133,21 +133,30 @@ def _shared(documents: list[bytes | None], block: BenchmarkBlock) -> list[tuple[
     run_of = np.repeat(np.arange(len(runs)), sizes)
     order = suffix_array(words)
     length, place, first, last = search(words, order, block)
-    spread = last - first
-    suffix = np.repeat(np.arange(len(spread)), spread)
-    within = np.arange(len(suffix)) - np.repeat(np.cumsum(spread) - spread, spread)
-    at = order[first[suffix] + within]
+    # Equal windows, of however many items, have the same range of places, which is looked at once.
+    found = np.flatnonzero(last > first)
+    ranges, range_of = np.unique(np.stack([first[found], last[found], block.window[found]], axis=1), axis=0, return_inverse=True)
+    spread = ranges[:, 1] - ranges[:, 0]
+    source = np.repeat(np.arange(len(ranges)), spread)
+    within = np.arange(len(source)) - np.repeat(np.cumsum(spread) - spread, spread)
+    at = order[ranges[source, 0] + within]
     owners, offsets = np.array(owners), np.array(offsets)
     document, start = owners[run_of[at]], offsets[run_of[at]] + at - begins[run_of[at]]
-    hits = np.unique(np.stack([document, start, start + block.window[suffix]], axis=1), axis=0)
+    hits = np.unique(np.stack([document, start, start + ranges[source, 2]], axis=1), axis=0)
     for d, a, b in hits.tolist():
         stretches = results[d][1]
         if stretches and a <= stretches[-1][1]:
             stretches[-1][1] = max(b, stretches[-1][1])
         else:
             stretches.append([a, b])
-    for d, i in np.unique(np.stack([document, block.item[suffix]], axis=1), axis=0).tolist():
-        results[d][2].append(block.names[i])
+    names: list[set[str]] = [set() for _ in ranges]
+    for r, i in zip(range_of.ravel().tolist(), block.item[found].tolist()):
+        names[r].add(block.names[i])
+    held: dict[int, set[str]] = {}
+    for d, r in np.unique(np.stack([document, source], axis=1), axis=0).tolist():
+        held.setdefault(d, set()).update(names[r])
+    for d, items in held.items():
+        results[d][2].extend(items)
     best = np.lexsort((-length, block.item))
     for k in best[np.unique(block.item[best], return_index=True)[1]]:
         if length[k] >= block.shortest:

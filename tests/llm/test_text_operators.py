@@ -132,3 +132,28 @@ def test_sections_with_shorter_paragraphs_belong_to_the_article():
     sections = [["First", long.strip(), long.strip()], ["Second", short, short], ["Third", short]]
     body = "".join(f"<section><h2>{s[0]}</h2>{''.join(f'<p>{p}</p>' for p in s[1:])}</section>" for s in sections)
     assert main_text(f"<body><nav>Menu</nav><div>{body}</div><footer>(c)</footer></body>") == "\n".join(x for s in sections for x in s)
+
+
+def test_omitted_end_tags_and_sections_named_like_page_parts():
+    words = "The article goes on with a long sentence about the matter at hand."
+    page = f"<body><article><p class=ad>Buy now<p>{words}<p>{words}<ul><li class=share>Share this<li>One<li>Two</ul><table><tr><td class=promo>Offer<td>Cell<tr><td>Next</table>"
+    assert main_text(page) == f"{words}\n{words}\nOne\nTwo\nCell\nNext"
+    page = f"<body><article><p>{words}</p><section id='social-history'><p>Past.</p></section><div class='related-work'>Others.</div><div class='share-buttons'>Share</div></article>"
+    assert main_text(page) == f"{words}\nPast.\nOthers."
+    page = f"<body><div class=ad><div>Buy</div> now</div><p class=notice>Note</div><div>{words}</div>"
+    assert main_text(page) == words
+
+
+def test_large_tables_take_time_in_proportion():
+    """A page of 5 MB without closing tags; time that grew with its square would take an hour."""
+    cells = 300_000
+    for cell in ("<tr><td>some cell text", "<div>some cell text"):
+        assert main_text("<table>" + cell * cells).count("\n") == cells - 1
+
+
+def test_equal_short_items_are_looked_at_once(spark):
+    """Answer-only benchmarks hold the same short text thousands of times."""
+    items = spark.createDataFrame([(i, "yes") for i in range(3000)] + [(9000, "or no")], "item_id int, text string")
+    docs = spark.createDataFrame([(1, "yes or no " * 20_000), (2, "maybe")], "doc_id int, text string")
+    found = docs.select("doc_id", decontamination.matches(F.col("text"), items).alias("m")).select("doc_id", "m.items", decontamination.hit_words(F.col("m")).alias("n")).collect()
+    assert [(r.doc_id, len(r["items"]), r.n) for r in found] == [(1, 3001, 60_000), (2, 0, 0)]
