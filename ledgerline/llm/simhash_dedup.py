@@ -18,7 +18,9 @@ fingerprint has at most some two thousand neighbours within two bits, so no grou
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.groups import node, smallest_nodes
+from ledgerline.llm.groups import hashed_share, node, smallest_nodes
 
 BITS = 64
 HASH_SEED = 42
@@ -175,31 +177,62 @@ def choose_thresholds(costs: np.ndarray, max_distance: int) -> np.ndarray:
     return out - 1
 
 
-def near_pairs(prints: DataFrame, max_distance: int = 2, parts: int = 3) -> DataFrame:
-    """Pairs (a, b), a < b as signed numbers, of the distinct fingerprints in column ``fp`` that differ in at most
-    ``max_distance`` bits.  Wider parts (fewer ``parts``) mean fewer candidates and more probes."""
-    parts = max(1, min(parts, max_distance + 1))
-    groups = group_bits(_bit_agreement(prints), parts)
-    shares, slices, total = _near_shares(prints, groups, max_distance), _slices(groups), prints.count()
-
-    def expected(values: np.ndarray) -> np.ndarray:
-        costs = np.zeros((len(values), parts, max_distance + 2))
-        for p, bits in enumerate(groups):
-            near = np.zeros((len(values), max_distance + 1))
+@dataclass
+class Layout:
+    """The bits dealt into parts, with what tells how many fingerprints lie near a value in each part."""
+
+    groups: list[list[int]]
+    slices: list[tuple[int, list[int]]]
+    shares: list[np.ndarray]
+    max_distance: int
+
+    def costs(self, values: np.ndarray, total: int) -> np.ndarray:
+        """Expected candidates among ``total`` fingerprints plus probes, for each value, part and threshold from -1."""
+        costs = np.zeros((len(values), len(self.groups), self.max_distance + 2))
+        for p, bits in enumerate(self.groups):
+            near = np.zeros((len(values), self.max_distance + 1))
             near[:, 0] = 1
-            for (owner, run), table in zip(slices, shares):
+            for (owner, run), table in zip(self.slices, self.shares):
                 if owner == p:
                     here = table[part_values(values, run)]
-                    near = np.stack([sum(near[:, i] * here[:, d - i] for i in range(d + 1)) for d in range(max_distance + 1)], axis=1)
-            probes = np.cumsum([len(_masks(len(bits), d)) for d in range(max_distance + 1)])
+                    near = np.stack([sum(near[:, i] * here[:, d - i] for i in range(d + 1)) for d in range(self.max_distance + 1)], axis=1)
+            probes = np.cumsum([comb(len(bits), d) for d in range(self.max_distance + 1)])
             costs[:, p, 1:] = total * np.cumsum(near, axis=1) + probes
         return costs
 
+    def mean_cost(self, values: np.ndarray, total: int) -> float:
+        """The cost of a fingerprint under its best thresholds, on average."""
+        costs = self.costs(values, total)
+        levels = choose_thresholds(costs, self.max_distance) + 1
+        return float(np.take_along_axis(costs, levels[:, :, None], axis=2).sum() / max(1, len(values)))
+
+
+def layouts(prints: DataFrame, max_distance: int) -> list[Layout]:
+    """The bits in one part, in two, and so on: wider parts mean fewer candidates and more probes."""
+    agreement = _bit_agreement(prints)
+    dealt = [group_bits(agreement, parts) for parts in range(1, max_distance + 2)]
+    shares = iter(_near_shares(prints, [bits for groups in dealt for bits in groups], max_distance))
+    return [Layout(groups, slices, [next(shares) for _ in slices], max_distance) for groups in dealt for slices in [_slices(groups)]]
+
+
+def near_pairs(prints: DataFrame, max_distance: int = 2, parts: int | None = None) -> DataFrame:
+    """Pairs (a, b), a < b as signed numbers, of the distinct fingerprints in column ``fp`` that differ in at most
+    ``max_distance`` bits.
+
+    Without ``parts``, their number is the one with the least expected cost, judged on about a thousand fingerprints,
+    so the candidates of a fingerprint stay few however many there are.
+    """
+    total = prints.count()
+    sample = np.array([r["fp"] for r in prints.filter(hashed_share(F.col("fp"), 1_000, total)).select("fp").collect()], np.int64)
+    choices = [c for c in layouts(prints, max_distance) if parts in (None, len(c.groups))]
+    layout = min(choices, key=lambda choice: choice.mean_cost(sample, total))
+    groups, parts = layout.groups, len(layout.groups)
+
     def keys(probing: bool):
         def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 values = batch.column(0).to_numpy(zero_copy_only=False)
-                chosen = choose_thresholds(expected(values), max_distance) if probing else np.zeros((len(values), parts), np.int64)
+                chosen = choose_thresholds(layout.costs(values, total), max_distance) if probing else np.zeros((len(values), parts), np.int64)
                 for p, bits in enumerate(groups):
                     own = part_values(values, bits)
                     for d in range(max_distance + 1 if probing else 1):

@@ -74,3 +74,13 @@ def test_odd_rows(spark):
     assert Counter((r.doc_id, (r.text or "")[:5]) for r in kept.collect()) == Counter({(3, "A  b\t"): 1, (7, ""): 1, (None, "lone "): 1, (4, "x"): 1, (4, "y z y"): 1})
     assert near_duplicate_groups(docs.limit(0)).count() == 0 and keep_one_each(docs.limit(0)).count() == 0
     assert simhash_dedup.text_fingerprint(b"", 3) == 0
+
+
+def test_candidates_of_a_fingerprint_stay_few_in_large_tables(spark):
+    """The estimates of a small random table, applied to tables of up to ten billion fingerprints."""
+    rng = np.random.default_rng(4)
+    prints = rng.integers(-(1 << 63), (1 << 63) - 1, 20_000)
+    choices = simhash_dedup.layouts(spark.createDataFrame([(int(p),) for p in prints], "fp bigint"), 2)
+    best = {total: min(choices, key=lambda c: c.mean_cost(prints[:500], total)) for total in (10**5, 10**10)}
+    assert len(best[10**5].groups) == 3 and len(best[10**10].groups) < 3
+    assert best[10**5].mean_cost(prints[:500], 10**5) < 10 and best[10**10].mean_cost(prints[:500], 10**10) < 500
