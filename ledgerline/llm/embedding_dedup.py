@@ -7,7 +7,8 @@ needed to meet a vector of the least similarity with the target recall: both one
 partners that sampled vectors really have among all rows.  What a cell holds is then compared exactly,
 in double precision, in blocks of bounded size.
 
-The codebooks are fitted on a bounded sample; every vector is indexed and searched.  Equal vectors are folded into one
+The codebooks grow with the square root of the table, and so does the sample they are fitted on; every vector is indexed
+and searched.  Equal vectors are folded into one
 class first.  Dense groups of different vectors are compared block by block, and each block reports link counts and a
 spanning forest instead of pairs.
 """
@@ -63,11 +64,18 @@ def fit_codebook(rows: np.ndarray, size: int, rng: np.random.Generator, rounds:
     return book
 
 
-def cell_order(rows: np.ndarray, index_books: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The summed distances of each row to all cells of the grid."""
-    half = index_books[0].shape[1]
-    first, second = _distances(rows[:, :half], index_books[0]), _distances(rows[:, half:], index_books[1])
-    return (first[:, :, None] + second[:, None, :]).reshape(len(rows), -1)
+def visits_until(rows: np.ndarray, cells: np.ndarray, books: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How many cells each row visits until it comes to the cell given for it."""
+    half, size = books[0].shape[1], len(books[1])
+    needed = np.empty(len(rows), np.int64)
+    for at in range(0, len(rows), BLOCK):
+        part = slice(at, at + BLOCK)
+        first, second = _distances(rows[part, :half], books[0]), _distances(rows[part, half:], books[1])
+        own = np.arange(len(first))
+        reach = first[own, cells[part] // size] + second[own, cells[part] % size]
+        second.sort(axis=1)
+        needed[part] = [np.searchsorted(s, r - f).sum() + 1 for f, s, r in zip(first, second, reach)]
+    return needed
 
 
 def nearest_cells(rows: np.ndarray, index: MultiIndex) -> np.ndarray:
@@ -79,19 +87,24 @@ def nearest_cells(rows: np.ndarray, index: MultiIndex) -> np.ndarray:
     half, size = index.books[0].shape[1], len(index.books[1])
     first, second = _distances(rows[:, :half], index.books[0]), _distances(rows[:, half:], index.books[1])
     by_first, by_second = first.argsort(1, kind="stable"), second.argsort(1, kind="stable")
-    i, j = np.array([(i, j) for i in range(len(index.books[0])) for j in range(size) if (i + 1) * (j + 1) <= index.visits]).T
+    i, j = np.array([(i, j) for i in range(min(len(index.books[0]), index.visits)) for j in range(min(size, index.visits // (i + 1)))]).T
     at = np.arange(len(rows))[:, None]
     sums = first[at, by_first[:, i]] + second[at, by_second[:, j]]
     picked = sums.argsort(1, kind="stable")[:, : index.visits]
     return (by_first[:, i] * size + by_second[:, j])[at, picked]
 
 
+def codewords(rows: int) -> int:
+    """The size of each codebook: the grid grows with the table, so that its cells do not."""
+    return max(1, round((rows / CELL_ROWS) ** 0.5))
+
+
 def fit_index(sample: np.ndarray, rows: int, least_cosine: float, target_recall: float, seed: int = 3) -> MultiIndex:
     """Codebooks for ``rows`` vectors, and the visits after which a vector exactly ``least_cosine`` away is met with
     ``target_recall``, measured with such partners made for sampled vectors."""
     rng = np.random.default_rng(seed)
     width = sample.shape[1]
-    size = int(min(max(1, round((rows / CELL_ROWS) ** 0.5)), 256, len(sample)))
+    size = min(codewords(rows), len(sample))
     half = (width + 1) // 2
     books = fit_codebook(sample[:, :half], size, rng), fit_codebook(sample[:, half:], size, rng)
     probe = sample[:1000]
@@ -99,17 +112,17 @@ def fit_index(sample: np.ndarray, rows: int, least_cosine: float, target_recall:
     side -= (side * probe).sum(1, keepdims=True) * probe
     side /= np.maximum(np.sqrt((side**2).sum(1, keepdims=True)), 1e-12)
     partner = least_cosine * probe + (1 - least_cosine**2) ** 0.5 * side
-    home = cell_order(partner, books).argmin(1)
-    order = cell_order(probe, books)
-    needed = (order < order[np.arange(len(probe)), home][:, None]).sum(1) + 1
+    home = nearest_cells(partner, MultiIndex(width, books, 1))[:, 0]
+    needed = visits_until(probe, home, books)
     return MultiIndex(width, books, int(np.ceil(np.quantile(needed, target_recall))))
 
 
 def real_visits(classes: DataFrame, probe: np.ndarray, index: MultiIndex, target_recall: float, least_cosine: float) -> int:
     """The visits after which sampled vectors meet their partners among all ``classes`` with ``target_recall``.
 
-    Every row is compared with every sampled vector, in blocks; only the cells of partners and their numbers are
-    gathered.  Each sampled vector with partners counts the same, however many it has.
+    Every row is compared with every sampled vector, in blocks; only the numbers of partners met after so many visits,
+    rounded up by a twelfth at most, are gathered.  Each sampled vector with partners counts the same, however many it
+    has.
     """
     shared = classes.sparkSession.sparkContext.broadcast((probe, index))
 
@@ -124,16 +137,15 @@ def real_visits(classes: DataFrame, probe: np.ndarray, index: MultiIndex, target
                 p, row = np.nonzero((cosines >= least_cosine) & (cosines < 1 - 1e-12))
                 if len(p):
                     found, n = np.unique(p * cells + nearest_cells(rows, MultiIndex(index.width, index.books, 1))[row, 0], return_counts=True)
-                    yield pa.RecordBatch.from_pydict({"probe": pa.array(found // cells, pa.int32()), "cell": pa.array(found % cells, pa.int32()), "n": pa.array(n, pa.int64())})
+                    needed = visits_until(probe[found // cells], found % cells, index.books)
+                    level = np.ceil(np.log2(needed) * 9 - 1e-9)
+                    yield pa.RecordBatch.from_pydict({"probe": pa.array(found // cells, pa.int32()), "level": pa.array(level, pa.int32()), "n": pa.array(n, pa.int64())})
 
-    met = classes.select("embedding").mapInArrow(partners, "probe int, cell int, n bigint").groupBy("probe", "cell").agg(F.sum("n").alias("n")).collect()
+    met = classes.select("embedding").mapInArrow(partners, "probe int, level int, n bigint").groupBy("probe", "level").agg(F.sum("n").alias("n")).collect()
     if not met:
         return 1
-    p, cell, n = np.array([tuple(r) for r in met], np.int64).T
-    needed = np.empty(len(p), np.int64)
-    for k in np.unique(p):
-        order = cell_order(probe[k : k + 1], index.books)[0]
-        needed[p == k] = np.searchsorted(np.sort(order), order[cell[p == k]]) + 1
+    p, level, n = np.array([tuple(r) for r in met], np.int64).T
+    needed = np.minimum(np.ceil(2 ** (level / 9) - 1e-6), len(index.books[0]) * len(index.books[1])).astype(np.int64)
     share = n / np.bincount(p, n)[p]
     by = needed.argsort(kind="stable")
     reached = share[by].cumsum() / share.sum()
@@ -209,7 +221,8 @@ def linked_vectors(
     count, width = classes.agg(F.count("*"), F.max("size")).first()
     if not count:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
-    sampled = classes.filter(hashed_share(F.col("embedding"), fit_rows, count)).select("embedding").orderBy(F.xxhash64("embedding")).toArrow().column(0).combine_chunks()
+    # Forty vectors for each codeword, and ``fit_rows`` at least.
+    sampled = classes.filter(hashed_share(F.col("embedding"), max(fit_rows, 40 * codewords(count)), count)).select("embedding").orderBy(F.xxhash64("embedding")).toArrow().column(0).combine_chunks()
     sample = unit_rows(sampled, width)
     index = fit_index(sample, count, least_cosine, target_recall)
     index.visits = max(index.visits, real_visits(classes, sample[:: max(1, len(sample) // 1000)], index, target_recall, least_cosine))
