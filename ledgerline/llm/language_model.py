@@ -1,22 +1,26 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
-The probability of a token is that of its class in context times that of the token within its class:
+The probability of a token is a product of four factors: that of a group of classes, of the class within its group, of
+one of sixteen parts of the class, and of the token within that part.
 
-* The class is predicted by a maximum-entropy model, a softmax over weights of hashed features: the previous word, the
-  previous two together, and the words two and three places back on their own (skip features).
-* Within a class, tokens have the weights that fit their training counts plus one, with one more outcome for all
-  tokens never seen.
+* The first three are predicted from context by maximum-entropy models, softmaxes over weights of hashed features: the
+  previous word, the previous two together, and the words two and three places back on their own (skip features).  Each
+  group and each class has weights of its own.  Three softmaxes of sixteen outcomes tell over a thousand parts apart.
+* Within a part, tokens have the weights that fit their training counts plus one, with one more outcome for all tokens
+  never seen.
 
 Frequent words are classes of their own; the others are classed by their endings, which carries language and word form
 and needs no table of the vocabulary.  Token counts cover the whole training part of the corpus and stay distributed:
 tasks know the most frequent words, the counts of all others are joined.
 
-Training is one pass of local gradient updates over every training text in every task, starting from the class
-frequencies; the tasks' weights are then averaged by the number of tokens behind them.
+Training is one pass of local gradient updates over every training text in every task, starting from the frequencies;
+the tasks' weights are then averaged, each feature's by how often a task has seen it.  The table of weights grows with
+the cube root of the training tokens, so that it still fits every task's memory at any size of corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -37,6 +41,8 @@ SHARD_BYTES = 2 << 20
 STEP_TOKENS = 4096
 #: Parts in which weights travel.
 PARTS = 128
+#: Outcomes of a softmax, and parts of a class.
+WIDTH = 16
 
 
 @dataclass
@@ -50,9 +56,9 @@ class Vocabulary:
     shared: int  # classes for all other endings
     tokens: int = 0
     distinct: int = 0
-    known_classes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))  # of the most frequent tokens
-    class_tokens: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    class_distinct: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    known_parts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))  # of the most frequent tokens
+    part_tokens: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    part_distinct: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
     @property
     def classes(self) -> int:
@@ -65,6 +71,33 @@ class Vocabulary:
         found = self.endings.get(word[-3:])
         return self.classes - 1 - crc32(word[-3:]) % self.shared if found is None else found
 
+    def part_of(self, word: bytes) -> int:
+        """The word's part, numbered through all classes; a word that is a class of its own has no others."""
+        of = self.class_of(word)
+        return of * WIDTH + (crc32(word) % WIDTH if of >= self.singles else 0)
+
+    @property
+    def group_size(self) -> int:
+        return math.isqrt(self.classes - 1) + 1
+
+    def steps(self, parts: np.ndarray) -> Iterator[tuple[slice | np.ndarray, np.ndarray, np.ndarray]]:
+        """The softmaxes that lead to each part: the tokens concerned, the softmax of each, and its outcome."""
+        classes, everyone = parts // WIDTH, slice(None)
+        groups = classes // self.group_size
+        yield everyone, np.zeros(len(parts), np.int64), groups
+        yield everyone, 1 + groups, classes % self.group_size
+        formed = np.flatnonzero(classes >= self.singles)
+        yield formed, 1 + WIDTH + classes[formed], parts[formed] % WIDTH
+
+    def priors(self) -> np.ndarray:
+        """The log frequency of each outcome of each softmax; outcomes that don't exist have next to none."""
+        totals = np.zeros((1 + WIDTH + self.classes, WIDTH))
+        parts = np.arange(self.classes * WIDTH)
+        exists = (parts // WIDTH >= self.singles) | (parts % WIDTH == 0)
+        for tokens, softmax, outcome in self.steps(parts[exists]):
+            np.add.at(totals, (softmax, outcome), self.part_tokens[exists][tokens] + 1)
+        return np.log(np.maximum(totals, 1e-12) / np.maximum(totals.sum(1, keepdims=True), 1e-12)).astype(np.float32)
+
 
 def split_tokens(text: bytes | None) -> list[bytes]:
     """Words between ASCII white space with A-Z lower-cased, then the end token."""
@@ -130,18 +163,18 @@ def fit_vocabulary(counts: DataFrame, known: int = 100_000, singles: int = 40, e
     rest = counts.filter(~F.col("word").isin(words[:singles]))
     frequent = [bytes(r["ending"]) for r in rest.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ending").limit(endings).collect()]
     out = Vocabulary({w: i for i, w in enumerate(words)}, np.array([ends, *(n for _, n in top)], np.int64), singles, {e: singles + i for i, e in enumerate(frequent)}, shared)
-    out.known_classes = np.array([out.class_of(w) for w in words], np.int64)
+    out.known_parts = np.array([out.part_of(w) for w in words], np.int64)
     table = counts.sparkSession.sparkContext.broadcast(out)
 
     @F.arrow_udf("int")
-    def word_class(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def word_part(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([table.value.class_of(w.as_py()) for w in batch], pa.int32())
+            yield pa.array([table.value.part_of(w.as_py()) for w in batch], pa.int32())
 
-    totals = np.zeros((2, out.classes))
-    for row in counts.groupBy(word_class("word").alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
-        totals[:, row["class"]] = row["n"], row["v"]
-    out.class_tokens, out.class_distinct = totals
+    totals = np.zeros((2, out.classes * WIDTH))
+    for row in counts.groupBy(word_part("word").alias("part")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
+        totals[:, row["part"]] = row["n"], row["v"]
+    out.part_tokens, out.part_distinct = totals
     out.tokens, out.distinct = int(totals[0].sum()), int(totals[1].sum())
     return out
 
@@ -151,85 +184,107 @@ class Encoded:
     """The tokens of some texts in a row."""
 
     numbers: np.ndarray  # place among the known tokens, -1 for others
-    classes: np.ndarray
-    features: np.ndarray  # (tokens, 4) hashed
+    parts: np.ndarray
+    features: np.ndarray  # (tokens, 4) mixed, not yet tied to a softmax
     document: np.ndarray
 
 
-def encode(documents: list[list[bytes]], table: Vocabulary, buckets: int) -> Encoded:
+def encode(documents: list[list[bytes]], table: Vocabulary) -> Encoded:
     lengths = np.array([len(d) for d in documents])
     words = [w for d in documents for w in d]
     numbers = np.fromiter(map(table.number.get, words, repeat(-1)), np.int64, len(words))
-    classes = table.known_classes[numbers]
+    parts = table.known_parts[numbers]
     formed = np.flatnonzero(numbers < 0)
-    classes[formed] = np.fromiter((table.class_of(words[i]) for i in formed), np.int64, len(formed))
-    seen = np.where(numbers < 0, len(table.number) + 1 + classes, numbers + 1)  # 0: before the text
+    parts[formed] = np.fromiter((table.part_of(words[i]) for i in formed), np.int64, len(formed))
+    seen = np.where(numbers < 0, len(table.number) + 1 + parts, numbers + 1)  # 0: before the text
     place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     back = [np.where(place >= k, np.concatenate((np.zeros(k, np.int64), seen))[: len(seen)], 0) for k in (1, 2, 3)]
-    mixed = [back[0] * 4 + 1, (back[0] * 1_000_003 + back[1]) * 4 + 2, back[1] * 4 + 3, back[2] * 4 + 4]
-    features = np.stack([(((m * 0x9E3779B1) & 0xFFFFFFFF) >> 7) % buckets for m in mixed], axis=1)
-    return Encoded(numbers, classes, features, np.repeat(np.arange(len(documents)), lengths))
+    features = np.stack([back[0] * 4 + 1, (back[0] * 1_000_003 + back[1]) * 4 + 2, back[1] * 4 + 3, back[2] * 4 + 4], axis=1)
+    return Encoded(numbers, parts, features, np.repeat(np.arange(len(documents)), lengths))
 
 
-def class_logits(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Log-probabilities of all classes for each row of features."""
-    scores = weights[features[:, 0]]
-    for k in range(1, features.shape[1]):
-        scores += weights[features[:, k]]
-    scores += bias
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+def weight_rows(features: np.ndarray, softmax: np.ndarray, size: int) -> np.ndarray:
+    """Where the weights of each token's features for its softmax lie in a table of ``size`` rows, a power of two."""
+    mixed = (features + softmax[:, None] * 0x2545F4914F6CDD1D) * 0x9E3779B97F4A7C1
+    return (mixed >> 24) & (size - 1)
 
 
-def update(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float) -> None:
-    """One gradient step on the likelihood of ``classes``; a feature slows down as it is seen more often."""
-    slope = np.exp(class_logits(weights, bias, features))
-    slope[np.arange(len(classes)), classes] -= 1
-    flat, columns = weights.reshape(-1), np.arange(weights.shape[1])
-    for k in range(features.shape[1]):
-        feature = features[:, k]
-        seen += np.bincount(feature, minlength=len(seen))
-        pace = (-rate / np.sqrt(seen[feature] + 1)).astype(np.float32)
-        np.add.at(flat, (feature[:, None] * len(columns) + columns).reshape(-1), (slope * pace[:, None]).reshape(-1))
+def outcome_scores(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The score of each outcome, the log of its share before they are made to sum to one."""
+    scores = bias + np.take(weights, rows[:, 0], axis=0)
+    for k in range(1, rows.shape[1]):
+        scores += np.take(weights, rows[:, k], axis=0)
+    return np.clip(scores, -60, 60, out=scores)
 
 
-def prior(table: Vocabulary) -> np.ndarray:
-    return np.log((table.class_tokens + 1) / (table.class_tokens + 1).sum()).astype(np.float32)
+def log_chances(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+    """The log-probability of each row's outcome."""
+    scores = outcome_scores(weights, bias, rows)
+    return scores[np.arange(len(outcomes)), outcomes] - np.log(np.exp(scores) @ np.ones(WIDTH, np.float32))
 
 
-def train(texts: DataFrame, table, buckets: int = 8192, rate: float = 0.4) -> np.ndarray:
+def update(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, rows: np.ndarray, outcomes: np.ndarray, rate: float) -> None:
+    """One gradient step on the likelihood of ``outcomes``; a feature slows down as it is seen more often.
+
+    Rows that tokens share are brought together by sorting, so that each is changed once.
+    """
+    if not len(rows):
+        return
+    slope = np.exp(outcome_scores(weights, bias, rows))
+    slope /= (slope @ np.ones(WIDTH, np.float32))[:, None]
+    slope[np.arange(len(outcomes)), outcomes] -= 1
+    flat = rows.ravel()
+    order = flat.astype(np.uint16).argsort(kind="stable")  # a radix sort, in two passes for larger tables
+    if len(weights) > 1 << 16:
+        order = order[(flat[order] >> 16).astype(np.uint16).argsort(kind="stable")]
+    flat = flat[order]
+    starts = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
+    changed = flat[starts]
+    seen[changed] += np.diff(np.append(starts, len(flat)))
+    shared = np.take(slope, order // rows.shape[1], axis=0)
+    total = np.add.reduceat(shared.view(np.complex64), starts, axis=0).view(np.float32)  # two sums at a time
+    weights[changed] -= total * (np.float32(rate) / np.sqrt(seen[changed] + 1))[:, None]
+
+
+def table_size(tokens: int) -> int:
+    """Rows of the weight table: a power of two near 256 times the cube root of the training tokens, 8192 at least."""
+    return 1 << max(13, round(math.log2(256 * max(tokens, 1) ** (1 / 3))))
+
+
+def train(texts: DataFrame, table, size: int, rate: float = 0.15) -> np.ndarray:
     """Feature weights after one pass over the binary column ``text``; ``table`` is the broadcast vocabulary."""
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = table.value
-        weights, often = np.zeros((buckets, known.classes), np.float32), np.zeros(buckets)
-        bias, seen = prior(known), 0
+        weights, seen, bias = np.zeros((size, WIDTH), np.float32), np.zeros(size, np.float32), known.priors()
         for batch in batches:
             for _, documents in _shards(batch.column(0)):
-                data = encode(documents, known, buckets)
-                for at in range(0, len(data.classes), STEP_TOKENS):
-                    update(weights, often, bias, data.features[at : at + STEP_TOKENS], data.classes[at : at + STEP_TOKENS], rate)
-                seen += len(data.classes)
-        if seen:
-            blocks = [b.tobytes() for b in np.array_split(weights * np.float32(seen), PARTS)]
-            yield pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()), "sums": pa.array(blocks, pa.binary()), "seen": pa.array([seen] * PARTS, pa.int64())})
+                data = encode(documents, known)
+                for at in range(0, len(data.parts), STEP_TOKENS):
+                    features = data.features[at : at + STEP_TOKENS]
+                    for tokens, softmax, outcomes in known.steps(data.parts[at : at + STEP_TOKENS]):
+                        update(weights, seen, np.take(bias, softmax, axis=0), weight_rows(features[tokens], softmax, size), outcomes, rate)
+        if seen.any():
+            sums = np.hstack([weights * seen[:, None], seen[:, None]])
+            yield pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()), "sums": pa.array([b.tobytes() for b in np.array_split(sums, PARTS)], pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
+        held: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, sums, seen in zip(*(c.to_pylist() for c in batch.columns)):
-                total = held.setdefault(part, [0.0, 0])
-                total[0], total[1] = total[0] + np.frombuffer(sums, np.float32).astype(np.float64), total[1] + seen
-        rows = [(p, (sums / seen).astype(np.float32).tobytes(), seen) for p, (sums, seen) in held.items()]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.int64()))], ["part", "sums", "seen"])
-
-    schema = "part int, sums binary, seen bigint"
-    parts = {r["part"]: bytes(r["sums"]) for r in texts.select("text").mapInArrow(local, schema).repartition("part").mapInArrow(add, schema).collect()}
-    classes = table.value.classes
+            for part, sums in zip(*(c.to_pylist() for c in batch.columns)):
+                held[part] = held.get(part, 0) + np.frombuffer(sums, np.float32).astype(np.float64)
+        for part, sums in held.items():
+            rows = sums.reshape(-1, WIDTH + 1)
+            mean = rows[:, :WIDTH] / np.maximum(rows[:, WIDTH:], 1)
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "sums": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
+
+    # Every task sends a whole table, so there are a few tasks for each core, however many files there are.
+    inputs = texts.select("text").coalesce(4 * texts.sparkSession.sparkContext.defaultParallelism)
+    schema = "part int, sums binary"
+    parts = {r["part"]: bytes(r["sums"]) for r in inputs.mapInArrow(local, schema).repartition("part").mapInArrow(add, schema).collect()}
     if not parts:
-        return np.zeros((buckets, classes), np.float32)
-    return np.frombuffer(b"".join(parts[p] for p in range(PARTS)), np.float32).reshape(buckets, classes)
+        return np.zeros((size, WIDTH), np.float32)
+    return np.frombuffer(b"".join(parts[p] for p in range(PARTS)), np.float32).reshape(size, WIDTH)
 
 
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text", **settings) -> DataFrame:
@@ -238,32 +293,33 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     The model learns from the rows where ``training`` holds and scores all of them.  ``score`` is the log10
     probability of the whole text, ``base_score`` that of a unigram model with add-one smoothing, ``n_known`` the
     tokens seen in training and ``train_tokens`` their number there.  A null text counts as empty: one end token.
-    Rows that repeat an id are scored one by one.
+    Rows that repeat an id are scored one by one, texts of any length whole, and other columns are ignored.  An empty
+    table gives no rows; without training rows all tokens are unknown and equally likely.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("binary").alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     learned = rows.filter("training")
     counts = count_tokens(learned).checkpoint()
     table = spark.sparkContext.broadcast(fit_vocabulary(counts))
-    weights = spark.sparkContext.broadcast(train(learned, table, **settings))
+    weights = spark.sparkContext.broadcast(train(learned, table, table_size(table.value.tokens), **settings))
 
     @F.arrow_udf("n_tokens bigint, n_known bigint, base double, score double, rare array<struct<word:binary,times:bigint>>")
     def known_part(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, bias = table.value, prior(table.value)
-        room = np.log10(known.class_tokens + known.class_distinct + 1)
-        room[: known.singles] = 0
+        known, bias = table.value, table.value.priors()
+        room = np.log10(known.part_tokens + known.part_distinct + 1)
         gain = np.log10(known.counts + 1)
         for batch in batches:
             out = []
             for _, documents in _shards(batch):
-                data = encode(documents, known, len(weights.value))
-                chance = np.zeros(len(data.classes))
+                data = encode(documents, known)
+                chance = np.zeros(len(data.parts))
                 for at in range(0, len(chance), STEP_TOKENS):
-                    part = slice(at, at + STEP_TOKENS)
-                    chance[part] = class_logits(weights.value, bias, data.features[part])[np.arange(len(data.classes[part])), data.classes[part]]
+                    part, features = chance[at : at + STEP_TOKENS], data.features[at : at + STEP_TOKENS]
+                    for tokens, softmax, outcomes in known.steps(data.parts[at : at + STEP_TOKENS]):
+                        part[tokens] += log_chances(weights.value, np.take(bias, softmax, axis=0), weight_rows(features[tokens], softmax, len(weights.value)), outcomes)
                 counted = np.where(data.numbers >= 0, gain[data.numbers], 0.0)
                 base = np.bincount(data.document, counted, len(documents))
-                within = np.where(data.classes < known.singles, 0.0, counted - room[data.classes])
+                within = np.where(data.parts < known.singles * WIDTH, 0.0, counted - room[data.parts])
                 score = np.bincount(data.document, chance / np.log(10) + within, len(documents))
                 seen = np.bincount(data.document, (data.numbers >= 0) & (known.counts[data.numbers] > 0), len(documents))
                 for d, words in enumerate(documents):
