@@ -39,6 +39,8 @@ END = b""
 #: Text handled at once by a task, unless a single document is longer.
 SHARD_BYTES = 2 << 20
 STEP_TOKENS = 4096
+#: Tokens that a training task learns from, at least, where the corpus is large.
+TASK_TOKENS = 20_000_000
 #: Parts in which weights travel.
 PARTS = 128
 #: Outcomes of a softmax, and parts of a class.
@@ -237,13 +239,25 @@ def update(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, rows: np.nda
     order = flat.astype(np.uint16).argsort(kind="stable")  # a radix sort, in two passes for larger tables
     if len(weights) > 1 << 16:
         order = order[(flat[order] >> 16).astype(np.uint16).argsort(kind="stable")]
-    flat = flat[order]
+    flat, owner = flat[order], order // rows.shape[1]
     starts = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
-    changed = flat[starts]
-    seen[changed] += np.diff(np.append(starts, len(flat)))
-    shared = np.take(slope, order // rows.shape[1], axis=0)
-    total = np.add.reduceat(shared.view(np.complex64), starts, axis=0).view(np.float32)  # two sums at a time
-    weights[changed] -= total * (np.float32(rate) / np.sqrt(seen[changed] + 1))[:, None]
+    changed, sizes = flat[starts], np.diff(np.append(starts, len(flat)))
+    often = np.take(seen, changed) + sizes.astype(np.float32)
+    seen[changed] = often
+    total = np.take(slope, owner[starts], axis=0)
+    several = sizes > 1
+    if several.any():
+        shared = np.take(slope, owner[np.repeat(several, sizes)], axis=0)
+        begins = np.cumsum(sizes[several]) - sizes[several]
+        sums = np.add.reduceat(shared.view(np.complex64), begins, axis=0)  # two sums at a time
+        _whole_rows(total)[several] = _whole_rows(sums.view(np.float32))
+    total *= (np.float32(rate) / np.sqrt(often + np.float32(1)))[:, None]
+    _whole_rows(weights)[changed] = _whole_rows(np.take(weights, changed, axis=0) - total)
+
+
+def _whole_rows(table: np.ndarray) -> np.ndarray:
+    """The same memory with one item for each row, which is written in one piece."""
+    return table.view(f"V{table.itemsize * table.shape[1]}").ravel()
 
 
 def table_size(tokens: int) -> int:
@@ -278,8 +292,11 @@ def train(texts: DataFrame, table, size: int, rate: float = 0.15) -> np.ndarray:
             mean = rows[:, :WIDTH] / np.maximum(rows[:, WIDTH:], 1)
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "sums": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
 
-    # Every task sends a whole table, so there are a few tasks for each core, however many files there are.
-    inputs = texts.select("text").coalesce(4 * texts.sparkSession.sparkContext.defaultParallelism)
+    # Every task sends a whole table, so small ones are put together where there are many more than cores.
+    inputs = texts.select("text")
+    enough = max(4 * texts.sparkSession.sparkContext.defaultParallelism, table.value.tokens // TASK_TOKENS)
+    if inputs.rdd.getNumPartitions() > 2 * enough:
+        inputs = inputs.coalesce(enough)
     schema = "part int, sums binary"
     parts = {r["part"]: bytes(r["sums"]) for r in inputs.mapInArrow(local, schema).repartition("part").mapInArrow(add, schema).collect()}
     if not parts:
