@@ -191,12 +191,14 @@ def delivery_documents(spark: SparkSession, source, customer_id: int = 1, dates=
     shred = shred_events(inv.select("invoice_id", "returned_delivery_data"))
     ev_struct = F.struct(*[_json_value(c).alias(k) for c, k in EVENT_KEYS])
     events = shred.groupBy("invoice_id").agg(
-        F.sort_array(F.collect_list(F.struct("event_index", ev_struct.alias("ev")))).alias("evs"),
-        F.first("delivered_when", ignorenulls=True).alias("delivered_when"),
-        F.first("received_by", ignorenulls=True).alias("received_by"),
-    ).select(
-        "invoice_id", F.transform("evs", lambda s: s["ev"]).alias("events"), "delivered_when", "received_by"
-    )
+        F.sort_array(F.collect_list(F.struct("event_index", ev_struct.alias("ev")))).alias("evs")
+    ).select("invoice_id", F.transform("evs", lambda s: s["ev"]).alias("events"))
+    # A log may confirm a delivery without listing events.
+    log = js.parse("returned_delivery_data")
+    inv = inv.withColumns({
+        "delivered_when": js.scalar_text(log, "$.DeliveredWhen").try_cast("timestamp_ntz"),
+        "received_by": js.scalar_text(log, "$.ReceivedBy"),
+    })
 
     lines = current_lines_of_orders(cat, inv.select("order_id").filter(F.col("order_id").isNotNull()), *LINE_COLUMNS[2:])
     line_struct = F.struct(*[_json_value(c).alias(_pascal(c)) for c in LINE_COLUMNS])

@@ -33,11 +33,11 @@ def write_batch_once(df: DataFrame, batch_id: int, path: str, partition_by: list
     return True
 
 
-def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
-    """The folder of the committed attempt of each batch under ``path``."""
+def committed_batches(spark: SparkSession, path: str, after: int = -1) -> dict[int, str]:
+    """The folder of the committed attempt of each batch under ``path`` later than ``after``; others are not looked into."""
     out = {}
     for name in sorted(sink.child_dirs(spark, path)):
-        if name.startswith(_PREFIX):
+        if name.startswith(_PREFIX) and int(name[len(_PREFIX):]) > after:
             attempts = [f"{path}/{name}/{a}" for a in sink.child_dirs(spark, f"{path}/{name}")]
             done = [a for a in attempts if sink.exists(spark, f"{a}/_SUCCESS")]
             if done:
@@ -45,12 +45,12 @@ def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
     return out
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All committed batches of ``path`` with their ``batch_id`` (empty with ``schema`` when none)."""
+def read_batches(spark: SparkSession, path: str, schema, after: int = -1) -> DataFrame:
+    """The committed batches of ``path`` later than ``after`` with their ``batch_id`` (empty with ``schema`` when none)."""
     from pyspark.sql import types as T
 
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    folders = list(committed_batches(spark, path).values())
+    folders = list(committed_batches(spark, path, after).values())
     if not folders:
         return spark.createDataFrame([], full)
     return spark.read.schema(full).option("basePath", path).parquet(*folders).select(*full.names)
@@ -75,15 +75,14 @@ def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
     from pyspark.sql import types as T
 
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    log = read_batches(spark, path, schema)
     versions = sink.snapshot_versions(spark, f"{path}_compacted")
     if not versions:
-        return log
+        return read_batches(spark, path, schema)
     snap = sink.read_snapshot(spark, f"{path}_compacted", full)
     through = snap.agg(F.max("batch_id")).first()[0]
     if through is None:
-        return log
-    return snap.unionByName(log.filter(F.col("batch_id") > F.lit(through)))
+        return read_batches(spark, path, schema)
+    return snap.unionByName(read_batches(spark, path, schema, after=through))
 
 
 def compact_log(spark: SparkSession, path: str, schema, reduce, partition_by: list[str] | None = None) -> int | None:

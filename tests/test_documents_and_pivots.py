@@ -6,8 +6,10 @@ import xml.etree.ElementTree as ET
 from pathlib import Path
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from ledgerline.plans import analytics, documents, pivots
+from ledgerline.sources.catalog import catalog
 
 
 def _rows(df):
@@ -220,3 +222,12 @@ def test_log_checks_on_made_up_logs(spark):
     inv = spark.createDataFrame(logs, "invoice_id bigint, returned_delivery_data string")
     got = {r["invoice_id"]: r["reason"] for r in documents.delivery_log_reasons(spark, {"invoices": inv}).collect()}
     assert got == {1: None, 2: None, 3: "bad_event", 4: "bad_event", 5: "no_events", 6: "malformed", 7: None, 8: "bad_event", 9: "bad_event"}
+
+
+def test_delivery_without_events_keeps_its_confirmation(spark, sf001):
+    """A made-up log that confirms a delivery and lists no events."""
+    cat = catalog(spark, sf001)
+    log = F.lit('{"Events": [], "DeliveredWhen": "2015-01-02T03:04:05", "ReceivedBy": "Made Up"}')
+    some = cat.with_table("invoices", cat.table("invoices").withColumn("returned_delivery_data", log))
+    value = json.loads(documents.delivery_documents(spark, some).first()["value"])[0]
+    assert value["ReturnedDeliveryData"] == {"DeliveredWhen": "2015-01-02T03:04:05", "DReceivedBy": "Made Up"}
