@@ -105,7 +105,9 @@ def _split_end(word: str) -> tuple[str, ...]:
     """A word without its trailing punctuation, and that punctuation, where the two are encoded apart."""
     stem = word.rstrip(string.punctuation)
     # A special token is one piece.  Some letters become a letter and a mark, and marks go with the punctuation.
-    if not stem or "<|" in word or not unicodedata.normalize("NFC", stem[-1].lower()).isalpha() or not stem[-1].isalpha():
+    if not stem or not stem[-1].isalpha() or "<|" in word:
+        return (word,)
+    if not stem[-1].isascii() and not unicodedata.normalize("NFC", stem[-1].lower()).isalpha():
         return (word,)
     end = word[len(stem) :]
     return (stem, end) if end else (stem,)
