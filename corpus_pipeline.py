@@ -3,6 +3,9 @@
 ``run(spark, folder)`` applies the stages to ``documents`` of a folder of Parquet tables; every stage's result is
 written under the session's ``spark.checkpoint.dir`` and read again by the next, so a lost executor or a restart never
 reaches back beyond the stage at work.
+
+Every stage takes null and empty texts, repeated rows and empty tables.  A text without words is no benchmark text and
+as severe as a text without telling words; all texts without words are near duplicates of each other.
 """
 
 from __future__ import annotations
