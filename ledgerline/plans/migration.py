@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.keys import assign_consecutive_keys
 from ledgerline.sinks import tables as sink
+from ledgerline.sinks.commits import TableGroup
 from ledgerline.sources.catalog import catalog
 
 DEFAULT_KEY_OFFSET = 3261
@@ -186,10 +187,16 @@ def migrate_products(spark: SparkSession, product: DataFrame, subcategory: DataF
     (product_subcategory_id) and ``vendor`` (product_id, business_entity_id,
     last_receipt_cost).
     """
+    return _products_with_vendors(product, subcategory, vendor).drop("product_id")
+
+
+def _products_with_vendors(product: DataFrame, subcategory: DataFrame, vendor: DataFrame) -> DataFrame:
+    """Stock-item fields of every product with a subcategory, once for each vendor, beside the old ``product_id``."""
     return (
         product.join(subcategory.select("product_subcategory_id").distinct(), "product_subcategory_id")
         .join(vendor.select("product_id", "business_entity_id", "last_receipt_cost"), "product_id")
         .select(
+            "product_id",
             F.col("name").alias("stock_item_name"),
             F.col("color").alias("color"),
             F.col("last_receipt_cost").alias("unit_price"),
@@ -202,6 +209,34 @@ def migrate_products(spark: SparkSession, product: DataFrame, subcategory: DataF
     )
 
 
+#: Tables that a product load changes together: the stock items it makes and the products it leaves out.
+PRODUCT_TARGET = {
+    "stock_items": "stock_item_id bigint, stock_item_name string, color string, unit_price decimal(18,2), "
+    "recommended_retail_price decimal(18,2), size string, valid_from timestamp_ntz, stock_group_id bigint, supplier_id bigint",
+    "left_out": "product_id bigint, reason string",
+}
+
+
+def load_migrated_products(
+    spark: SparkSession, product: DataFrame, subcategory: DataFrame, vendor: DataFrame, key_offset: int, target: str | None = None
+) -> DataFrame:
+    """Load the products of :func:`migrate_products` under new keys and return the stock items as read back.
+
+    Keys follow ``key_offset`` in order of (old product, vendor).  Products that give no stock item are listed in
+    ``left_out``: ``no_subcategory``, or ``no_vendor`` if only that is missing.  Both tables of :data:`PRODUCT_TARGET`
+    become the whole content of the group at ``target`` in one commit, so a stopped load shows nothing and a rerun
+    repeats nothing.
+    """
+    group = TableGroup(spark, target or sink.work_location(spark, "load_migrated_products"), PRODUCT_TARGET)
+    items = assign_consecutive_keys(_products_with_vendors(product, subcategory, vendor), ["product_id", "supplier_id"], key_offset, key="stock_item_id")
+    known = subcategory.select("product_subcategory_id", F.lit(True).alias("has_subcategory")).distinct()
+    sold = vendor.select("product_id", F.lit(True).alias("has_vendor")).distinct()
+    reason = F.when(F.col("has_subcategory").isNull(), "no_subcategory").when(F.col("has_vendor").isNull(), "no_vendor")
+    left_out = product.join(known, "product_subcategory_id", "left").join(sold, "product_id", "left").select("product_id", reason.alias("reason"))
+    group.commit({"stock_items": items, "left_out": left_out.filter("reason is not null")}, replace=True)
+    return group.read("stock_items")
+
+
 def open_valid_to() -> dt.datetime:
     """The open end of validity as Spark stores it (microsecond precision)."""
     return dt.datetime(9999, 12, 31, 23, 59, 59, 999900)

@@ -65,8 +65,8 @@ def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructT
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
-def _invoices_schema(spark: SparkSession, folder: str) -> T.StructType:
-    return catalog(spark, folder).table("invoices").schema
+def _stored_schema(spark: SparkSession, folder: str, table: str) -> T.StructType:
+    return catalog(spark, folder).table(table).schema
 
 
 def _run(query: StreamingQuery) -> None:
@@ -307,7 +307,7 @@ def start_daily_delivery_counts(spark: SparkSession, source_folder: str, target:
     A streaming aggregation per invoice date (state: one row per date) in
     update mode; every batch logs the new totals of the dates it touched.
     """
-    inv = table_stream(spark, source_folder, "invoices", _invoices_schema(spark, source_folder), max_files_per_trigger)
+    inv = table_stream(spark, source_folder, "invoices", _stored_schema(spark, source_folder, "invoices"), max_files_per_trigger)
     events = js.get(js.parse("returned_delivery_data"), "$.Events", "array<variant>")
     rejected = F.size(F.filter(events, lambda e: js.string_value(e, "$.Status") == "Rejected"))
     counts = inv.groupBy("invoice_date").agg(
@@ -404,3 +404,57 @@ def stream_feed_ingest(spark: SparkSession, source, target: str | None = None,
     target = target or sink.work_location(spark, "stream_feed_ingest")
     _run(start_feed_ingest(spark, source, target, True, max_files_per_trigger))
     return read_ingested_feed(spark, target)
+
+
+# --- late deliveries from the order and invoice streams ---------------------------------------------
+
+_LATE_SCHEMA = T.StructType([
+    T.StructField("invoice_id", T.LongType()),
+    T.StructField("order_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("expected_delivery_date", T.DateType()),
+    T.StructField("delivered_on", T.DateType()),
+    T.StructField("days_late", T.IntegerType()),
+])
+
+
+def start_late_deliveries(spark: SparkSession, source_folder: str, target: str, trigger_now: bool = True,
+                          max_files_per_trigger: int | None = None, interval: str = "1 minute") -> StreamingQuery:
+    """Log an alert for each invoice delivered after its order's expected date, as soon as both have arrived.
+
+    Orders and delivered invoices wait for each other in the state store,
+    without a time limit, in the few columns that an alert needs; that state
+    grows with both tables, so a long-lived stream should use the RocksDB
+    state store.  An invoice that arrives again raises no second alert.
+    """
+    orders = table_stream(spark, source_folder, "sales_orders", _stored_schema(spark, source_folder, "sales_orders"), max_files_per_trigger)
+    invoices = table_stream(spark, source_folder, "invoices", _stored_schema(spark, source_folder, "invoices"), max_files_per_trigger)
+    promised = orders.filter("expected_delivery_date is not null").select("order_id", "customer_id", "expected_delivery_date")
+    delivered = invoices.filter("order_id is not null and confirmed_delivery_time is not null").select(
+        "invoice_id", "order_id", F.to_date("confirmed_delivery_time").alias("delivered_on")
+    )
+    late = (
+        delivered.join(promised, "order_id")
+        .filter("delivered_on > expected_delivery_date")
+        .withColumn("days_late", F.datediff("delivered_on", "expected_delivery_date"))
+        .select(*_LATE_SCHEMA.names)
+        .dropDuplicates(["invoice_id"])
+    )
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        batches.write_batch_once(df, batch_id, f"{target}/alerts")
+
+    return _writer(late, target, write, trigger_now, interval).outputMode("append").start()
+
+
+def read_late_deliveries(spark: SparkSession, target: str) -> DataFrame:
+    """All alerts raised so far."""
+    return batches.read_batches(spark, f"{target}/alerts", _LATE_SCHEMA).drop("batch_id")
+
+
+def stream_late_deliveries(spark: SparkSession, source, target: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the late delivery alerts at ``target`` up to date with the order and invoice streams."""
+    target = target or sink.work_location(spark, "stream_late_deliveries")
+    _run(start_late_deliveries(spark, source, target, True, max_files_per_trigger))
+    return read_late_deliveries(spark, target)

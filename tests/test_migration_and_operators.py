@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from ledgerline.operators.keys import assign_consecutive_keys
 from ledgerline.operators.versions import latest_per_key
 from ledgerline.plans import analytics, migration
 from ledgerline.sinks import tables as sink
+from ledgerline.sinks.commits import TableGroup
 
 
 def test_person_keys_are_consecutive_and_split_independent(spark, odd):
@@ -108,6 +110,22 @@ def test_migrate_products_drops_unmatched(spark):
     assert sorted((r["stock_item_name"], r["supplier_id"]) for r in rows) == [("A", 100), ("A", 101)]
 
 
+def test_loaded_products_and_those_left_out_are_committed_together(spark, workdir):
+    # Made-up products: two complete ones, one without a subcategory, one without a vendor, one without either.
+    day = dt.datetime(2020, 1, 1)
+    product = spark.createDataFrame(
+        [(n, f" {n} ", None, Decimal("9.50"), "S", day, group) for n, group in ((2, 10), (1, 10), (3, None), (4, 10), (5, 11))],
+        "product_id bigint, name string, color string, list_price decimal(18,2), size string, modified_date timestamp_ntz, product_subcategory_id bigint",
+    )
+    sub = spark.createDataFrame([(10,), (10,)], "product_subcategory_id bigint")
+    vendor = spark.createDataFrame([(1, 101, None), (1, 100, Decimal("5.00")), (2, 100, None), (3, 100, None)], "product_id bigint, business_entity_id bigint, last_receipt_cost decimal(18,2)")
+    for _ in range(2):
+        items = migration.load_migrated_products(spark, product, sub, vendor, key_offset=50, target=workdir)
+    assert sorted((r.stock_item_id, r.stock_item_name, r.supplier_id) for r in items.collect()) == [(51, " 1 ", 100), (52, " 1 ", 101), (53, " 2 ", 100)]
+    left_out = TableGroup(spark, workdir, migration.PRODUCT_TARGET).read("left_out").collect()
+    assert sorted(map(tuple, left_out)) == [(3, "no_subcategory"), (4, "no_vendor"), (5, "no_subcategory")]
+
+
 def test_latest_per_key_brute_force(spark):
     rnd = random.Random(5)
     data = [(rnd.randint(1, 30), rnd.randint(1, 1000) * 1000 + i, rnd.randint(0, 9)) for i in range(400)]

@@ -18,7 +18,7 @@ from ledgerline.streaming import jobs
 STATIC = ("sales_orders", "supplier_accounts")
 
 
-def _split(src: str, dst: Path, table: str, order_by: str, parts: int) -> list[Path]:
+def _split(src: str, dst: Path, table: str, order_by: str, parts: int, beside=STATIC) -> list[Path]:
     """Write ``table`` as ``parts`` files in arrival order; return them (not yet placed in the table folder)."""
     data = pq.read_table(f"{src}/{table}.parquet").to_pandas().sort_values(order_by, kind="stable")
     staged = dst / f"_staged_{table}"
@@ -30,7 +30,7 @@ def _split(src: str, dst: Path, table: str, order_by: str, parts: int) -> list[P
         pq.write_table(pa.Table.from_pandas(chunk, schema=schema, preserve_index=False), f)
         files.append(f)
     (dst / f"{table}.parquet").mkdir()
-    for t in STATIC:
+    for t in beside:
         shutil.copy(f"{src}/{t}.parquet", dst / f"{t}.parquet")
     return files
 
@@ -203,3 +203,19 @@ def test_compaction_keeps_results(spark, odd, workdir, lines_stream):
     assert after_rev == _bag(jobs.stream_item_daily_revenue(spark, str(dst), target=fresh))
     assert after_hours == _bag(jobs.stream_hourly_line_counts(spark, str(dst), target=str(Path(workdir) / "fresh_h")))
     assert after_cur == _bag(order_lines_latest_version(spark, odd, target=str(Path(workdir) / "w")))
+
+
+def test_late_deliveries_are_raised_once_whichever_side_comes_first(spark, odd, workdir):
+    dst, target = Path(workdir) / "in", str(Path(workdir) / "t")
+    orders = _split(odd, dst, "sales_orders", "order_date", 2, beside=())
+    invoices = _split(odd, dst, "invoices", "invoice_id", 2, beside=())
+    _arrive(orders[:1], dst, "sales_orders")
+    _arrive(invoices[1:], dst, "invoices")
+    first = _bag(jobs.stream_late_deliveries(spark, str(dst), target=target))
+    _arrive(orders[1:], dst, "sales_orders")
+    _arrive(invoices[:1], dst, "invoices")
+    shutil.copy(invoices[0], dst / "invoices.parquet" / "sent-again.parquet")
+    got = _bag(jobs.stream_late_deliveries(spark, str(dst), target=target))
+    want = _bag(jobs.stream_late_deliveries(spark, odd))
+    assert got == want and set(first) < set(got)
+    assert _bag(jobs.stream_late_deliveries(spark, str(dst), target=target)) == got
