@@ -99,7 +99,7 @@ def fifo_gross_profit(spark: SparkSession, source) -> DataFrame:
         .agg(F.sum("quantity").alias("units_sold"), F.coalesce(F.sum(line_amount()), F.lit(0)).cast("decimal(38,2)").alias("revenue"))
     )
     by_month = Window.partitionBy("stock_item_id").orderBy("month")
-    sold = sold.withColumn("through", F.sum("units_sold").over(by_month))
+    sold = sold.withColumn("through", F.sum("units_sold").over(by_month)).checkpoint()  # read twice: the lines are reduced once
 
     items = cat.table("stock_items").select("stock_item_id", "quantity_per_outer")
     price = F.col("expected_unit_price_per_outer")
