@@ -78,6 +78,14 @@ class Vocabulary:
         of = self.class_of(word)
         return of * WIDTH + (crc32(word) % WIDTH if of >= self.singles else 0)
 
+    def parts_of_unknown(self, words: list[bytes]) -> np.ndarray:
+        """:meth:`part_of` for words that are not among the most frequent, many at once."""
+        endings = [w[-3:] for w in words]
+        of = np.fromiter(map(self.endings.get, endings, repeat(-1)), np.int64, len(words))
+        others = np.flatnonzero(of < 0)
+        of[others] = self.classes - 1 - np.fromiter((crc32(endings[i]) for i in others.tolist()), np.int64, len(others)) % self.shared
+        return of * WIDTH + np.fromiter(map(crc32, words), np.int64, len(words)) % WIDTH
+
     @property
     def group_size(self) -> int:
         return math.isqrt(self.classes - 1) + 1
@@ -189,6 +197,7 @@ class Encoded:
     parts: np.ndarray
     features: np.ndarray  # (tokens, 4) mixed, not yet tied to a softmax
     document: np.ndarray
+    unknown: list[bytes]  # the words whose number is -1
 
 
 def encode(documents: list[list[bytes]], table: Vocabulary) -> Encoded:
@@ -197,12 +206,21 @@ def encode(documents: list[list[bytes]], table: Vocabulary) -> Encoded:
     numbers = np.fromiter(map(table.number.get, words, repeat(-1)), np.int64, len(words))
     parts = table.known_parts[numbers]
     formed = np.flatnonzero(numbers < 0)
-    parts[formed] = np.fromiter((table.part_of(words[i]) for i in formed), np.int64, len(formed))
+    unknown = [words[i] for i in formed.tolist()]
+    parts[formed] = table.parts_of_unknown(unknown)
     seen = np.where(numbers < 0, len(table.number) + 1 + parts, numbers + 1)  # 0: before the text
     place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     back = [np.where(place >= k, np.concatenate((np.zeros(k, np.int64), seen))[: len(seen)], 0) for k in (1, 2, 3)]
     features = np.stack([back[0] * 4 + 1, (back[0] * 1_000_003 + back[1]) * 4 + 2, back[1] * 4 + 3, back[2] * 4 + 4], axis=1)
-    return Encoded(numbers, parts, features, np.repeat(np.arange(len(documents)), lengths))
+    return Encoded(numbers, parts, features, np.repeat(np.arange(len(documents)), lengths), unknown)
+
+
+def rare_words(data: Encoded, documents: int) -> pa.ListArray:
+    """For each document its words that have no number, each once with the times it occurs."""
+    found = Counter(zip(data.document[data.numbers < 0].tolist(), data.unknown))
+    owners = np.fromiter((d for d, _ in found), np.int64, len(found))  # in rising order, as first met
+    words = pa.StructArray.from_arrays([pa.array([w for _, w in found], pa.binary()), pa.array(list(found.values()), pa.int64())], fields=list(_RARE))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owners, np.arange(documents + 1)), pa.int32()), words)
 
 
 def weight_rows(features: np.ndarray, softmax: np.ndarray, size: int) -> np.ndarray:
@@ -214,8 +232,9 @@ def weight_rows(features: np.ndarray, softmax: np.ndarray, size: int) -> np.ndar
 def outcome_scores(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The score of each outcome, the log of its share before they are made to sum to one."""
     scores = bias + np.take(weights, rows[:, 0], axis=0)
+    more = np.empty((len(rows), WIDTH), weights.dtype)
     for k in range(1, rows.shape[1]):
-        scores += np.take(weights, rows[:, k], axis=0)
+        scores += np.take(weights, rows[:, k], axis=0, out=more, mode="clip")  # all rows exist; this mode fills in place
     return np.clip(scores, -60, 60, out=scores)
 
 
@@ -235,11 +254,9 @@ def update(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, rows: np.nda
     slope = np.exp(outcome_scores(weights, bias, rows))
     slope /= (slope @ np.ones(WIDTH, np.float32))[:, None]
     slope[np.arange(len(outcomes)), outcomes] -= 1
-    flat = rows.ravel()
-    order = flat.astype(np.uint16).argsort(kind="stable")  # a radix sort, in two passes for larger tables
-    if len(weights) > 1 << 16:
-        order = order[(flat[order] >> 16).astype(np.uint16).argsort(kind="stable")]
-    flat, owner = flat[order], order // rows.shape[1]
+    bits = len(rows).bit_length()
+    keys = np.sort(((rows << bits) | np.arange(len(rows))[:, None]).ravel())  # sorting plain numbers is faster than argsort
+    flat, owner = keys >> bits, keys & ((1 << bits) - 1)
     starts = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
     changed, sizes = flat[starts], np.diff(np.append(starts, len(flat)))
     often = np.take(seen, changed) + sizes.astype(np.float32)
@@ -252,7 +269,7 @@ def update(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, rows: np.nda
         sums = np.add.reduceat(shared.view(np.complex64), begins, axis=0)  # two sums at a time
         _whole_rows(total)[several] = _whole_rows(sums.view(np.float32))
     total *= (np.float32(rate) / np.sqrt(often + np.float32(1)))[:, None]
-    _whole_rows(weights)[changed] = _whole_rows(np.take(weights, changed, axis=0) - total)
+    _whole_rows(weights)[changed] = _whole_rows(np.subtract(np.take(weights, changed, axis=0), total, out=total))
 
 
 def _whole_rows(table: np.ndarray) -> np.ndarray:
@@ -326,7 +343,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
         room = np.log10(known.part_tokens + known.part_distinct + 1)
         gain = np.log10(known.counts + 1)
         for batch in batches:
-            out = []
+            out = [pa.array([], _PART)]
             for _, documents in _shards(batch):
                 data = encode(documents, known)
                 chance = np.zeros(len(data.parts))
@@ -339,10 +356,9 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                 within = np.where(data.parts < known.singles * WIDTH, 0.0, counted - room[data.parts])
                 score = np.bincount(data.document, chance / np.log(10) + within, len(documents))
                 seen = np.bincount(data.document, (data.numbers >= 0) & (known.counts[data.numbers] > 0), len(documents))
-                for d, words in enumerate(documents):
-                    rare = Counter(w for w in words if w not in known.number)
-                    out.append({"n_tokens": len(words), "n_known": int(seen[d]), "base": base[d], "score": score[d], "rare": [{"word": w, "times": n} for w, n in rare.items()]})
-            yield pa.array(out, _PART)
+                columns = [np.bincount(data.document, minlength=len(documents)), seen.astype(np.int64), base, score]
+                out.append(pa.StructArray.from_arrays([*map(pa.array, columns), rare_words(data, len(documents))], fields=list(_PART)))
+            yield pa.concat_arrays(out)
 
     parts = rows.select("doc_id", "training", known_part("text").alias("part")).select("doc_id", "training", "part.*", F.monotonically_increasing_id().alias("row")).checkpoint()
     rare = parts.select("row", F.inline("rare")).join(counts, "word")
@@ -360,12 +376,13 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     )
 
 
+_RARE = pa.struct([("word", pa.binary()), ("times", pa.int64())])
 _PART = pa.struct(
     [
         ("n_tokens", pa.int64()),
         ("n_known", pa.int64()),
         ("base", pa.float64()),
         ("score", pa.float64()),
-        ("rare", pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))),
+        ("rare", pa.list_(_RARE)),
     ]
 )

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerline.llm.language_model import WIDTH, fit_vocabulary, log_chances, score_texts, table_size, update, weight_rows
+from ledgerline.llm.language_model import WIDTH, encode, fit_vocabulary, log_chances, rare_words, score_texts, split_tokens, table_size, update, weight_rows
 
 
 def test_frequent_words_and_endings_have_classes_of_their_own(spark):
@@ -26,6 +26,17 @@ def test_chances_of_all_parts_sum_to_one(spark):
     assert len(parts) > 800 and abs(np.exp(total).sum() - 1) < 1e-3
 
 
+def test_rare_words_are_counted_for_each_document(spark):
+    counts = spark.createDataFrame([(b"w%03d" % i, 1000 - i) for i in range(400)] + [(b"", 5000)], "word binary, n bigint")
+    table = fit_vocabulary(counts, known=100)
+    texts = [b"w001 New w300 new", b"", None, b"w300 odd w002", b"w003"]
+    documents = [split_tokens(t) for t in texts]
+    data = encode(documents, table)
+    assert data.parts.tolist() == [table.part_of(w) for d in documents for w in d]
+    got = [{r["word"]: r["times"] for r in rare} for rare in rare_words(data, len(documents)).to_pylist()]
+    assert got == [{b"new": 2, b"w300": 1}, {}, {}, {b"w300": 1, b"odd": 1}, {}]
+
+
 def test_shared_features_add_up_in_an_update():
     rng = np.random.default_rng(2)
     for size in (1 << 13, 1 << 17):
