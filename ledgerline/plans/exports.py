@@ -39,17 +39,20 @@ def _content(invoices: DataFrame) -> tuple:
     return tuple(rows.select(F.xxhash64(text).cast("decimal(38,0)").alias("h")).agg(F.count("h"), F.sum("h")).first())
 
 
-def invoice_file_export(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+def invoice_file_export(spark: SparkSession, source, target: str | None = None, compression: str = "none") -> DataFrame:
     """Export every invoice with its lines to ``<target>/json`` and ``<target>/xml`` (see :mod:`ledgerline.sinks.documents`).
 
-    Both are read back and compared; XML files lack only characters that XML can't hold.  Returns one row for each
-    invoice and line, as read from the JSON files.
+    Plain files take about nine times the room of those with ``compression="gzip"``.  Both formats are read back and
+    compared; XML files lack only characters that XML can't hold.  Returns one row for each invoice and line, as read
+    from the JSON files.
     """
     target = target or sink.work_location(spark, "invoice_file_export")
-    sink.checkpoint_root(spark)
-    invoices = invoices_with_lines(spark, source).checkpoint()  # written twice
-    files.write_json_arrays(invoices, f"{target}/json", "invoice_id")
-    files.write_xml(invoices, f"{target}/xml", "invoice_id", root="invoices", row="invoice")
+    staged = f"{sink.work_location(spark, 'invoice_file_export')}/staged"  # both formats are written from it
+    rows = invoices_with_lines(spark, source)
+    rows.write.parquet(staged, compression="zstd")
+    invoices = spark.read.schema(rows.schema).parquet(staged)
+    files.write_json_arrays(invoices, f"{target}/json", "invoice_id", compression=compression)
+    files.write_xml(invoices, f"{target}/xml", "invoice_id", root="invoices", row="invoice", compression=compression)
     read = files.read_json_arrays(spark, f"{target}/json", invoices.schema)
     if _content(read) != _content(files.read_xml(spark, f"{target}/xml", "invoice", invoices.schema)):
         raise ExportMismatch(f"the JSON and XML files under {target} differ")

@@ -18,11 +18,11 @@ def _files(df: DataFrame, key: str, rows_per_file: int) -> tuple[DataFrame, int]
     return df.withColumn("export_file", F.pmod(F.xxhash64(key), F.lit(n)).cast("int")), n
 
 
-def write_json_arrays(df: DataFrame, path: str, key: str, rows_per_file: int = 50_000) -> None:
+def write_json_arrays(df: DataFrame, path: str, key: str, rows_per_file: int = 50_000, compression: str = "none") -> None:
     """Write ``df`` as JSON files, each one valid array with an object for each row.
 
     Null members are left out.  ``key`` deals the rows to files of about ``rows_per_file`` rows, one task each.  With no
-    rows at all there is one file with an empty array.
+    rows at all there is one file with an empty array.  ``compression`` is a codec of Spark's text files, such as gzip.
     """
     dealt, n = _files(df, key, rows_per_file)
     objects = dealt.select("export_file", F.lit(1).alias("part"), F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), _JSON).alias("value"))
@@ -31,7 +31,7 @@ def write_json_arrays(df: DataFrame, path: str, key: str, rows_per_file: int = 5
     before = F.lag("part").over(Window.partitionBy("export_file").orderBy("part"))
     comma = F.when((F.col("part") == 1) & (before == 1), ",").otherwise("")
     lines = objects.union(frame).withColumn("comma", comma).select("export_file", F.concat("comma", "value").alias("value"))
-    lines.write.mode("errorifexists").partitionBy("export_file").text(path)
+    lines.write.mode("errorifexists").partitionBy("export_file").text(path, compression=compression)
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -51,14 +51,14 @@ def without_unholdable(column: Column, type_: T.DataType) -> Column:
     return column
 
 
-def write_xml(df: DataFrame, path: str, key: str, root: str, row: str, rows_per_file: int = 50_000) -> None:
+def write_xml(df: DataFrame, path: str, key: str, root: str, row: str, rows_per_file: int = 50_000, compression: str = "none") -> None:
     """Write ``df`` as XML files, each one document with the element ``root`` and in it an element ``row`` for each row.
 
-    Null columns have no element, and characters that XML can't hold are left out.
+    Null columns have no element, and characters that XML can't hold are left out.  ``compression`` is as for JSON.
     """
     dealt, n = _files(df, key, rows_per_file)
     rows = dealt.repartition(n, "export_file").select(*[without_unholdable(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema])
-    rows.write.mode("errorifexists").format("xml").options(rootTag=root, rowTag=row, timestampNTZFormat=TIMESTAMPS).save(path)
+    rows.write.mode("errorifexists").format("xml").options(rootTag=root, rowTag=row, timestampNTZFormat=TIMESTAMPS, compression=compression).save(path)
 
 
 def read_xml(spark: SparkSession, path: str, row: str, schema: T.StructType) -> DataFrame:

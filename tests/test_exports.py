@@ -1,5 +1,6 @@
 """JSON and XML files: valid for other readers, complete, and true to the character."""
 
+import gzip
 import json
 import xml.etree.ElementTree as ET
 from decimal import Decimal
@@ -55,6 +56,18 @@ def test_invoice_export(spark, request, folder, workdir):
     assert sorted(o["invoice_id"] for o in objects) == sorted(int(e.findtext("invoice_id")) for e in elements) == ids
 
 
+def test_compressed_export_holds_the_same_in_less_room(spark, sf001, workdir):
+    plain = exports.invoice_file_export(spark, sf001, f"{workdir}/plain")
+    small = exports.invoice_file_export(spark, sf001, f"{workdir}/small", compression="gzip")
+    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    for kind, ending, parse in (("json", "txt", json.loads), ("xml", "xml", lambda text: [ET.tostring(e) for e in ET.fromstring(text)])):
+        files_of = {name: list(Path(workdir, name, kind).rglob(f"*.{ending}{gz}")) for name, gz in (("plain", ""), ("small", ".gz"))}
+        want = [o for p in files_of["plain"] for o in parse(p.read_text())]
+        got = [o for p in files_of["small"] for o in parse(gzip.decompress(p.read_bytes()).decode())]
+        assert want and sorted(map(str, got)) == sorted(map(str, want))
+        assert sum(p.stat().st_size for p in files_of["small"]) * 5 < sum(p.stat().st_size for p in files_of["plain"])
+
+
 def test_files_that_differ_are_an_error(spark, sf001, workdir, monkeypatch):
     monkeypatch.setattr(files, "write_xml", lambda df, path, *_, **__: df.limit(3).write.format("xml").options(rootTag="r", rowTag="invoice").save(path))
     with pytest.raises(exports.ExportMismatch):
