@@ -21,14 +21,14 @@ the cube root of the training tokens, so that it still fits every task's memory
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import repeat
+from functools import cached_property
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +38,8 @@ from ledgerline.llm.groups import hashed_share
 END = b""
 #: Text handled at once by a task, unless a single document is longer.
 SHARD_BYTES = 2 << 20
+#: Text whose words are counted at once; counts of larger pieces repeat fewer words.
+COUNTED_BYTES = 32 << 20
 STEP_TOKENS = 4096
 #: Tokens that a training task learns from, at least, where the corpus is large.
 TASK_TOKENS = 20_000_000
@@ -68,23 +70,27 @@ class Vocabulary:
 
     def class_of(self, word: bytes) -> int:
         n = self.number.get(word, self.singles)
-        if n < self.singles:
-            return n
-        found = self.endings.get(word[-3:])
-        return self.classes - 1 - crc32(word[-3:]) % self.shared if found is None else found
+        return n if n < self.singles else self.class_of_ending(word[-3:])
+
+    def class_of_ending(self, ending: bytes) -> int:
+        found = self.endings.get(ending)
+        return self.classes - 1 - crc32(ending) % self.shared if found is None else found
 
     def part_of(self, word: bytes) -> int:
         """The word's part, numbered through all classes; a word that is a class of its own has no others."""
         of = self.class_of(word)
         return of * WIDTH + (crc32(word) % WIDTH if of >= self.singles else 0)
 
-    def parts_of_unknown(self, words: list[bytes]) -> np.ndarray:
+    @cached_property
+    def words(self) -> pa.Array:
+        """The most frequent tokens by number."""
+        return pa.array(list(self.number), pa.binary())
+
+    def parts_of_unknown(self, words: pa.Array) -> np.ndarray:
         """:meth:`part_of` for words that are not among the most frequent, many at once."""
-        endings = [w[-3:] for w in words]
-        of = np.fromiter(map(self.endings.get, endings, repeat(-1)), np.int64, len(words))
-        others = np.flatnonzero(of < 0)
-        of[others] = self.classes - 1 - np.fromiter((crc32(endings[i]) for i in others.tolist()), np.int64, len(others)) % self.shared
-        return of * WIDTH + np.fromiter(map(crc32, words), np.int64, len(words)) % WIDTH
+        endings = pc.binary_slice(words, -3).dictionary_encode()
+        classes = np.array([self.class_of_ending(e) for e in _listed(endings.dictionary)], np.int64)
+        return classes[endings.indices.to_numpy()] * WIDTH + np.fromiter(map(crc32, _listed(words)), np.int64, len(words)) % WIDTH
 
     @property
     def group_size(self) -> int:
@@ -114,34 +120,38 @@ def split_tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def _shards(texts: pa.Array) -> Iterator[tuple[int, list[list[bytes]]]]:
-    begin, shard, size = 0, [], 0
-    for k, text in enumerate(texts):
-        text = text.as_py()
-        shard.append(split_tokens(text))
-        size += len(text or b"")
-        if size >= SHARD_BYTES or k == len(texts) - 1:
-            yield begin, shard
-            begin, shard, size = k + 1, [], 0
+def split_texts(texts: pa.Array) -> pa.ListArray:
+    """:func:`split_tokens` of every text of a binary array."""
+    # Bytes that are no UTF-8 are kept as they are.
+    raw = pc.cast(texts.fill_null(b""), options=pc.CastOptions(target_type=pa.string(), allow_invalid_utf8=True))
+    words = pc.ascii_trim_whitespace(pc.ascii_lower(raw))
+    # Space at the end of a text splits off an empty word, the end token; an empty text is that token already.
+    ended = pc.if_else(pc.equal(words, ""), words, pc.binary_join_element_wise(words, "", " "))
+    return pc.ascii_split_whitespace(ended).cast(pa.list_(pa.binary()))
+
+
+def _shards(texts: pa.Array, size: int = SHARD_BYTES) -> Iterator[pa.ListArray]:
+    """The tokens of all texts, of at least ``size`` bytes of text at a time but for the last."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    begin, before = 0, 0
+    while begin < len(texts):
+        end = min(int(np.searchsorted(ends, before + size)) + 1, len(texts))
+        yield split_texts(texts.slice(begin, end - begin))
+        begin, before = end, ends[end - 1]
+
+
+def _listed(words: pa.Array) -> list[bytes]:
+    return words.to_numpy(zero_copy_only=False).tolist()  # faster than to_pylist
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
     """(word, n) over the binary column ``text``, summed within tasks before the shuffle."""
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[bytes] = Counter()
-
-        def flush() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_pydict({"word": pa.array(list(held), pa.binary()), "n": pa.array(list(held.values()), pa.int64())})
-            held.clear()
-            return out
-
         for batch in batches:
-            for text in batch.column(0):
-                held.update(split_tokens(text.as_py()))
-                if len(held) > 500_000:
-                    yield flush()
-        yield flush()
+            for documents in _shards(batch.column(0), COUNTED_BYTES):
+                words, counts = documents.flatten().value_counts().flatten()
+                yield pa.RecordBatch.from_arrays([words, counts], names=["word", "n"])
 
     return texts.select("text").mapInArrow(of_partition, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -197,29 +207,34 @@ class Encoded:
     parts: np.ndarray
     features: np.ndarray  # (tokens, 4) mixed, not yet tied to a softmax
     document: np.ndarray
-    unknown: list[bytes]  # the words whose number is -1
+    unknown: pa.DictionaryArray  # the words whose number is -1
 
 
-def encode(documents: list[list[bytes]], table: Vocabulary) -> Encoded:
-    lengths = np.array([len(d) for d in documents])
-    words = [w for d in documents for w in d]
-    numbers = np.fromiter(map(table.number.get, words, repeat(-1)), np.int64, len(words))
+def encode(documents: pa.ListArray | list[list[bytes]], table: Vocabulary) -> Encoded:
+    documents = documents if isinstance(documents, pa.ListArray) else pa.array(documents, pa.list_(pa.binary()))
+    lengths, words = documents.value_lengths().to_numpy(), documents.flatten()
+    numbers = pc.index_in(words, value_set=table.words).fill_null(-1).to_numpy().astype(np.int64)
     parts = table.known_parts[numbers]
     formed = np.flatnonzero(numbers < 0)
-    unknown = [words[i] for i in formed.tolist()]
-    parts[formed] = table.parts_of_unknown(unknown)
+    unknown = words.take(pa.array(formed)).dictionary_encode()
+    parts[formed] = table.parts_of_unknown(unknown.dictionary)[unknown.indices.to_numpy()]
     seen = np.where(numbers < 0, len(table.number) + 1 + parts, numbers + 1)  # 0: before the text
-    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    back = [np.where(place >= k, np.concatenate((np.zeros(k, np.int64), seen))[: len(seen)], 0) for k in (1, 2, 3)]
+    begins = np.cumsum(lengths) - lengths
+    back = np.zeros((3, len(words)), np.int64)
+    for k in range(3):
+        back[k, k + 1 :] = seen[: max(len(seen) - k - 1, 0)]
+        for skipped in range(k + 1):  # the words before are another text's
+            back[k, (begins + skipped)[lengths > skipped]] = 0
     features = np.stack([back[0] * 4 + 1, (back[0] * 1_000_003 + back[1]) * 4 + 2, back[1] * 4 + 3, back[2] * 4 + 4], axis=1)
     return Encoded(numbers, parts, features, np.repeat(np.arange(len(documents)), lengths), unknown)
 
 
 def rare_words(data: Encoded, documents: int) -> pa.ListArray:
     """For each document its words that have no number, each once with the times it occurs."""
-    found = Counter(zip(data.document[data.numbers < 0].tolist(), data.unknown))
-    owners = np.fromiter((d for d, _ in found), np.int64, len(found))  # in rising order, as first met
-    words = pa.StructArray.from_arrays([pa.array([w for _, w in found], pa.binary()), pa.array(list(found.values()), pa.int64())], fields=list(_RARE))
+    distinct = max(len(data.unknown.dictionary), 1)
+    found, times = np.unique(data.document[data.numbers < 0] * distinct + data.unknown.indices.to_numpy(), return_counts=True)
+    owners, words = found // distinct, data.unknown.dictionary.take(pa.array(found % distinct))
+    words = pa.StructArray.from_arrays([words, pa.array(times, pa.int64())], fields=list(_RARE))
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owners, np.arange(documents + 1)), pa.int32()), words)
 
 
@@ -289,7 +304,7 @@ def train(texts: DataFrame, table, size: int, rate: float = 0.15) -> np.ndarray:
         known = table.value
         weights, seen, bias = np.zeros((size, WIDTH), np.float32), np.zeros(size, np.float32), known.priors()
         for batch in batches:
-            for _, documents in _shards(batch.column(0)):
+            for documents in _shards(batch.column(0)):
                 data = encode(documents, known)
                 for at in range(0, len(data.parts), STEP_TOKENS):
                     features = data.features[at : at + STEP_TOKENS]
@@ -344,7 +359,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
         gain = np.log10(known.counts + 1)
         for batch in batches:
             out = [pa.array([], _PART)]
-            for _, documents in _shards(batch):
+            for documents in _shards(batch):
                 data = encode(documents, known)
                 chance = np.zeros(len(data.parts))
                 for at in range(0, len(chance), STEP_TOKENS):

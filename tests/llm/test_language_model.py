@@ -1,9 +1,10 @@
 """The classes of the language model."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ledgerline.llm.language_model import WIDTH, encode, fit_vocabulary, log_chances, rare_words, score_texts, split_tokens, table_size, update, weight_rows
+from ledgerline.llm.language_model import WIDTH, encode, fit_vocabulary, log_chances, rare_words, score_texts, split_texts, split_tokens, table_size, update, weight_rows
 
 
 def test_frequent_words_and_endings_have_classes_of_their_own(spark):
@@ -37,6 +38,21 @@ def test_rare_words_are_counted_for_each_document(spark):
     assert got == [{b"new": 2, b"w300": 1}, {}, {}, {b"w300": 1, b"odd": 1}, {}]
 
 
+def test_whole_arrays_are_split_like_single_texts():
+    # Made-up texts: other white space, bytes that are no UTF-8, control characters.
+    texts = [b"", None, b" ", b"One", b" A\xff \xe9B ", "\u00c9\u00a0x \u2003 Y".encode(), b"\x1cX\x0b\x0cY\x1f\tz\r\n\x00 \x85"]
+    assert split_texts(pa.array(texts, pa.binary())).to_pylist() == [split_tokens(t) for t in texts]
+    assert split_texts(pa.array(texts, pa.binary()).slice(3, 2)).to_pylist() == [split_tokens(t) for t in texts[3:5]]
+
+
+def test_features_stay_within_a_text(spark):
+    counts = spark.createDataFrame([(b"a", 3), (b"b", 2), (b"", 5)], "word binary, n bigint")
+    table = fit_vocabulary(counts)
+    texts = [b"a b a b", b"", b"b", b"b a new a"]
+    together = encode(split_texts(pa.array(texts)), table).features
+    assert (together == np.concatenate([encode([split_tokens(t)], table).features for t in texts])).all()
+
+
 def test_shared_features_add_up_in_an_update():
     rng = np.random.default_rng(2)
     for size in (1 << 13, 1 << 17):
