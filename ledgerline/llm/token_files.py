@@ -27,14 +27,15 @@ from pyspark.sql import functions as F
 #: Encoded words of one generation; a Python worker keeps two, so that words in use are encoded once.
 REMEMBERED_WORDS = 200_000
 #: Text encoded at once, unless a single document is longer.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across white space, remembering words.
 
     Trailing punctuation is a piece of its own to such tokenizers, so a new word is encoded without it; and where the
-    vocabulary marks the ends of words, many new words are encoded in one go and told apart by those marks.
+    vocabulary marks the ends of words, many new words are encoded in one go and told apart by those marks.  Where the
+    tokenizer ignores case, words that differ in the case of A-Z alone are one word.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -44,7 +45,10 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        definition = json.loads(tokenizer_json)
+        suffix = definition["model"].get("end_of_word_suffix")
+        normalizer = definition.get("normalizer") or {}
+        self.lowers = any(step["type"] == "Lowercase" for step in normalizer.get("normalizers", [normalizer]) if step)
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[n for token, n in vocabulary.items() if suffix and token.endswith(suffix)]] = True
@@ -54,6 +58,8 @@ class WordEncoder:
 
         Texts are split, and their words told apart, by Arrow; only distinct words are looked at one by one.
         """
+        if self.lowers:  # but special tokens are told by their case
+            texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
         # No token spans ASCII white space, and no normalisation crosses it.
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()

@@ -101,3 +101,17 @@ def test_token_ids_of_random_words():
     want = [e.ids for e in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
     wrong = [t for t, a, b, w in zip(texts, offsets, offsets[1:], want) if ids[a:b].tolist() != w]
     assert not wrong, wrong[:5]
+
+
+def test_words_of_either_case_are_encoded_once():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    definition = queries.tokenizer_file()
+    encoder = token_files.WordEncoder(definition)
+    encoder.encode(pa.array(["Harbour harbour HARBOUR"]))
+    assert encoder.lowers and list(encoder.known) == ["harbour"]
+    texts = ["<|ENDOFTEXT|> Harbour <|endoftext|>", "IT'S A\u0301 \u0391\u03a3 \u0130", ""]  # only the last token of the first text is a special one
+    ids, offsets = encoder.encode(pa.array(texts))
+    want = [e.ids for e in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == want
