@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import os
 import string
-import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Encoded words of one generation; a Python worker keeps two, so that words in use are encoded once.
-REMEMBERED_WORDS = 200_000
+#: Words whose ids a Python worker remembers; those not met for longest go first.
+REMEMBERED_WORDS = 500_000
 #: Text encoded at once, unless a single document is longer.
 BLOCK_BYTES = 8 << 20
 
@@ -35,7 +34,8 @@ class WordEncoder:
 
     Trailing punctuation is a piece of its own to such tokenizers, so a new word is encoded without it; and where the
     vocabulary marks the ends of words, many new words are encoded in one go and told apart by those marks.  Where the
-    tokenizer ignores case, words that differ in the case of A-Z alone are one word.
+    tokenizer ignores case, words that differ in the case of A-Z alone are one word.  Words and their ids are kept in
+    Arrow arrays, which take a small part of the memory of as many Python objects.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -43,8 +43,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.words = pa.array([], pa.string())
+        self.word_ids = _lists([], np.array([], np.int32))
         definition = json.loads(tokenizer_json)
         suffix = definition["model"].get("end_of_word_suffix")
         normalizer = definition.get("normalizer") or {}
@@ -53,70 +53,81 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[n for token, n in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
+    @property
+    def known(self) -> list[str]:
+        """The words whose ids are remembered, those met last first."""
+        return [w for w in self.words.to_pylist() if w]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin and the last one's end.
 
-        Texts are split, and their words told apart, by Arrow; only distinct words are looked at one by one.
+        Texts are split, and their words told apart and looked up, by Arrow; only new words are looked at one by one.
         """
         if self.lowers:  # but special tokens are told by their case
             texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
         # No token spans ASCII white space, and no normalisation crosses it.
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._know(distinct)
-        found = [self.known[w] for w in distinct]
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        pieces = pa.LargeListArray.from_arrays(np.concatenate(([0], np.cumsum(lengths))), np.frombuffer(b"".join(found), "<i4"))
-        ids = pieces.take(words.indices)
+        pieces = _split_ends(words.dictionary).dictionary_encode()
+        found = self._know(pieces.dictionary).take(pieces.indices)
+        ids = pa.LargeListArray.from_arrays(found.offsets.to_numpy()[::2], found.values).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
 
-    def _know(self, words: list[str]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.older, self.known = self.known, {}
-        known = self.known
-        new = set(words).difference(known)
-        self._recall(new)
-        plain = {w for w in new if w.isalpha()}
-        ended = {w: _split_end(w) for w in new - plain}
-        pieces = plain.union(*ended.values()).difference(known)
-        self._recall(pieces)
-        self._learn(list(pieces))
-        for word, parts in ended.items():
-            known[word] = b"".join([known[p] for p in parts])
-
-    def _recall(self, words: set[str]) -> None:
-        """Take the words that the older generation knows out of ``words`` and into the present one."""
-        again = words.intersection(self.older)
-        self.known.update(zip(again, map(self.older.__getitem__, again)))
-        words -= again
-
-    def _learn(self, pieces: list[str]) -> None:
-        plain = [p for p in pieces if p.isalpha()]
-        for at in range(0, len(plain), 1000):
-            part = plain[at : at + 1000]
-            ids = np.array(self._ids([" ".join(part)])[0], "<u4")
-            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-            if len(ends) == len(part):
-                raw = ids.tobytes()
-                self.known.update(zip(part, (raw[a:b] for a, b in zip([0, *ends], ends))))
-        rest = [p for p in pieces if p not in self.known]
-        self.known.update(zip(rest, (np.array(ids, "<u4").tobytes() for ids in self._ids(rest))))
+    def _know(self, pieces: pa.Array) -> pa.LargeListArray:
+        """The ids of each of these distinct pieces, which are remembered before all others."""
+        at = pc.fill_null(pc.index_in(pieces, value_set=self.words), -1).to_numpy()
+        letters = pc.utf8_is_alpha(pieces).to_numpy(zero_copy_only=False)
+        plain, other = np.flatnonzero((at < 0) & letters), np.flatnonzero((at < 0) & ~letters)
+        new = np.concatenate((plain, other))
+        learned = self._learn(pieces.take(pa.array(plain)).to_pylist(), pieces.take(pa.array(other)).to_pylist())
+        unused = np.ones(len(self.words), bool)
+        unused[at[at >= 0]] = False
+        at = at.astype(np.int64)
+        at[new] = len(self.words) + np.arange(len(new))
+        ids = pa.concat_arrays([self.word_ids, learned]).take(pa.array(at))
+        older = pa.array(np.flatnonzero(unused)[: max(0, REMEMBERED_WORDS - len(pieces))])
+        self.word_ids = pa.concat_arrays([ids, self.word_ids.take(older)])
+        self.words = pa.concat_arrays([pieces, self.words.take(older)])
+        return ids
+
+    def _learn(self, plain: list[str], other: list[str]) -> pa.LargeListArray:
+        """The ids of words of letters alone, then those of other pieces."""
+        lengths, ids = [], [np.array([], np.int32)]
+        for words, marked in ((plain, True), (other, False)):
+            for at in range(0, len(words), 200):
+                part = words[at : at + 200]
+                if marked:
+                    together = np.array(self._ids([" ".join(part)])[0], np.int32)
+                    ends = np.flatnonzero(self.ends[together]) + 1
+                    if len(ends) == len(part):
+                        lengths.extend(np.diff(ends, prepend=0))
+                        ids.append(together)
+                        continue
+                for single in self._ids(part):
+                    lengths.append(len(single))
+                    ids.append(np.array(single, np.int32))
+        return _lists(lengths, np.concatenate(ids))
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-def _split_end(word: str) -> tuple[str, ...]:
-    """A word without its trailing punctuation, and that punctuation, where the two are encoded apart."""
-    stem = word.rstrip(string.punctuation)
-    # A special token is one piece.  Some letters become a letter and a mark, and marks go with the punctuation.
-    if not stem or not stem[-1].isalpha() or "<|" in word:
-        return (word,)
-    if not stem[-1].isascii() and not unicodedata.normalize("NFC", stem[-1].lower()).isalpha():
-        return (word,)
-    end = word[len(stem) :]
-    return (stem, end) if end else (stem,)
+def _lists(lengths: list[int], values: np.ndarray) -> pa.LargeListArray:
+    return pa.LargeListArray.from_arrays(np.concatenate(([0], np.cumsum(lengths, dtype=np.int64))), values)
+
+
+def _split_ends(words: pa.Array) -> pa.Array:
+    """Each word without its trailing punctuation, then that punctuation; or the whole word, then an empty one.
+
+    The two are encoded apart only after a letter that no normalisation takes apart, and never in a special token.
+    """
+    stems = pc.ascii_rtrim(words, characters=string.punctuation)
+    apart = pc.and_not(pc.match_substring_regex(stems, r"[A-Z\p{Ll}]$"), pc.match_substring(words, "<|"))
+    lengths = pc.binary_length(words).to_numpy()
+    first = pc.if_else(apart, pc.binary_length(stems), pc.binary_length(words)).to_numpy()
+    bounds = np.concatenate(([0], np.cumsum(np.column_stack((first, lengths - first))))).astype(np.int32)
+    text = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), "")
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), text.buffers()[2])
 
 
 @lru_cache(maxsize=1)

@@ -103,6 +103,25 @@ def test_token_ids_of_random_words():
     assert not wrong, wrong[:5]
 
 
+def test_remembered_words_take_little_memory():
+    """A Python worker keeps hundreds of thousands of words; as Python objects they took over 200 bytes each."""
+    import tracemalloc
+
+    import pyarrow as pa
+
+    words = pa.array([" ".join("".join(chr(97 + i // 26**k % 26) for k in range(4)) for i in range(50_000))])  # made-up words
+    encoder = token_files.WordEncoder(queries.tokenizer_file())
+    tracemalloc.start()
+    try:
+        arrow = pa.total_allocated_bytes()
+        encoder.encode(words)
+        taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    finally:
+        tracemalloc.stop()
+    assert len(encoder.known) == 50_000
+    assert taken < 100 * 50_000
+
+
 def test_words_of_either_case_are_encoded_once():
     import pyarrow as pa
     from tokenizers import Tokenizer
