@@ -122,6 +122,24 @@ def test_remembered_words_take_little_memory():
     assert taken < 100 * 50_000
 
 
+def test_words_met_again_are_not_encoded_again():
+    """Encoding new words is most of the work, so a word must outlast hundreds of thousands of others."""
+    import pyarrow as pa
+
+    words = ["".join(chr(97 + i // 26**k % 26) for k in range(4)) for i in range(410_000)]  # made-up words
+    encoder = token_files.WordEncoder(queries.tokenizer_file())
+    one_id, encoded = int(encoder.ends.nonzero()[0][0]), []
+
+    def ids(texts):
+        encoded.extend(word for text in texts for word in text.split())
+        return [[one_id] * len(text.split()) for text in texts]
+
+    encoder._ids = ids
+    for part in (words[:1000], words[1000:205_000], words[205_000:], words[:1000]):
+        encoder.encode(pa.array([" ".join(part)]))
+    assert sorted(encoded) == sorted(words)
+
+
 def test_words_of_either_case_are_encoded_once():
     import pyarrow as pa
     from tokenizers import Tokenizer
