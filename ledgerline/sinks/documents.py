@@ -51,14 +51,20 @@ def without_unholdable(column: Column, type_: T.DataType) -> Column:
     return column
 
 
-def write_xml(df: DataFrame, path: str, key: str, root: str, row: str, rows_per_file: int = 50_000, compression: str = "none") -> None:
+def write_xml(df: DataFrame, path: str, key: str | None, root: str, row: str, rows_per_file: int = 50_000, compression: str = "none") -> None:
     """Write ``df`` as XML files, each one document with the element ``root`` and in it an element ``row`` for each row.
 
-    Null columns have no element, and characters that XML can't hold are left out.  ``compression`` is as for JSON.
+    Null columns have no element, and characters that XML can't hold are left out.  ``key`` and ``compression`` are as
+    for JSON; without a ``key`` each partition is written as it is, to files of at most ``rows_per_file`` rows.
     """
-    dealt, n = _files(df, key, rows_per_file)
-    rows = dealt.repartition(n, "export_file").select(*[without_unholdable(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema])
-    rows.write.mode("errorifexists").format("xml").options(rootTag=root, rowTag=row, timestampNTZFormat=TIMESTAMPS, compression=compression).save(path)
+    options = {"rootTag": root, "rowTag": row, "timestampNTZFormat": TIMESTAMPS, "compression": compression}
+    if key is None:
+        rows, options["maxRecordsPerFile"] = df, rows_per_file
+    else:
+        dealt, n = _files(df, key, rows_per_file)
+        rows = dealt.repartition(n, "export_file")
+    elements = rows.select(*[without_unholdable(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema])
+    elements.write.mode("errorifexists").format("xml").options(**options).save(path)
 
 
 def read_xml(spark: SparkSession, path: str, row: str, schema: T.StructType) -> DataFrame:

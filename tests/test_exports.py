@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import exports, operations
 from ledgerline.sinks import documents as files
@@ -68,6 +69,31 @@ def test_compressed_export_holds_the_same_in_less_room(spark, sf001, workdir):
         assert sum(p.stat().st_size for p in files_of["small"]) * 5 < sum(p.stat().st_size for p in files_of["plain"])
 
 
+def test_json_files_are_parsed_once(spark, sf001, workdir):
+    result = exports.invoice_file_export(spark, sf001, workdir)
+    assert result.inputFiles() and all(f.endswith(".parquet") for f in result.inputFiles())
+
+
+def test_xml_without_a_key_is_written_from_the_partitions_as_they_are(spark, odd_text, workdir, monkeypatch):
+    whole = odd_text.coalesce(1)
+    monkeypatch.setattr(type(whole), "count", lambda self: pytest.fail("no count is needed"))
+    files.write_xml(whole, f"{workdir}/xml", None, "rows", "row", rows_per_file=2)
+    found = [[e.findtext("id") for e in ET.parse(p).getroot()] for p in Path(workdir, "xml").glob("*.xml")]
+    assert sorted(found) == [["1", "2"], ["3", "4"], ["5"]]
+
+
+@pytest.mark.parametrize("kept", ["true", "false"])
+def test_repeated_and_empty_invoices(spark, sf001, workdir, kept):
+    cat = catalog(spark, sf001)
+    few = cat.table("invoices").filter(f"invoice_id <= 20 and {kept}")
+    without_ids = few.filter("invoice_id <= 2").withColumns({c: F.lit(None).cast(few.schema[c].dataType) for c in ("invoice_id", "comments")})
+    source = cat.with_table("invoices", few.union(few.filter("invoice_id <= 5")).union(without_ids))
+    lines = operations.invoice_lines_from_order_lines(spark, source).select("invoice_id", *exports.LINE_COLUMNS)
+    want = source.table("invoices").select("invoice_id", "customer_id", "invoice_date", "comments").join(lines, "invoice_id", "left")
+    got = sorted(map(tuple, exports.invoice_file_export(spark, source, workdir).collect()), key=str)
+    assert got == sorted(map(tuple, want.collect()), key=str) and bool(got) == (kept == "true")
+
+
 def test_files_that_differ_are_an_error(spark, sf001, workdir, monkeypatch):
     monkeypatch.setattr(files, "write_xml", lambda df, path, *_, **__: df.limit(3).write.format("xml").options(rootTag="r", rowTag="invoice").save(path))
     with pytest.raises(exports.ExportMismatch):
