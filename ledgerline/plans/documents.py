delivery_log_quarantine: parse each delivery log once

Symptom: Checking the delivery logs used far more CPU than reading and writing them.
Evidence: The checks refer to the parsed log in several places and Spark parsed the text again for each; the writing stage took 45 task seconds for 0.5 million invoices, nearly all of it JVM CPU.
Fix: The parsed log is a column of its own, to which all checks refer, so the text is parsed once for each invoice.
Effect: at 1 GB of input CPU 589 -> 335 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 48 -> 26 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 2834 -> 1576 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.77 GB, longest task 84 -> 47 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 531 -> 346 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 43 -> 27 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -104,9 +104,10 @@ def _log_check_reason(doc: F.Column) -> F.Column:
 def delivery_log_reasons(spark: SparkSession, source) -> DataFrame:
     """Invoices with the first failing check of their delivery log (NULL reason when it passes or is NULL)."""
     cat = catalog(spark, source)
-    return spread_for_cpu(cat.table("invoices")).withColumn(
-        "reason", F.when(F.col("returned_delivery_data").isNotNull(), _log_check_reason(js.parse("returned_delivery_data")))
-    )
+    # The checks refer to the parsed log many times; as a column of its own it is parsed once for each invoice.
+    parsed = spread_for_cpu(cat.table("invoices")).withColumn("parsed_log", js.parse("returned_delivery_data"))
+    reason = F.when(F.col("returned_delivery_data").isNotNull(), _log_check_reason(F.col("parsed_log")))
+    return parsed.withColumn("reason", reason).drop("parsed_log")
 
 
 def delivery_log_quarantine(spark: SparkSession, source, target: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pathlib import Path
 import pandas as pd
 from pyspark.sql import functions as F
 
+from ledgerline.functions import json as js
 from ledgerline.plans import analytics, documents, pivots
 from ledgerline.sources.catalog import catalog
 
@@ -224,6 +225,14 @@ def test_log_checks_on_made_up_logs(spark):
     assert got == {1: None, 2: None, 3: "bad_event", 4: "bad_event", 5: "no_events", 6: "malformed", 7: None, 8: "bad_event", 9: "bad_event"}
 
 
+def test_each_log_is_parsed_once_for_all_checks(spark, odd):
+    plan = {name: df._jdf.queryExecution().optimizedPlan().toString().lower() for name, df in (
+        ("parsed", spark.read.parquet(f"{odd}/invoices.parquet").select(js.parse("returned_delivery_data"))),
+        ("checked", documents.delivery_log_reasons(spark, odd).select("reason")),
+    )}
+    assert plan["checked"].count("parsejson") == plan["parsed"].count("parsejson") > 0
+
+
 def test_delivery_without_events_keeps_its_confirmation(spark, sf001):
     """A made-up log that confirms a delivery and lists no events."""
     cat = catalog(spark, sf001)
