@@ -15,6 +15,7 @@ the running query, which checks for new files every ``interval``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,8 +172,7 @@ def start_item_daily_revenue(spark: SparkSession, source_folder: str, target: st
     orders = catalog(spark, source_folder).table("sales_orders").select("order_id", "order_date")
     log_path = f"{target}/lines"
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        new = df.withColumn("bucket", F.pmod(F.xxhash64("order_line_id"), F.lit(LINE_BUCKETS)).cast("int"))
+    def write_lines(new: DataFrame, batch_id: int) -> None:
         touched = sorted(r[0] for r in new.select("bucket").distinct().collect())
         log = batches.read_log(spark, log_path, _LINE_LOG_SCHEMA)
         earlier = log.filter(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id)).drop("batch_id")
@@ -188,6 +188,15 @@ def start_item_daily_revenue(spark: SparkSession, source_folder: str, target: st
         batches.write_batch_once(per_key, batch_id, f"{target}/deltas")
         batches.write_batch_once(new.repartition(F.col("bucket")), batch_id, log_path, partition_by=["bucket"])
 
+    def write(df: DataFrame, batch_id: int) -> None:
+        # Several steps read the batch; kept, the latest versions are taken from the state store once, not for each of them.
+        bucket = F.pmod(F.xxhash64("order_line_id"), F.lit(LINE_BUCKETS)).cast("int")
+        new = df.withColumn("bucket", bucket).persist(StorageLevel.DISK_ONLY)
+        try:
+            write_lines(new, batch_id)
+        finally:
+            new.unpersist()
+
     return _writer(latest, target, write, trigger_now, interval).outputMode("update").start()
 
 

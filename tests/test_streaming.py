@@ -86,6 +86,31 @@ def test_item_daily_revenue_matches_batch(spark, odd, workdir, lines_stream):
     assert _bag(got) == _bag(want)
 
 
+def test_revenue_keeps_a_batch_for_all_its_steps(spark, odd, workdir, monkeypatch):
+    """Lines without an id and repeated lines, made up for the test, count as one line for each id."""
+    cat, source = catalog(spark, odd), f"{workdir}/in"
+    some = cat.table("order_lines").filter("order_line_id < 500")
+    lines = some.union(some).union(some.filter("order_line_id < 9").withColumn("order_line_id", F.lit(None).cast("bigint")))
+    lines.write.parquet(f"{source}/order_lines.parquet")
+    cat.table("sales_orders").write.parquet(f"{source}/sales_orders.parquet")
+    plans, write = [], jobs.batches.write_batch_once
+
+    def recorded(df, *args, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, *args, **options)
+
+    monkeypatch.setattr(jobs.batches, "write_batch_once", recorded)
+    got = jobs.stream_item_daily_revenue(spark, source, target=f"{workdir}/t")
+    latest = lines.groupBy("order_line_id").agg(
+        F.max(F.struct("last_edited_when", "order_id", "stock_item_id", "quantity", "unit_price")).alias("v")
+    ).select("v.*")
+    want = latest.join(cat.table("sales_orders"), "order_id").groupBy("stock_item_id", "order_date").agg(
+        F.sum("quantity").alias("units"), F.sum(line_amount()).cast("decimal(38,2)").alias("revenue")
+    )
+    assert _bag(got) == _bag(want) != []
+    assert len(plans) >= 2 and all("InMemoryRelation" in plan for plan in plans)
+
+
 def test_hourly_counts_match_batch(spark, odd, workdir, lines_stream):
     dst, files = lines_stream
     target = str(Path(workdir) / "t")
