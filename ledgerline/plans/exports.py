@@ -51,7 +51,8 @@ def invoice_file_export(spark: SparkSession, source, target: str | None = None,
     work = sink.work_location(spark, "invoice_file_export")
     target = target or sink.work_location(spark, "invoice_file_export")
     rows = invoices_with_lines(spark, source)
-    # Both formats are written from these files.  They are small, so a scan takes each one whole and no partition is empty.
+    # Both formats are written from these files.  They are kept small, so that a scan usually takes each one whole:
+    # a first partition without rows would give an XML file without a document.
     rows.write.option("maxRecordsPerFile", 50_000).parquet(f"{work}/staged", compression="zstd")
     invoices = spark.read.schema(rows.schema).parquet(f"{work}/staged")
     files.write_json_arrays(invoices, f"{target}/json", "invoice_id", compression=compression)
